@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civiclink.plans import donations
+from civiclink.plans import donations, house, roster
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -20,4 +20,22 @@ JOBS = {
     "top_donor": donations.top_donor,
     "top_recipient": donations.top_recipient,
     "donation_profile": donations.donation_profile,
+    "short_name_keys": house.short_name_keys,
+    "house_short_name_match": house.house_short_name_match,
+    "distinct_short_name_pairs": house.distinct_short_name_pairs,
+    "house_match_diagnostics": house.house_match_diagnostics,
+    "resolve_house_votes": house.resolve_house_votes,
+    "member_vote_breakdown": house.member_vote_breakdown,
+    "member_attendance": house.member_attendance,
+    "roll_call_tallies": house.roll_call_tallies,
+    "house_vote_value_counts": house.house_vote_value_counts,
+    "approx_distinct_short_names": house.approx_distinct_short_names,
+    "motions_missing_description": house.motions_missing_description,
+    "member_ordinals": roster.member_ordinals,
+    "roster_state_count": roster.roster_state_count,
+    "at_large_states": roster.at_large_states,
+    "top_roster_state": roster.top_roster_state,
+    "roster_state_sizes": roster.roster_state_sizes,
+    "roster_validation": roster.roster_validation,
+    "roll_call_profile": roster.roll_call_profile,
 }
