@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civiclink.plans import donations, house, roster
+from civiclink.plans import donations, house, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -38,4 +38,11 @@ JOBS = {
     "roster_state_sizes": roster.roster_state_sizes,
     "roster_validation": roster.roster_validation,
     "roll_call_profile": roster.roll_call_profile,
+    "senate_roster_labels": senate.senate_roster_labels,
+    "resolve_senate_votes": senate.resolve_senate_votes,
+    "senate_party_tallies": senate.senate_party_tallies,
+    "senate_party_unity": senate.senate_party_unity,
+    "senate_pair_agreement": senate.senate_pair_agreement,
+    "senate_label_diagnostics": senate.senate_label_diagnostics,
+    "senate_summary_repair": senate.senate_summary_repair,
 }
