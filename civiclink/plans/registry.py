@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civiclink.plans import donations, house, roster, senate
+from civiclink.plans import donations, files, house, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -45,4 +45,8 @@ JOBS = {
     "senate_pair_agreement": senate.senate_pair_agreement,
     "senate_label_diagnostics": senate.senate_label_diagnostics,
     "senate_summary_repair": senate.senate_summary_repair,
+    "roster_csv_round_trip": files.roster_csv_round_trip,
+    "house_votes_csv_sink": files.house_votes_csv_sink,
+    "senate_roster_tsv_scan": files.senate_roster_tsv_scan,
+    "donors_text_sink": files.donors_text_sink,
 }
