@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 from civiclink.functions.text import strip_bom
 
+# Stands for null while parsing: univocity returns it for unquoted empty fields only, so it
+# never equals a real value and quoted empty fields stay empty strings.
+NULL_MARK = "\u0000"
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
              sep: str = ",", line_sep: str | None = None, multi_line: bool = True) -> DataFrame:
@@ -22,7 +26,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
               .option("header", header).option("sep", sep)
               .option("quote", '"').option("escape", '"')
               .option("multiLine", multi_line)
-              .option("mode", "PERMISSIVE"))
+              .option("mode", "PERMISSIVE")
+              # An unquoted empty field is null and a quoted empty field ("") is empty text.
+              .option("nullValue", NULL_MARK).option("emptyValue", ""))
     if line_sep:
         reader = reader.option("lineSep", line_sep)
     return reader.csv(path)
