@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civiclink.plans import donations, files, house, roster, senate
+from civiclink.plans import donations, files, house, lookup, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -49,4 +49,8 @@ JOBS = {
     "house_votes_csv_sink": files.house_votes_csv_sink,
     "senate_roster_tsv_scan": files.senate_roster_tsv_scan,
     "donors_text_sink": files.donors_text_sink,
+    "members_by_state": lookup.members_by_state,
+    "state_key_lookup": lookup.state_key_lookup,
+    "state_member_lookup": lookup.state_member_lookup,
+    "state_json_responses": lookup.state_json_responses,
 }
