@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civiclink.plans import donations, files, house, lookup, roster, senate
+from civiclink.plans import donations, files, house, lookup, pages, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -53,4 +53,17 @@ JOBS = {
     "state_key_lookup": lookup.state_key_lookup,
     "state_member_lookup": lookup.state_member_lookup,
     "state_json_responses": lookup.state_json_responses,
+    "roster_page_cells": pages.roster_page_cells,
+    "index_latest_roll_call": pages.index_latest_roll_call,
+    "roll_call_manifest": pages.roll_call_manifest,
+    "roll_call_xml_headers": pages.roll_call_xml_headers,
+    "roll_call_xml_votes": pages.roll_call_xml_votes,
+    "senate_menu_rows": pages.senate_menu_rows,
+    "senate_vote_links": pages.senate_vote_links,
+    "senate_vote_pairs": pages.senate_vote_pairs,
+    "page_extraction_quarantine": pages.page_extraction_quarantine,
+    "roll_call_incremental_manifest": pages.roll_call_incremental_manifest,
+    "house_roster_scrape": pages.house_roster_scrape,
+    "house_roll_call_scrape": pages.house_roll_call_scrape,
+    "senate_roll_call_scrape": pages.senate_roll_call_scrape,
 }
