@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from civiclink.streaming import lookups as stream_lookups
+from civiclink.streaming import posts as stream_posts
+
 from civiclink.plans import donations, files, house, lookup, pages, roster, senate
 
 JOBS = {
@@ -66,4 +69,12 @@ JOBS = {
     "house_roster_scrape": pages.house_roster_scrape,
     "house_roll_call_scrape": pages.house_roll_call_scrape,
     "senate_roll_call_scrape": pages.senate_roll_call_scrape,
+    "post_text_stream": stream_posts.post_text_stream,
+    "post_batch_preview": stream_posts.post_batch_preview,
+    "post_keyword_stream": stream_posts.post_keyword_stream,
+    "post_dedup_stream": stream_posts.post_dedup_stream,
+    "post_counts_windowed": stream_posts.post_counts_windowed,
+    "post_member_mentions_stream": stream_posts.post_member_mentions_stream,
+    "post_author_activity_stream": stream_posts.post_author_activity_stream,
+    "state_lookup_stream": stream_lookups.state_lookup_stream,
 }
