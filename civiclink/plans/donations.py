@@ -212,3 +212,81 @@ def donation_profile_frame(donations: DataFrame) -> DataFrame:
 def donation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     (donations,) = _tables(spark, base_dir, "donations")
     return donation_profile_frame(donations)
+
+
+# ---------------------------------------------------------------------------------------------
+# estimates over the kept rows
+
+
+def approx_distinct_donors_by_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate (1% relative standard deviation) of distinct donors per recipient;
+    each recipient's sketch is a few kilobytes however many rows it holds."""
+    (donations,) = _tables(spark, base_dir, "donations")
+    kept = keyword_rows(donations).where(F.col("recipient").isNotNull())
+    return kept.groupBy("recipient").agg(
+        F.approx_count_distinct("donor", rsd=0.01).cast("double").alias("donors_estimate"))
+
+
+# Quantiles reported by approx_amount_quantiles.
+AMOUNT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
+
+
+def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Greenwald-Khanna quantile summaries (rank error at most n / 10000) of parsed amounts;
+    each answer is a value present in the data."""
+    (donations,) = _tables(spark, base_dir, "donations")
+    amount = parse_int32("amount")
+    kept = keyword_rows(donations).select(amount.alias("amount")).where(F.col("amount").isNotNull())
+    qs = list(AMOUNT_QUANTILES)
+    values = kept.agg(F.percentile_approx("amount", qs, 10000).alias("v"))
+    return values.select(F.posexplode("v").alias("i", "amount")).select(
+        F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).cast("double").alias("q"),
+        F.col("amount").cast("int"))
+
+
+def heavy_recipients(donations: DataFrame, share: float = 0.01) -> DataFrame:
+    """Recipients holding at least ``share`` of the kept rows, with their row counts.
+
+    Counts are exact: partial aggregation combines each recipient inside every task before the
+    shuffle, so the shuffle carries one row per recipient and task, and a recipient holding a
+    third of the rows costs no more than any other. The total is a single number.
+    """
+    kept = keyword_rows(donations)
+    total = kept.count()
+    counts = kept.where(F.col("recipient").isNotNull()).groupBy("recipient").agg(
+        F.count("*").alias("rows_estimate"))
+    return counts.where(F.col("rows_estimate") >= F.lit(share * total))
+
+
+def approx_heavy_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    (donations,) = _tables(spark, base_dir, "donations")
+    return heavy_recipients(donations)
+
+
+# ---------------------------------------------------------------------------------------------
+# the member-donor network
+
+
+def member_donor_links(donations: DataFrame, roster: DataFrame) -> DataFrame:
+    """Distinct (line_no, donor) links of keyword rows, one row per transaction."""
+    rows = linked_rows(donations, roster, one_per_transaction=True)
+    return rows.where(F.col("donor").isNotNull()).select("line_no", "donor").distinct()
+
+
+def donor_member_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civiclink.operators.graph import connected_components
+    donations, roster = _tables(spark, base_dir, "donations", "house_members")
+    links = member_donor_links(donations, roster).checkpoint()
+    components = connected_components(links)
+    members = components.groupBy("component").agg(F.count("*").alias("members"))
+    donors = (links.join(components, "line_no").select("component", "donor").distinct()
+              .groupBy("component").agg(F.count("*").alias("donors")))
+    return (components.join(members, "component").join(donors, "component")
+            .select("line_no", "component", "members", "donors"))
+
+
+def shared_donor_member_pairs(spark: SparkSession, base_dir: str, min_shared: int = 3) -> DataFrame:
+    from civiclink.operators.graph import shared_neighbour_pairs
+    donations, roster = _tables(spark, base_dir, "donations", "house_members")
+    pairs = shared_neighbour_pairs(member_donor_links(donations, roster), min_shared=min_shared)
+    return pairs.withColumnRenamed("shared", "shared_donors")

@@ -77,4 +77,9 @@ JOBS = {
     "post_member_mentions_stream": stream_posts.post_member_mentions_stream,
     "post_author_activity_stream": stream_posts.post_author_activity_stream,
     "state_lookup_stream": stream_lookups.state_lookup_stream,
+    "approx_distinct_donors_by_recipient": donations.approx_distinct_donors_by_recipient,
+    "approx_amount_quantiles": donations.approx_amount_quantiles,
+    "approx_heavy_recipients": donations.approx_heavy_recipients,
+    "donor_member_components": donations.donor_member_components,
+    "shared_donor_member_pairs": donations.shared_donor_member_pairs,
 }
