@@ -5,7 +5,7 @@ from __future__ import annotations
 from civiclink.streaming import lookups as stream_lookups
 from civiclink.streaming import posts as stream_posts
 
-from civiclink.plans import donations, files, house, lookup, pages, roster, senate
+from civiclink.plans import donations, files, house, incremental, lookup, pages, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -82,4 +82,7 @@ JOBS = {
     "approx_heavy_recipients": donations.approx_heavy_recipients,
     "donor_member_components": donations.donor_member_components,
     "shared_donor_member_pairs": donations.shared_donor_member_pairs,
+    "member_store_refresh": incremental.member_store_refresh,
+    "resolved_house_votes_incremental": incremental.resolved_house_votes_incremental,
+    "donation_incremental_ingest": incremental.donation_incremental_ingest,
 }
