@@ -5,7 +5,7 @@ from __future__ import annotations
 from civiclink.streaming import lookups as stream_lookups
 from civiclink.streaming import posts as stream_posts
 
-from civiclink.plans import donations, files, house, incremental, lookup, pages, roster, senate
+from civiclink.plans import analysis, donations, files, house, incremental, lookup, pages, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -85,4 +85,8 @@ JOBS = {
     "member_store_refresh": incremental.member_store_refresh,
     "resolved_house_votes_incremental": incremental.resolved_house_votes_incremental,
     "donation_incremental_ingest": incremental.donation_incremental_ingest,
+    "ideal_points": analysis.ideal_points,
+    "member_vote_clusters": analysis.member_vote_clusters,
+    "vote_likelihood": analysis.vote_likelihood,
+    "post_sentiment": stream_posts.post_sentiment,
 }

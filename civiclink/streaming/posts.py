@@ -169,3 +169,56 @@ def post_batch_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/out").select("batch_id", "row", "post_id", "received_at",
                                                       "author", "text")
+
+
+# ---------------------------------------------------------------------------------------------
+# sentiment of posts that mention members
+
+# Word polarities for scoring posts: positive words +1, negative words -1. English first, then
+# the Spanish, French and German words the post stream uses for support and rejection.
+POSITIVE_WORDS = (
+    "thanks", "thank", "proud", "support", "supports", "historic", "finally", "relief", "great",
+    "good", "win", "wins", "welcome", "grateful", "congratulations", "apoyo", "gracias",
+    "soutien", "merci", "unterstützung", "danke", "förderung",
+)
+NEGATIVE_WORDS = (
+    "shameful", "shame", "oppose", "opposes", "against", "bad", "corrupt", "fail", "failed",
+    "failure", "disgrace", "scandal", "waste", "wrong", "terrible", "rechazo", "vergüenza",
+    "honte", "skandal", "schande",
+)
+
+
+def sentiment_score(text_col: str = "text") -> F.Column:
+    """Sum of word polarities of a text (0 when no scored word occurs); JVM-side, no join."""
+    lexicon = F.create_map(*[x for w in POSITIVE_WORDS for x in (F.lit(w), F.lit(1))],
+                           *[x for w in NEGATIVE_WORDS for x in (F.lit(w), F.lit(-1))])
+    words = F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+")
+    scores = F.transform(words, lambda w: F.coalesce(F.element_at(lexicon, w), F.lit(0)))
+    return F.aggregate(scores, F.lit(0), lambda acc, v: acc + v)
+
+
+def member_sentiment(posts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per member mentioned: distinct posts, how many score positive, negative and neutral, and
+    the mean score."""
+    phrases = mention_phrases(roster)
+    text = F.lower("text")
+    scored = (distinct_posts(posts).where(F.col("text").isNotNull())
+              .select("post_id", text.alias("low"), sentiment_score().alias("score")))
+    hits = (scored.select("post_id", "low", "score", F.explode(trigrams(F.col("low"))).alias("gram"))
+            .join(phrases, "gram")
+            .where(F.col("low").contains(F.col("phrase")))
+            .select("line_no", "phrase", "post_id", "score")
+            .dropDuplicates(["line_no", "post_id"]))
+    return hits.groupBy("line_no", "phrase").agg(
+        F.count("*").alias("posts"),
+        F.count(F.when(F.col("score") > 0, 1)).alias("positive"),
+        F.count(F.when(F.col("score") < 0, 1)).alias("negative"),
+        F.count(F.when(F.col("score") == 0, 1)).alias("neutral"),
+        F.avg("score").alias("mean_score"))
+
+
+def post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    roster = read_table(spark, base_dir, "house_members")
+    out = runner.run_upsert(spark, member_sentiment(_posts(spark, base_dir), roster), "post-sentiment",
+                            ["line_no"])
+    return out.select("line_no", "phrase", "posts", "positive", "negative", "neutral", "mean_score")
