@@ -242,3 +242,27 @@ def write_senate_roll_calls(pages: DataFrame, summary_path: str, votes_path: str
         F.concat_ws(",", "label", "roll_call_id", "vote").alias("line"))
     header = spark.createDataFrame([(SENATE_VOTES_HEADER,)], "line string")
     delimited.write_text_lines(header.union(votes), "line", votes_path)
+
+
+# ---------------------------------------------------------------------------------------------
+# scrape reports as jobs over a folder of tables
+
+
+def roster_pages_without_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return roster_pages_without_rows(_pages(spark, base_dir))
+
+
+def missing_roll_call_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return missing_roll_call_pages(_pages(spark, base_dir))
+
+
+def senate_short_roll_calls_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return senate_short_roll_calls(_pages(spark, base_dir))
+
+
+def house_roll_call_motions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return house_roll_call_motions(_pages(spark, base_dir))
+
+
+def senate_summary_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return senate_summary_lines(_pages(spark, base_dir))

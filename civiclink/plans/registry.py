@@ -89,4 +89,9 @@ JOBS = {
     "member_vote_clusters": analysis.member_vote_clusters,
     "vote_likelihood": analysis.vote_likelihood,
     "post_sentiment": stream_posts.post_sentiment,
+    "house_roll_call_motions": pages.house_roll_call_motions_job,
+    "missing_roll_call_pages": pages.missing_roll_call_pages_job,
+    "roster_pages_without_rows": pages.roster_pages_without_rows_job,
+    "senate_summary_lines": pages.senate_summary_lines_job,
+    "senate_short_roll_calls": pages.senate_short_roll_calls_job,
 }
