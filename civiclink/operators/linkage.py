@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclink.session import checkpoint_dir
 from civiclink.functions.text import (
     name_tokens, roster_key, squash, state_qualifier, surname_term, tokens_needed, trigrams)
 
@@ -157,8 +158,12 @@ def recipient_summary(recipients: DataFrame, roster: DataFrame,
     Texts that squash to the same string are matched once. Columns: text_col, squashed,
     line_no, qualifying, best_score.
     """
+    checkpoint_dir(recipients.sparkSession)
+    # The distinct texts feed four branches of the plan; materialising them once means the
+    # (large) source is scanned once for them instead of once per branch.
     distinct = (recipients.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-                .withColumn("squashed", squash(text_col)))
+                .withColumn("squashed", squash(text_col))
+                .checkpoint())
     summary = token_overlap_summary(distinct.select("squashed").distinct(), roster)
     return distinct.join(summary, "squashed").select(
         text_col, "squashed", "line_no", "qualifying", "best_score")

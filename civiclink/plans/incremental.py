@@ -28,9 +28,7 @@ def refresh_member_store(roster: DataFrame, store_path: str) -> DataFrame:
 
 def member_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'member-store')}/store"
-    roster = read_table(spark, base_dir, "house_members")
-    refresh_member_store(roster, path)
-    return refresh_member_store(roster, path)
+    return refresh_member_store(read_table(spark, base_dir, "house_members"), path)
 
 
 class ResolvedVoteStore:
@@ -91,9 +89,7 @@ class DonationStore:
 
 
 def donation_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the donations table as one batch, then again (a reload changes nothing)."""
+    """Ingest the donations table as one batch into a fresh store."""
     store = DonationStore(work_dir(spark, "donation-store"))
-    donations = read_table(spark, base_dir, "donations")
-    store.ingest(donations)
-    store.ingest(donations)
+    store.ingest(read_table(spark, base_dir, "donations"))
     return store.read(spark)

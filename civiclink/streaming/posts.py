@@ -75,8 +75,9 @@ def mention_phrases(roster: DataFrame) -> DataFrame:
     """(line_no, phrase, gram): 'given surname' lower-cased, and the trigram that blocks it.
 
     surname = trimmed name up to its first comma; given = the text after it, trimmed, up to the
-    next space or comma. A phrase can only occur in a text holding all its trigrams, so posts
-    are joined on one of them (the surname's first, which is rarer than a given name's).
+    next space or comma. A phrase can only occur in a text holding all of its trigrams, so posts
+    are joined on one of them: the one fewest phrases share, which keeps the candidate pairs
+    down when many surnames begin alike.
     """
     name = F.trim("full_name")
     surname = F.substring_index(name, ",", 1)
@@ -84,11 +85,11 @@ def mention_phrases(roster: DataFrame) -> DataFrame:
     given = F.regexp_extract(rest, "^[^ ,]*", 0)
     phrase = F.lower(F.concat(given, F.lit(" "), surname))
     ok = (F.instr(name, ",") > 0) & (F.length(surname) > 0) & (F.length(given) > 0)
-    rows = roster.select("line_no", F.when(ok, phrase).alias("phrase"),
-                         F.length(F.lower(given)).alias("gl")).where(F.col("phrase").isNotNull())
-    gram = F.when(F.length("phrase") - F.col("gl") - 1 >= 3, F.substring("phrase", F.col("gl") + 2, F.lit(3))) \
-        .otherwise(F.substring("phrase", 1, 3))
-    return rows.select("line_no", "phrase", gram.alias("gram"))
+    phrases = roster.select("line_no", F.when(ok, phrase).alias("phrase")).where(F.col("phrase").isNotNull())
+    grams = phrases.select("line_no", "phrase", F.explode(trigrams(F.col("phrase"))).alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("phrases"))
+    return (grams.join(shared, "gram").groupBy("line_no", "phrase")
+            .agg(F.min_by("gram", F.struct("phrases", "gram")).alias("gram")))
 
 
 def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
