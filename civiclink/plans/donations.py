@@ -21,9 +21,11 @@ def keyword_rows(donations: DataFrame) -> DataFrame:
 
 
 def donation_fields(donations: DataFrame) -> DataFrame:
-    """donor, recipient, amount as written, and amount as a 32-bit integer (null unless whole)."""
-    return donations.select("donor", "recipient", F.col("amount").alias("amount_text"),
-                            parse_int32("amount").alias("amount"))
+    """donor (field 3), recipient (field 5), amount as written (field 13), and the amount as a
+    32-bit integer (null unless the whole text is a signed integer in range)."""
+    picked = project_positions(donations, DONOR_RECIPIENT_AMOUNT)
+    return picked.select("donor", "recipient", F.col("amount").alias("amount_text"),
+                         parse_int32("amount").alias("amount"))
 
 
 def linked_rows(donations: DataFrame, roster: DataFrame, one_per_transaction: bool = False) -> DataFrame:
@@ -290,3 +292,19 @@ def shared_donor_member_pairs(spark: SparkSession, base_dir: str, min_shared: in
     donations, roster = _tables(spark, base_dir, "donations", "house_members")
     pairs = shared_neighbour_pairs(member_donor_links(donations, roster), min_shared=min_shared)
     return pairs.withColumnRenamed("shared", "shared_donors")
+
+
+def project_positions(df: DataFrame, positions: dict[int, str]) -> DataFrame:
+    """Pick fields by 0-based position and name them, as positional records are addressed."""
+    return df.select(*[F.col(df.columns[i]).alias(name) for i, name in positions.items()])
+
+
+# Positions of the donation fields the linking and profiling jobs use.
+DONOR_RECIPIENT_AMOUNT = {3: "donor", 5: "recipient", 13: "amount"}
+
+
+def write_amount_split(donations: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Write rows with a whole 32-bit amount (typed) to one table and the rest, with the
+    reason, to a quarantine table; together they hold every input row once."""
+    valid_amounts(donations).write.mode("overwrite").parquet(valid_path)
+    quarantine_amounts(donations).write.mode("overwrite").parquet(quarantine_path)

@@ -121,3 +121,18 @@ def roll_call_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     roster, motions, votes = (read_table(spark, base_dir, n)
                               for n in ("house_members", "house_motions", "house_votes"))
     return roll_call_report(roster, motions, votes)
+
+
+def report_lines(report: DataFrame) -> DataFrame:
+    """The long-form report as text lines 'section<TAB>position<TAB>item<TAB>value', empty
+    fields for nulls, members first in roster order and other sections after them."""
+    order = F.when(F.col("section") == "member", 0).otherwise(1)
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("section", "position", "item", "value")]
+    return (report.orderBy(order, "position", "section", "item")
+            .select(F.concat_ws("\t", *cells).alias("line")))
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write a long-form report as text part files, in report order."""
+    from civiclink.sources.delimited import write_text_lines
+    write_text_lines(report_lines(report), "line", path)

@@ -104,3 +104,9 @@ def run_batches(spark: SparkSession, df: DataFrame, name: str, transform, output
                              output_mode=output_mode, transform=transform)
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/log")
+
+
+def start_console_preview(df: DataFrame, rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch to the console."""
+    return (df.writeStream.format("console").option("numRows", rows).option("truncate", False)
+            .trigger(**(trigger or EVERY_FIVE_SECONDS)).start())
