@@ -52,31 +52,23 @@ def short_name_candidates(names: DataFrame, roster: DataFrame,
     """For each distinct name: its term and qualifier, the number of roster rows it could mean,
     and the single candidate's line number when there is exactly one.
 
+    The roster is reduced to (term, state, rows, first line) before the join, so a name meets
+    at most one row per state of its surname, never every namesake.
     Columns: name_col, term, qualifier, bad_format, candidates, line_no.
     """
     parsed = short_name_terms(names.select(name_col).distinct(), name_col)
-    keyed = roster_terms(roster)
-    by_term = keyed.groupBy("term").agg(F.count("*").alias("n"), F.min("line_no").alias("first"))
-    by_state = (keyed.where(F.col("state").isNotNull())
-                .groupBy("term", "state")
+    by_state = (roster_terms(roster).groupBy("term", "state")
                 .agg(F.count("*").alias("n"), F.min("line_no").alias("first")))
-
-    plain = (parsed.where(F.col("qualifier").isNull())
-             .join(by_term, "term", "left")
-             .select(name_col, "term", "qualifier", "bad_format", "n", "first"))
-    qualified = (parsed.alias("p").where(F.col("qualifier").isNotNull())
-                 .join(by_state.alias("r"),
-                       (F.col("p.term") == F.col("r.term")) & (F.col("p.qualifier") == F.col("r.state")),
-                       "left")
-                 .select(F.col(f"p.{name_col}"), F.col("p.term"), F.col("p.qualifier"),
-                         F.col("p.bad_format"), F.col("r.n"), F.col("r.first")))
-    both = plain.unionByName(qualified)
-    candidates = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    return both.select(
-        name_col, "term", "qualifier", "bad_format",
-        candidates.alias("candidates"),
-        F.when(candidates == 1, F.col("first")).alias("line_no"),
-    )
+    joined = parsed.join(by_state, "term", "left")
+    counts = F.col("qualifier").isNull() | (F.col("state") == F.col("qualifier"))
+    grouped = joined.groupBy(name_col).agg(
+        F.first("term").alias("term"), F.first("qualifier").alias("qualifier"),
+        F.first("bad_format").alias("bad_format"),
+        F.coalesce(F.sum(F.when(counts, F.col("n"))), F.lit(0)).cast("long").alias("candidates"),
+        F.min(F.when(counts, F.col("first"))).alias("first"))
+    return grouped.select(
+        name_col, "term", "qualifier", "bad_format", "candidates",
+        F.when(F.col("candidates") == 1, F.col("first")).alias("line_no"))
 
 
 def unique_name_match(names: DataFrame, roster: DataFrame,
