@@ -140,17 +140,17 @@ def roster_groups(pages: DataFrame) -> DataFrame:
 
 def _index_batches(batches):
     for pdf in batches:
-        yield pd.DataFrame({"page_id": pdf["page_id"],
+        yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"],
                             "first_cell": [markup.first_cell_text(b) for b in pdf["body"]]})
 
 
 def index_latest(pages: DataFrame) -> DataFrame:
     """(page_id, url, latest_id): the first td's trimmed text as a 32-bit integer, else null."""
-    index = pages.where(F.col("url").endswith("/index.asp"))
-    cells = index.select("page_id", "body").mapInPandas(_index_batches, "page_id long, first_cell string")
+    index = pages.where(F.col("url").endswith("/index.asp")).select("page_id", "url", "body")
+    cells = index.mapInPandas(_index_batches, "page_id long, url string, first_cell string")
     text = F.regexp_replace(F.col("first_cell"), r"(?U)^\s+|\s+$", "")
     latest = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
-    return index.select("page_id", "url").join(cells.select("page_id", latest.alias("latest_id")), "page_id")
+    return cells.select("page_id", "url", latest.alias("latest_id"))
 
 
 def roll_call_id_text(i: Column) -> Column:
