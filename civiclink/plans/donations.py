@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclink.functions.text import amount_problem, line_mentions, parse_int32, squash
 from civiclink.operators import linkage, profile
+from civiclink.operators.graph import connected_components, shared_neighbour_pairs
 from civiclink.operators.ranking import top_k_per_group
 from civiclink.sources.tables import DONATION_COLUMNS, read_table
 
@@ -30,13 +31,18 @@ def donation_fields(donations: DataFrame) -> DataFrame:
 
 def linked_rows(donations: DataFrame, roster: DataFrame, one_per_transaction: bool = False) -> DataFrame:
     """Keyword rows joined to the member their recipient names: the rows plus line_no,
-    full_name and member_state."""
+    full_name and member_state.
+
+    With ``one_per_transaction`` repeated transactions count once. Copies of a transaction are
+    identical, so they are dropped after the join, when only linked rows are left to shuffle.
+    """
     kept = keyword_rows(donations)
-    if one_per_transaction:
-        kept = kept.dropDuplicates(["transaction_id"])
     matches = linkage.token_overlap_match(kept, roster)
+    linked = kept.join(matches, "recipient")
+    if one_per_transaction:
+        linked = linked.dropDuplicates(["transaction_id"])
     members = roster.select("line_no", F.col("state").alias("member_state"))
-    return kept.join(matches, "recipient").join(members, "line_no")
+    return linked.join(members, "line_no")
 
 
 def donors_by_member_frame(donations: DataFrame, roster: DataFrame) -> DataFrame:
@@ -276,7 +282,6 @@ def member_donor_links(donations: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def donor_member_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    from civiclink.operators.graph import connected_components
     donations, roster = _tables(spark, base_dir, "donations", "house_members")
     links = member_donor_links(donations, roster).checkpoint()
     components = connected_components(links)
@@ -288,7 +293,6 @@ def donor_member_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shared_donor_member_pairs(spark: SparkSession, base_dir: str, min_shared: int = 3) -> DataFrame:
-    from civiclink.operators.graph import shared_neighbour_pairs
     donations, roster = _tables(spark, base_dir, "donations", "house_members")
     pairs = shared_neighbour_pairs(member_donor_links(donations, roster), min_shared=min_shared)
     return pairs.withColumnRenamed("shared", "shared_donors")

@@ -11,10 +11,11 @@ a business rule allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclink.functions.text import text_mentions, trigrams
+from civiclink.session import work_dir
 from civiclink.sources.tables import read_table
 from civiclink.streaming import runner
 
@@ -108,8 +109,6 @@ def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
 def preview_batches(path: str, rows: int = PREVIEW_ROWS):
     """A foreachBatch function keeping the first ``rows`` posts of every micro-batch, by
     arrival, in ``path`` (partition batch_id, rewritten when a batch is replayed)."""
-    from pyspark.sql import Window
-
     def write(batch: DataFrame, batch_id: int) -> None:
         order = Window.orderBy("received_at", "post_id")
         first = (batch.orderBy("received_at", "post_id").limit(rows)
@@ -160,7 +159,6 @@ def post_member_mentions_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def post_batch_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    from civiclink.session import work_dir
     folder = work_dir(spark, "post-preview")
     query = (_posts(spark, base_dir).writeStream
              .option("checkpointLocation", f"{folder}/checkpoint")
