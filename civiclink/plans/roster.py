@@ -33,6 +33,12 @@ def member_ordinals(spark: SparkSession, base_dir: str) -> DataFrame:
     return member_ordinals_frame(_roster(spark, base_dir))
 
 
+def missing_description_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of motion rows without a description."""
+    motions = read_table(spark, base_dir, "house_motions")
+    return missing_description(motions).agg(F.count("*").alias("rows"))
+
+
 def roster_state_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return _roster(spark, base_dir).agg(profile.distinct_with_null("state").alias("states"))
 

@@ -187,3 +187,9 @@ def repair_summary_lines(lines: DataFrame) -> DataFrame:
 
 def senate_summary_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair_summary_lines(read_table(spark, base_dir, "senate_menu_lines"))
+
+
+def senate_menu_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw summary lines split on every comma, no quoting, any width: line, fields."""
+    lines = read_table(spark, base_dir, "senate_menu_lines")
+    return lines.select("line", F.split(F.col("line"), ",").alias("fields"))
