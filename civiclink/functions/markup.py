@@ -135,7 +135,7 @@ def menu_rows(body: str | None) -> list[dict]:
     rows = [el for el in parse(body).root.iter() if el.tag == "tr"][1:]
     out = []
     for tr in rows:
-        cells = [c for c in tr.children if isinstance(c, Element) and c.tag == "td"]
+        cells = _row_cells(tr)
         href = None
         if cells:
             link = next((a for a in cells[0].iter() if a.tag == "a" and "href" in a.attrs), None)
@@ -144,6 +144,20 @@ def menu_rows(body: str | None) -> list[dict]:
     return out
 
 
+def _row_cells(tr: Element) -> list[Element]:
+    """The td cells of a row in document order, including cells left unclosed (which nest),
+    but not the cells of rows nested inside it."""
+    cells, stack = [], list(reversed([c for c in tr.children if isinstance(c, Element)]))
+    while stack:
+        node = stack.pop()
+        if node.tag == "tr":
+            continue
+        if node.tag == "td":
+            cells.append(node)
+        stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
+    return cells
+
+
 def vote_pairs(body: str | None, limit: int = 100) -> list[dict]:
     """Label and vote pairs after the opening tag of the first span with class contenttext.
 
