@@ -13,6 +13,7 @@ from civiclink.functions.text import amount_problem, line_mentions, parse_int32,
 from civiclink.operators import linkage, profile
 from civiclink.operators.graph import connected_components, shared_neighbour_pairs
 from civiclink.operators.ranking import top_k_per_group
+from civiclink.session import checkpoint_dir
 from civiclink.sources.tables import DONATION_COLUMNS, read_table
 
 
@@ -46,11 +47,18 @@ def linked_rows(donations: DataFrame, roster: DataFrame, one_per_transaction: bo
 
 
 def donors_by_member_frame(donations: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each matched member's donors, repeats kept, sorted by code point."""
-    rows = linked_rows(donations, roster)
-    return (rows.groupBy("line_no", "full_name")
-            .agg(F.sort_array(F.collect_list("donor")).alias("donors"))
-            .select("line_no", "full_name", "donors"))
+    """Each matched member's donors, repeats kept, sorted by code point.
+
+    Repeats are counted per (member, donor) before anything is gathered, so the shuffle carries
+    one row per distinct pair (combined map-side), not one per donation; each member's list is
+    then rebuilt from (donor, count) pairs in donor order.
+    """
+    rows = linked_rows(donations, roster).where(F.col("donor").isNotNull())
+    pairs = rows.groupBy("line_no", "full_name", "donor").agg(F.count("*").alias("n"))
+    gathered = pairs.groupBy("line_no", "full_name").agg(
+        F.sort_array(F.collect_list(F.struct("donor", "n"))).alias("counted"))
+    donors = F.flatten(F.transform("counted", lambda p: F.array_repeat(p["donor"], p["n"].cast("int"))))
+    return gathered.select("line_no", "full_name", donors.alias("donors"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -257,13 +265,13 @@ def heavy_recipients(donations: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: partial aggregation combines each recipient inside every task before the
     shuffle, so the shuffle carries one row per recipient and task, and a recipient holding a
-    third of the rows costs no more than any other. The total is a single number.
+    third of the rows costs no more than any other. The per-recipient counts are materialised
+    once; the total is their sum, so the donations are scanned once.
     """
-    kept = keyword_rows(donations)
-    total = kept.count()
-    counts = kept.where(F.col("recipient").isNotNull()).groupBy("recipient").agg(
-        F.count("*").alias("rows_estimate"))
-    return counts.where(F.col("rows_estimate") >= F.lit(share * total))
+    checkpoint_dir(donations.sparkSession)
+    counts = keyword_rows(donations).groupBy("recipient").agg(F.count("*").alias("rows_estimate")).checkpoint()
+    total = counts.agg(F.sum("rows_estimate")).first()[0] or 0
+    return counts.where(F.col("recipient").isNotNull() & (F.col("rows_estimate") >= F.lit(share * total)))
 
 
 def approx_heavy_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
