@@ -2,8 +2,8 @@
 members that share donors.
 
 Components use min-label propagation: every member starts with its own id as label, a donor
-takes the smallest label among its members, and a member the smallest among its donors, until
-no label changes. Each round is two aggregations with partial aggregation, so a donor linked to
+takes the smallest label among its members, and a member the smallest among its donors (and the
+label of that label, which shortens chains), until no label changes. Each round is two aggregations with partial aggregation, so a donor linked to
 very many members is combined inside each task first; the labels are checkpointed each round so
 lineage stays short and a lost executor recomputes one round, not all of them.
 
@@ -35,13 +35,17 @@ def connected_components(links: DataFrame, node: str = "line_no", other: str = "
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):
         other_labels = edges.join(labels, node).groupBy(other).agg(F.min("label").alias("label"))
-        new_labels = (edges.join(other_labels, other).groupBy(node).agg(F.min("label").alias("new"))
-                      .join(labels, node)
-                      .select(node, F.least("label", "new").alias("label"),
-                              (F.col("new") < F.col("label")).alias("changed"))
-                      .checkpoint())
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.drop("changed")
+        spread = (edges.join(other_labels, other).groupBy(node).agg(F.min("label").alias("new"))
+                  .join(labels, node)
+                  .select(node, "label", F.least("label", "new").alias("new")))
+        # Pointer jumping: a node also takes the label of its label, which halves label chains
+        # each round, so long paths converge in logarithmically many rounds.
+        jumped = (spread.alias("s").join(spread.alias("t"), F.col("s.new") == F.col(f"t.{node}"), "left")
+                  .select(F.col(f"s.{node}").alias(node), F.col("s.label").alias("old"),
+                          F.least(F.col("s.new"), F.coalesce(F.col("t.new"), F.col("s.new"))).alias("label"))
+                  .checkpoint())
+        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

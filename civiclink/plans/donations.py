@@ -324,5 +324,5 @@ DONOR_RECIPIENT_AMOUNT = {3: "donor", 5: "recipient", 13: "amount"}
 def write_amount_split(donations: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write rows with a whole 32-bit amount (typed) to one table and the rest, with the
     reason, to a quarantine table; together they hold every input row once."""
-    valid_amounts(donations).write.mode("overwrite").parquet(valid_path)
-    quarantine_amounts(donations).write.mode("overwrite").parquet(quarantine_path)
+    valid_amounts(donations).write.mode("errorifexists").parquet(valid_path)
+    quarantine_amounts(donations).write.mode("errorifexists").parquet(quarantine_path)

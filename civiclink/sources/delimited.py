@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
 
 
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write CSV part files in parallel, each with the header line when ``header`` names the
     columns. Values are written as they are, quoted only when they hold a separator, quote or
     line break; null is an empty field and an empty text is written as \"\"."""
@@ -62,7 +62,7 @@ def csv_record(*columns) -> Column:
 
 
 def write_csv_file(df: DataFrame, path: str, header: list[str], order: str,
-                   line_sep: str = "\r\n", mode: str = "overwrite") -> None:
+                   line_sep: str = "\r\n", mode: str = "errorifexists") -> None:
     """Write one CSV file with a header, rows in ``order``, and any line separator (Spark's CSV
     writer allows one character only). The file is written by a single task, so use it for
     dimension tables such as a roster, and write_csv for large tables."""
@@ -87,7 +87,7 @@ def tuple_line(*columns) -> Column:
 
 
 def write_text_lines(df: DataFrame, column: str, path: str, line_sep: str = "\n",
-                     mode: str = "overwrite") -> None:
+                     mode: str = "errorifexists") -> None:
     """Write one line per row of the string ``column`` to text part files."""
     df.select(column).write.mode(mode).option("lineSep", line_sep).text(path)
 
