@@ -144,26 +144,28 @@ def token_overlap_summary(texts: DataFrame, roster: DataFrame, text_col: str = "
 
 
 def recipient_summary(recipients: DataFrame, roster: DataFrame,
-                      text_col: str = "recipient") -> DataFrame:
+                      text_col: str = "recipient", materialize: bool = True) -> DataFrame:
     """Token-overlap result for each distinct non-null text of ``recipients``.
 
     Texts that squash to the same string are matched once. Columns: text_col, squashed,
     line_no, qualifying, best_score.
     """
-    checkpoint_dir(recipients.sparkSession)
     # The distinct texts feed four branches of the plan; materialising them once means the
-    # (large) source is scanned once for them instead of once per branch.
+    # (large) source is scanned once for them instead of once per branch. A source that is
+    # already materialised needs no second copy.
     distinct = (recipients.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-                .withColumn("squashed", squash(text_col))
-                .checkpoint())
+                .withColumn("squashed", squash(text_col)))
+    if materialize:
+        checkpoint_dir(recipients.sparkSession)
+        distinct = distinct.checkpoint()
     summary = token_overlap_summary(distinct.select("squashed").distinct(), roster)
     return distinct.join(summary, "squashed").select(
         text_col, "squashed", "line_no", "qualifying", "best_score")
 
 
 def token_overlap_match(recipients: DataFrame, roster: DataFrame,
-                        text_col: str = "recipient") -> DataFrame:
+                        text_col: str = "recipient", materialize: bool = True) -> DataFrame:
     """Each distinct matched text with its member: (text, line_no, full_name)."""
-    matched = recipient_summary(recipients, roster, text_col).where(F.col("line_no").isNotNull())
+    matched = recipient_summary(recipients, roster, text_col, materialize).where(F.col("line_no").isNotNull())
     return matched.join(roster.select("line_no", "full_name"), "line_no").select(
         text_col, "line_no", "full_name")

@@ -7,7 +7,8 @@ a standard deviation, a count) ever reach the driver.
   roll call j by alternating least squares: with theta fixed, each roll call's (a_j, b_j) is a
   one-variable regression from five sums; with (a, b) fixed, each theta_i is a weighted mean.
   Both steps are grouped aggregations, and theta is rescaled to mean 0 and deviation 1 after
-  every round, which is power iteration on the centred vote matrix.
+  every round, which is power iteration on the centred vote matrix; a sign flip between rounds
+  does not matter, and the result is oriented afterwards.
 * Voting blocs embed members with Spark ML's alternating-least-squares factorisation of the
   same matrix and cluster the embeddings with k-means.
 * Vote likelihood predicts each yes/no vote out of fold: a factorisation fitted on the member's
@@ -36,26 +37,19 @@ def vote_matrix(votes: DataFrame, member: str) -> DataFrame:
             .where(F.abs("x") == 1))
 
 
-def _standardised(raw: DataFrame, member: str) -> DataFrame:
-    """Rescale checkpointed positions to mean 0 and population deviation 1."""
-    stats = raw.agg(F.avg("theta").alias("m"), F.stddev_pop("theta").alias("s")).first()
-    mean, sd = stats["m"] or 0.0, stats["s"] or 1.0
-    return raw.select(member, ((F.col("theta") - mean) / (sd if sd > 0 else 1.0)).alias("theta"))
-
-
 def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS,
-                 tolerance: float = 1e-3, start: DataFrame | None = None) -> DataFrame:
+                 tolerance: float = 1e-6, start: DataFrame | None = None) -> DataFrame:
     """(member, votes, yes_rate, ideal_point) from rows (member, roll_call_id, side).
 
-    Rounds stop early once no position moves by more than ``tolerance``. Positions are
-    checkpointed every round, so lineage never grows and each round reads a materialised table.
-    ``start`` (member, theta) may give starting positions, such as party sides, which shortens
-    the rounds; members without one start from a hash of their id.
+    Each round is two jobs: the new raw positions are checkpointed, then one aggregation gives
+    their mean and deviation (to rescale them) and their correlation with the previous
+    positions; rounds stop once that correlation is within ``tolerance`` of 1. Lineage never
+    grows. ``start`` (member, theta) may give starting positions, such as party sides, which
+    shortens the rounds; members without one start from a hash of their id.
     """
     spark = votes.sparkSession
     checkpoint_dir(spark)
     x = vote_matrix(votes, member).checkpoint()
-    # A deterministic, member-specific start in [-1, 1].
     hashed = (F.pmod(F.xxhash64(member), F.lit(2001)) / 1000.0 - 1.0)
     members = x.select(member).distinct()
     if start is not None:
@@ -63,7 +57,9 @@ def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS
         initial = members.select(member, F.coalesce(F.col("_start").cast("double"), hashed).alias("theta"))
     else:
         initial = members.select(member, hashed.alias("theta"))
-    theta = _standardised(initial.checkpoint(), member)
+    theta = initial.checkpoint()
+    stats = theta.agg(F.avg("theta").alias("m"), F.stddev_pop("theta").alias("s")).first()
+    theta = _rescaled(theta, member, stats["m"], stats["s"])
     for _ in range(rounds):
         sums = x.join(theta, member).groupBy("roll_call_id").agg(
             F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("theta").alias("st"),
@@ -76,19 +72,26 @@ def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS
         fit = x.join(items, "roll_call_id").groupBy(member).agg(
             F.sum(F.col("b") * (F.col("x") - F.col("a"))).alias("num"),
             F.sum(F.col("b") * F.col("b")).alias("den"))
-        raw = fit.select(member, F.when(F.col("den") > 1e-12, F.col("num") / F.col("den"))
-                         .otherwise(0.0).alias("theta")).checkpoint()
-        new = _standardised(raw, member)
-        moved = (new.join(theta.withColumnRenamed("theta", "old"), member)
-                 .agg(F.max(F.abs(F.col("theta") - F.col("old")))).first()[0])
-        theta = new
-        if moved is not None and moved < tolerance:
+        raw = (fit.join(theta.withColumnRenamed("theta", "old"), member)
+               .select(member, "old", F.when(F.col("den") > 1e-12, F.col("num") / F.col("den"))
+                       .otherwise(0.0).alias("theta"))
+               .checkpoint())
+        stats = raw.agg(F.avg("theta").alias("m"), F.stddev_pop("theta").alias("s"),
+                        F.corr("theta", "old").alias("r")).first()
+        theta = _rescaled(raw.drop("old"), member, stats["m"], stats["s"])
+        if stats["r"] is not None and 1.0 - abs(stats["r"]) < tolerance:
             break
     counts = x.groupBy(member).agg(F.count("*").alias("votes"),
                                    F.avg((F.col("x") > 0).cast("double")).alias("yes_rate"))
     return theta.join(counts, member).select(member, "votes", "yes_rate", F.col("theta").alias("ideal_point"))
 
 
+def _rescaled(raw: DataFrame, member: str, mean, sd) -> DataFrame:
+    """Positions moved to mean 0 and population deviation 1."""
+    mean, sd = mean or 0.0, sd or 1.0
+    return raw.select(member, ((F.col("theta") - mean) / (sd if sd > 0 else 1.0)).alias("theta"))
+
+
 def orient(points: DataFrame, by: Column) -> DataFrame:
     """Flip the sign of ideal points so that their covariance with ``by`` is not negative."""
     cov = points.agg(F.covar_pop("ideal_point", by).alias("c")).first()["c"] or 0.0

@@ -44,7 +44,7 @@ def linked_rows(donations: DataFrame, roster: DataFrame, one_per_transaction: bo
     kept = (keyword_rows(donations)
             .select("transaction_id", "donor", "recipient", "amount", "donor_state")
             .checkpoint())
-    matches = linkage.token_overlap_match(kept, roster)
+    matches = linkage.token_overlap_match(kept, roster, materialize=False)
     linked = kept.join(matches, "recipient")
     if one_per_transaction:
         linked = linked.dropDuplicates(["transaction_id"])
