@@ -34,6 +34,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return reader.csv(path)
 
 
+def parse_csv_lines(lines: DataFrame, schema: T.StructType, column: str = "line",
+                    sep: str = ",") -> DataFrame:
+    """Parse CSV records already held in a string column (one record per row) by ``schema``."""
+    parsed = F.from_csv(F.col(column), schema.simpleString(),
+                        {"sep": sep, "quote": '"', "escape": '"', "nullValue": NULL_MARK,
+                         "emptyValue": ""})
+    return lines.select(parsed.alias("_record")).select("_record.*")
+
+
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None,
               mode: str = "errorifexists") -> None:
     """Write CSV part files in parallel, each with the header line when ``header`` names the

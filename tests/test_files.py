@@ -71,3 +71,9 @@ def test_donor_lines_use_tuple_form(spark):
 def test_tuple_line_writes_null_as_text(spark):
     df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
     assert df.select(delimited.tuple_line("x", "y", "z").alias("l")).first()["l"] == "(a,null,c)"
+
+
+def test_csv_records_in_a_column(spark):
+    lines = spark.createDataFrame([('"Oak, Al ""Bud""",AA,1st',), ("Elm,,2d",), ('"",BB,',)], "line string")
+    got = delimited.parse_csv_lines(lines, files.ROSTER_SCHEMA)
+    assert_same_rows(got, [('Oak, Al "Bud"', "AA", "1st"), ("Elm", None, "2d"), ("", "BB", None)])
