@@ -326,3 +326,13 @@ def write_amount_split(donations: DataFrame, valid_path: str, quarantine_path: s
     reason, to a quarantine table; together they hold every input row once."""
     valid_amounts(donations).write.mode("errorifexists").parquet(valid_path)
     quarantine_amounts(donations).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def donor_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many donors give to 1, 2, 3, ... linked members: members_per_donor, donors, and the
+    member pairs those donors create (which bounds the work of shared-donor pair counting)."""
+    donations, roster = _tables(spark, base_dir, "donations", "house_members")
+    degrees = member_donor_links(donations, roster).groupBy("donor").agg(F.count("*").alias("members_per_donor"))
+    pairs = (F.col("members_per_donor") * (F.col("members_per_donor") - 1) / 2).cast("long")
+    return degrees.groupBy("members_per_donor").agg(
+        F.count("*").alias("donors"), F.sum(pairs).alias("member_pairs"))

@@ -94,6 +94,7 @@ JOBS = {
     "roster_pages_without_rows": pages.roster_pages_without_rows_job,
     "senate_summary_lines": pages.senate_summary_lines_job,
     "senate_short_roll_calls": pages.senate_short_roll_calls_job,
+    "donor_degree_distribution": donations.donor_degree_distribution,
 }
 
 

@@ -77,3 +77,11 @@ def test_components_match_union_find(spark, sf001):
     got = {r["line_no"]: (r["component"], r["members"], r["donors"])
            for r in D.donor_member_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_degree_distribution_bounds_the_pair_work(spark, sf001):
+    dist = D.donor_degree_distribution(spark, sf001).collect()
+    donations, roster = read_table(spark, sf001, "donations"), read_table(spark, sf001, "house_members")
+    links = D.member_donor_links(donations, roster)
+    assert sum(r["donors"] for r in dist) == links.select("donor").distinct().count()
+    assert sum(r["members_per_donor"] * r["donors"] for r in dist) == links.count()
