@@ -110,3 +110,10 @@ def start_console_preview(df: DataFrame, rows: int = 10, trigger: dict | None =
     """Print the first ``rows`` rows of every micro-batch to the console."""
     return (df.writeStream.format("console").option("numRows", rows).option("truncate", False)
             .trigger(**(trigger or EVERY_FIVE_SECONDS)).start())
+
+
+def compact_upsert_log(spark: SparkSession, log_path: str, keys: list[str], out_path: str) -> DataFrame:
+    """Write the latest row of each key of an upsert log to a new table and return it; a long
+    running stream's readers can then start from the compacted table instead of every batch."""
+    read_latest(spark, log_path, keys).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)

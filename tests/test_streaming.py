@@ -94,3 +94,14 @@ def test_restart_adds_no_duplicates(spark, scratch, job):
         assert got == [(1, t), (2, t + dt.timedelta(minutes=1)), (3, t + dt.timedelta(hours=3))]
     else:
         assert sorted((r["text"] or "") for r in result.collect()) == ["", "one", "two", "two"]
+
+
+def test_upsert_log_keeps_the_latest_row_per_key(spark, scratch):
+    log = os.path.join(scratch, "log")
+    write = runner._write_batch(log)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    write(spark.createDataFrame([("a", 3)], "k string, n long"), 1)  # a replayed batch replaces itself
+    assert sorted(tuple(r) for r in runner.read_latest(spark, log, ["k"]).collect()) == [("a", 3), ("b", 1)]
+    compacted = runner.compact_upsert_log(spark, log, ["k"], os.path.join(scratch, "compacted"))
+    assert sorted(tuple(r) for r in compacted.collect()) == [("a", 3), ("b", 1)]
