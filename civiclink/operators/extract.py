@@ -47,9 +47,30 @@ def latest_successful(pages: DataFrame) -> DataFrame:
 # XML, read with JVM regular expressions
 
 
+def decode_char_refs(text: Column) -> Column:
+    """Decode numeric character references (&#233; and &#xE9;) in the JVM: the text is cut into
+    references and the runs between them, each reference becomes its code point through a
+    UTF-32 decode, and the pieces are joined again."""
+    pieces = F.regexp_extract_all(text, F.lit(r"(&#[xX][0-9a-fA-F]{1,6};|&#[0-9]{1,7};|[^&]+|&)"), F.lit(1))
+
+    def piece(p: Column) -> Column:
+        is_hex = p.rlike("^&#[xX]")
+        digits = F.when(is_hex, F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1)) \
+            .otherwise(F.regexp_extract(p, r"^&#([0-9]+);$", 1))
+        value = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+        char = F.decode(F.unhex(F.lpad(F.hex(value), 8, "0")), "UTF-32")
+        # Only code points that exist are decoded; anything else stays as written.
+        valid = (p.rlike(r"^&#[xX]?[0-9a-fA-F]+;$") & (value <= 0x10FFFF)
+                 & ~value.between(0xD800, 0xDFFF))
+        return F.when(valid, char).otherwise(p)
+
+    return F.when(text.contains("&#"), F.array_join(F.transform(pieces, piece), "")).otherwise(text)
+
+
 def xml_unescape(text: Column) -> Column:
-    """Decode the five predefined XML entities (&amp; last, so '&amp;lt;' stays '&lt;')."""
-    out = text
+    """Decode character references, then the five predefined XML entities (&amp; last, so
+    '&amp;lt;' stays '&lt;' and '&amp;#65;' stays '&#65;')."""
+    out = decode_char_refs(text)
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out

@@ -127,3 +127,11 @@ def test_pending_manifest_resumes(spark):
 @pytest.mark.parametrize("job", ["house_roll_call_scrape", "senate_roll_call_scrape", "house_roster_scrape"])
 def test_scrapes_run_on_table(spark, sf001, job):
     assert getattr(P, job)(spark, sf001).count() > 0
+
+
+def test_xml_text_decodes_character_references(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("Pe&#241;a &amp; Co",), ("&#x1F4E3; x&#233;",), ("&amp;#65; &amp;lt;",),
+                                ("a&#9999999;b",), ("&#65;&#66;",)], "t string")
+    got = [r["u"] for r in df.select(extract.xml_unescape(F.col("t")).alias("u")).collect()]
+    assert got == ["Peña & Co", "📣 xé", "&#65; &lt;", "a&#9999999;b", "AB"]
