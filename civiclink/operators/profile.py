@@ -29,11 +29,6 @@ def top_by_count(df: DataFrame, key: str, name: str = "rows", drop_null: bool =
     return counts.orderBy(F.desc(name), F.asc_nulls_last(key)).limit(1)
 
 
-def first_by_order(value, order) -> Column:
-    """The ``value`` of the row with the smallest ``order`` in a group."""
-    return F.min_by(value, order)
-
-
 def groups_with_first_value(df: DataFrame, key: str, value_col: str, expected: str,
                             order: str = "line_no") -> DataFrame:
     """Groups of ``key`` whose row with the smallest ``order`` has ``value_col == expected``,
