@@ -7,9 +7,10 @@ label of that label, which shortens chains), until no label changes. Each round
 very many members is combined inside each task first; the labels are checkpointed each round so
 lineage stays short and a lost executor recomputes one round, not all of them.
 
-Shared donors are a sparse Gram matrix: links are partitioned by donor, every partition counts
-member pairs of its donors in NumPy and emits one partial count per pair, and one aggregation
-adds the partials.
+Shared donors are a sparse Gram matrix: links are partitioned by donor (a donor linked to many
+members is split into blocks of members, each pair of blocks its own work item), every partition
+counts member pairs of its work items in NumPy and emits one partial count per pair, and one
+aggregation adds the partials.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from civiclink.session import checkpoint_dir
 MAX_ROUNDS = 100
 # Pair codes buffered in a task before they are counted and flushed.
 PAIR_BUFFER = 4_000_000
+# Nodes of one value handled together; a value linked to more nodes is split into blocks.
+BLOCK_NODES = 512
 
 
 def connected_components(links: DataFrame, node: str = "line_no", other: str = "donor",
@@ -52,61 +55,89 @@ def connected_components(links: DataFrame, node: str = "line_no", other: str = "
 
 
 def _pair_partials(batches, size: int):
-    """Count member pairs (a < b) per donor for the rows of one partition, which arrive sorted
-    by donor; a donor's rows may span batches, so the last donor is carried over."""
+    """Count node pairs (a < b) for the work items of one partition.
+
+    A work item is (donor, bi, bj): the donor's nodes of hash block bi paired with those of
+    block bj (within one block when bi == bj). Rows arrive sorted by work item; an item may
+    continue into the next batch, so the last one is carried over. Pair codes are counted and
+    flushed whenever the buffer fills, so memory stays bounded.
+    """
     buffers: list[np.ndarray] = []
     buffered = 0
     carry = None
 
-    def pairs_of(members: np.ndarray) -> np.ndarray:
-        members = np.unique(members)
-        k = len(members)
-        if k < 2:
+    def pairs_of(frame: pd.DataFrame) -> np.ndarray:
+        bi, bj = frame["bi"].iloc[0], frame["bj"].iloc[0]
+        left = np.unique(frame.loc[frame["blk"] == bi, "m"].to_numpy())
+        if bi == bj:
+            k = len(left)
+            if k < 2:
+                return np.empty(0, dtype=np.int64)
+            i, j = np.triu_indices(k, 1)
+            return left[i] * size + left[j]
+        right = np.unique(frame.loc[frame["blk"] == bj, "m"].to_numpy())
+        if len(left) == 0 or len(right) == 0:
             return np.empty(0, dtype=np.int64)
-        i, j = np.triu_indices(k, 1)
-        return members[i] * size + members[j]
+        a, b = np.meshgrid(left, right, indexing="ij")
+        lo, hi = np.minimum(a, b).ravel(), np.maximum(a, b).ravel()
+        return lo * size + hi
 
     def flush():
         codes = np.concatenate(buffers)
         keys, counts = np.unique(codes, return_counts=True)
         return pd.DataFrame({"a": keys // size, "b": keys % size, "shared": counts.astype("int64")})
 
-    def groups(frame):
-        donors = frame["donor"].to_numpy()
-        members = frame["m"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, donors[1:] != donors[:-1]])
-        ends = np.r_[starts[1:], len(donors)]
+    def items(frame: pd.DataFrame):
+        key = frame[["donor", "bi", "bj"]]
+        change = (key != key.shift()).any(axis=1).to_numpy()
+        starts = np.flatnonzero(change)
+        ends = np.r_[starts[1:], len(frame)]
         for s, e in zip(starts, ends):
             if e - s > 1:
-                yield members[s:e]
+                yield frame.iloc[s:e]
 
     for batch in batches:
         frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
         if frame.empty:
             continue
-        last = frame["donor"].iloc[-1]
-        done = frame["donor"] != last
-        carry = frame[~done]
-        for members in groups(frame[done]):
-            codes = pairs_of(members)
+        last = frame[["donor", "bi", "bj"]].iloc[-1]
+        done = ~((frame["donor"] == last["donor"]) & (frame["bi"] == last["bi"]) & (frame["bj"] == last["bj"]))
+        carry = frame[~done].reset_index(drop=True)
+        for item in items(frame[done].reset_index(drop=True)):
+            codes = pairs_of(item)
             buffers.append(codes)
             buffered += len(codes)
             if buffered >= PAIR_BUFFER:
                 yield flush()
                 buffers, buffered = [], 0
     if carry is not None and len(carry) > 1:
-        buffers.append(pairs_of(carry["m"].to_numpy()))
+        buffers.append(pairs_of(carry))
     if buffers and sum(len(b) for b in buffers):
         yield flush()
 
 
 def shared_neighbour_pairs(links: DataFrame, node: str = "line_no", other: str = "donor",
-                           min_shared: int = 1) -> DataFrame:
+                           min_shared: int = 1, block: int = BLOCK_NODES) -> DataFrame:
     """(node_a, node_b, shared) for node pairs (node_a < node_b) with at least ``min_shared``
-    common ``other`` values. ``node`` must be a non-negative integer id."""
+    common ``other`` values. ``node`` must be a non-negative integer id.
+
+    A value linked to k nodes yields k(k-1)/2 pairs. Its nodes are hashed into ceil(k / block)
+    blocks and every pair of blocks is a separate work item, so a value linked to a large share
+    of all nodes is spread over many tasks instead of one; each link is copied once per block of
+    its value (once for ordinary values).
+    """
     edges = links.select(F.col(node).alias("m"), F.col(other).alias("donor")).distinct()
     size = int(edges.agg(F.max("m")).first()[0] or 0) + 1
-    parts = (edges.repartition("donor").sortWithinPartitions("donor")
+    degree = edges.groupBy("donor").agg(F.count("*").alias("k")).where(F.col("k") > 1)
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(block))).cast("int")
+    placed = (edges.join(degree, "donor")
+              .select("m", "donor", blocks.alias("nb"))
+              .withColumn("blk", F.pmod(F.xxhash64("m"), F.col("nb")).cast("int")))
+    work = placed.select("m", "donor", "blk",
+                         F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("other"))
+    work = work.select("m", "donor", "blk", F.least("blk", "other").alias("bi"),
+                       F.greatest("blk", "other").alias("bj"))
+    parts = (work.repartition("donor", "bi", "bj").sortWithinPartitions("donor", "bi", "bj")
              .mapInPandas(lambda it: _pair_partials(it, size), "a long, b long, shared long"))
     return (parts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
             .where(F.col("shared") >= min_shared)

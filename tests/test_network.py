@@ -85,3 +85,24 @@ def test_degree_distribution_bounds_the_pair_work(spark, sf001):
     links = D.member_donor_links(donations, roster)
     assert sum(r["donors"] for r in dist) == links.select("donor").distinct().count()
     assert sum(r["members_per_donor"] * r["donors"] for r in dist) == links.count()
+
+
+def test_pair_counts_split_a_hot_value_exactly(spark):
+    import itertools
+    import random
+    from collections import Counter, defaultdict
+
+    from civiclink.operators.graph import shared_neighbour_pairs
+
+    rng = random.Random(3)
+    # Made-up links: donor d0 gives to most members, the rest to a few each.
+    links = {(m, f"d{d}") for d in range(200)
+             for m in rng.sample(range(150), 120 if d == 0 else rng.randint(1, 6))}
+    members = defaultdict(set)
+    for m, d in links:
+        members[d].add(m)
+    want = Counter(p for ms in members.values() for p in itertools.combinations(sorted(ms), 2))
+    df = spark.createDataFrame(sorted(links), "line_no long, donor string")
+    for block in (512, 8):
+        got = {(r[0], r[1]): r[2] for r in shared_neighbour_pairs(df, block=block).collect()}
+        assert got == dict(want)
