@@ -11,12 +11,13 @@ matched once:
   enough of whose name tokens occur in it as substrings. Substring tests are blocked by
   trigrams: a token can only occur in a text holding all of its trigrams, so each token is joined
   only to the texts containing its rarest trigram, and tokens with a trigram found in no text are
-  dropped before any join.
+  dropped before any join. Matching then pairs a text only with rows whose rarest tokens it
+  holds, so common given names never multiply texts by rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclink.session import checkpoint_dir
@@ -91,47 +92,95 @@ def roster_match_tokens(roster: DataFrame) -> DataFrame:
             .withColumn("need", tokens_needed("tokens")))
 
 
-def token_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "squashed") -> DataFrame:
-    """Every (text, line_no, score) with score >= 1.
+def _occurrences(roster_tokens: DataFrame) -> DataFrame:
+    """(line_no, pos, token) for each scoring entry of each roster row's token list."""
+    return (roster_tokens
+            .select("line_no", F.posexplode("tokens").alias("pos", "token"))
+            .where(F.length("token") >= MIN_TOKEN_CHARS))
 
-    ``texts`` holds distinct squashed texts; ``roster_tokens`` comes from roster_match_tokens.
-    A score counts the roster row's tokens of three or more characters that occur in the text,
-    each entry of the token list separately.
+
+def token_hits(texts: DataFrame, occurrences: DataFrame, text_col: str = "squashed") -> DataFrame:
+    """Every distinct (text, token) where a roster token occurs in a text.
+
+    Each token is joined only to the texts holding its rarest trigram (frequencies taken over the
+    texts), and tokens with a trigram no text holds are dropped first; the substring test then
+    confirms each candidate.
     """
-    occurrences = (roster_tokens
-                   .select("line_no", F.posexplode("tokens").alias("pos", "token"))
-                   .where(F.length("token") >= MIN_TOKEN_CHARS))
     text_grams = texts.select(text_col, F.explode(trigrams(text_col)).alias("gram"))
     gram_freq = text_grams.groupBy("gram").agg(F.count("*").alias("freq"))
-
     token_grams = (occurrences.select("token").distinct()
                    .select("token", F.size(trigrams("token")).alias("grams"),
                            F.explode(trigrams("token")).alias("gram")))
-    # Keep tokens all of whose trigrams occur in some text, blocked on their rarest trigram.
     blocks = (token_grams.join(gram_freq, "gram")
               .groupBy("token")
               .agg(F.count("*").alias("found"), F.first("grams").alias("grams"),
                    F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
               .where(F.col("found") == F.col("grams"))
               .select("token", "gram"))
-
-    hits = (text_grams.join(blocks, "gram")
+    return (text_grams.join(blocks, "gram")
             .where(F.col(text_col).contains(F.col("token")))
             .select(text_col, "token"))
-    return (hits.join(occurrences, "token")
+
+
+def token_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "squashed") -> DataFrame:
+    """Every (text, line_no, score) with score >= 1.
+
+    ``texts`` holds distinct squashed texts; ``roster_tokens`` comes from roster_match_tokens.
+    A score counts the roster row's tokens of three or more characters that occur in the text,
+    each entry of the token list separately. This pairs a text with every row sharing any token,
+    which diagnostics need (best scores below the threshold); matching uses qualifying_scores.
+    """
+    occurrences = _occurrences(roster_tokens)
+    return (token_hits(texts, occurrences, text_col).join(occurrences, "token")
             .groupBy(text_col, "line_no")
             .agg(F.count("*").cast("int").alias("score")))
 
 
-def token_overlap_summary(texts: DataFrame, roster: DataFrame, text_col: str = "squashed") -> DataFrame:
+def qualifying_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "squashed") -> DataFrame:
+    """Every (text, line_no, score) with score >= need, without pairing texts with every row that
+    merely shares a common token.
+
+    A row with s scoring tokens and threshold need can miss at most s - need of them, so any
+    s - need + 1 of its tokens include one the text holds. Each row therefore proposes only the
+    texts holding one of its s - need + 1 rarest tokens (a common given name never generates
+    pairs on its own), and each proposed pair is scored exactly.
+    """
+    occurrences = _occurrences(roster_tokens)
+    hits = token_hits(texts, occurrences, text_col)
+    frequency = hits.groupBy("token").agg(F.count("*").alias("texts"))
+    ranked = (occurrences.join(frequency, "token", "left")
+              .withColumn("texts", F.coalesce("texts", F.lit(0)))
+              .withColumn("rarity", F.row_number().over(
+                  Window.partitionBy("line_no").orderBy("texts", "pos")))
+              .withColumn("scoring", F.count("*").over(Window.partitionBy("line_no"))))
+    needs = roster_tokens.select("line_no", "tokens", "need")
+    generators = (ranked.join(needs.select("line_no", "need"), "line_no")
+                  .where(F.col("rarity") <= F.col("scoring") - F.col("need") + 1)
+                  .select("line_no", "token"))
+    candidates = hits.join(generators, "token").select(text_col, "line_no").distinct()
+    text = F.col(text_col)
+    score = F.size(F.filter("tokens", lambda t: (F.length(t) >= MIN_TOKEN_CHARS) & text.contains(t)))
+    return (candidates.join(needs, "line_no")
+            .select(text_col, "line_no", score.cast("int").alias("score"), "need")
+            .where(F.col("score") >= F.col("need"))
+            .select(text_col, "line_no", "score"))
+
+
+def token_overlap_summary(texts: DataFrame, roster: DataFrame, text_col: str = "squashed",
+                          exact_best: bool = True) -> DataFrame:
     """Per distinct text: line_no of the first roster row reaching its need (or null), the number
     of rows reaching it, and the best score over all rows (0 when none scores).
 
+    With ``exact_best`` off, only qualifying pairs are scored, which is all matching needs;
+    best_score is then the best qualifying score (0 when none qualifies).
     Columns: text_col, line_no, qualifying, best_score.
     """
     tokens = roster_match_tokens(roster)
-    scores = token_scores(texts, tokens, text_col).join(
-        tokens.select("line_no", "need"), "line_no")
+    if exact_best:
+        scores = token_scores(texts, tokens, text_col)
+    else:
+        scores = qualifying_scores(texts, tokens, text_col)
+    scores = scores.join(tokens.select("line_no", "need"), "line_no")
     per_text = scores.groupBy(text_col).agg(
         F.min(F.when(F.col("score") >= F.col("need"), F.col("line_no"))).alias("line_no"),
         F.count(F.when(F.col("score") >= F.col("need"), 1)).alias("qualifying"),
@@ -144,7 +193,8 @@ def token_overlap_summary(texts: DataFrame, roster: DataFrame, text_col: str = "
 
 
 def recipient_summary(recipients: DataFrame, roster: DataFrame,
-                      text_col: str = "recipient", materialize: bool = True) -> DataFrame:
+                      text_col: str = "recipient", materialize: bool = True,
+                      exact_best: bool = True) -> DataFrame:
     """Token-overlap result for each distinct non-null text of ``recipients``.
 
     Texts that squash to the same string are matched once. Columns: text_col, squashed,
@@ -158,7 +208,8 @@ def recipient_summary(recipients: DataFrame, roster: DataFrame,
     if materialize:
         checkpoint_dir(recipients.sparkSession)
         distinct = distinct.checkpoint()
-    summary = token_overlap_summary(distinct.select("squashed").distinct(), roster)
+    summary = token_overlap_summary(distinct.select("squashed").distinct(), roster,
+                                    exact_best=exact_best)
     return distinct.join(summary, "squashed").select(
         text_col, "squashed", "line_no", "qualifying", "best_score")
 
@@ -166,6 +217,7 @@ def recipient_summary(recipients: DataFrame, roster: DataFrame,
 def token_overlap_match(recipients: DataFrame, roster: DataFrame,
                         text_col: str = "recipient", materialize: bool = True) -> DataFrame:
     """Each distinct matched text with its member: (text, line_no, full_name)."""
-    matched = recipient_summary(recipients, roster, text_col, materialize).where(F.col("line_no").isNotNull())
+    matched = (recipient_summary(recipients, roster, text_col, materialize, exact_best=False)
+               .where(F.col("line_no").isNotNull()))
     return matched.join(roster.select("line_no", "full_name"), "line_no").select(
         text_col, "line_no", "full_name")
