@@ -39,6 +39,7 @@ def test_senate_roster_tsv_scan_drops_mark_and_quotes(spark, folder):
 
 
 def test_csv_writer_quotes_and_keeps_spaces(spark, scratch):
+    # Made-up roster rows with quotes, edge spaces, a line break, a null and an empty text.
     rows = [('Oak, Al "Bud"', "AA", "1st"), (" Elm, Bo ", None, "2d"), ("Ash\nLee, Cy", "BB", "")]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
                                "line_no long, full_name string, state string, district string")
@@ -56,6 +57,7 @@ def test_csv_writer_quotes_and_keeps_spaces(spark, scratch):
 def test_tsv_reader_handles_mark_and_bare_carriage_returns(spark, scratch):
     path = os.path.join(scratch, "senate")
     os.makedirs(path)
+    # A made-up two-senator file in the raw form: mark, quoted names, tabs, bare CR.
     with open(os.path.join(path, "roster.tsv"), "w", encoding="utf-8", newline="") as fh:
         fh.write('﻿"Oak, Al"\tAA\tR\r"Elm, Bo "\tBB\tD')
     got = delimited.read_roster_tsv(spark, path, files.SENATE_SCHEMA)
@@ -63,6 +65,7 @@ def test_tsv_reader_handles_mark_and_bare_carriage_returns(spark, scratch):
 
 
 def test_donor_lines_use_tuple_form(spark):
+    # A made-up member and donors.
     df = spark.createDataFrame([(1, "Oak, Ann", ["A, B", "C"])],
                                "line_no long, full_name string, donors array<string>")
     assert files.donor_lines(df).first()["line"] == "(Oak, Ann,CompactBuffer(A, B, C))"
@@ -74,6 +77,7 @@ def test_tuple_line_writes_null_as_text(spark):
 
 
 def test_csv_records_in_a_column(spark):
+    # Made-up records.
     lines = spark.createDataFrame([('"Oak, Al ""Bud""",AA,1st',), ("Elm,,2d",), ('"",BB,',)], "line string")
     got = delimited.parse_csv_lines(lines, files.ROSTER_SCHEMA)
     assert_same_rows(got, [('Oak, Al "Bud"', "AA", "1st"), ("Elm", None, "2d"), ("", "BB", None)])

@@ -51,6 +51,7 @@ def test_state_member_lookup_bodies(spark, folder):
 
 
 def test_lookup_ignores_case_but_not_spaces(spark):
+    # A made-up roster and requests.
     roster = spark.createDataFrame(
         [(1, "Oak, Ann", "AA", "1st"), (2, "Elm, Bo", "aa", None), (3, "Ash, Cy", None, "2d")],
         "line_no long, full_name string, state string, district string")
