@@ -80,12 +80,25 @@ def _element_pattern(tag: str) -> str:
     return rf"(?s)<{tag}(?:\s[^>]*?)?(?:/>|>(.*?)</{tag}\s*>)"
 
 
+def xml_text(inner: Column) -> Column:
+    """Text content of XML markup: tags dropped, CDATA sections kept as written, and entities
+    and character references decoded in the text between them."""
+    pieces = F.regexp_extract_all(inner, F.lit(r"(?s)(<!\[CDATA\[.*?\]\]>|<[^>]*>|[^<]+)"), F.lit(1))
+
+    def piece(p: Column) -> Column:
+        return (F.when(p.startswith("<![CDATA["), F.substring(p, F.lit(10), F.length(p) - 12))
+                .when(p.startswith("<"), F.lit(""))
+                .otherwise(xml_unescape(p)))
+
+    return F.array_join(F.transform(pieces, piece), "")
+
+
 def xml_element_text(xml: Column, tag: str) -> Column:
     """Text of the first complete ``tag`` element: '' when empty or self-closing, null when no
-    complete element occurs. Child markup is dropped and entities decoded; nothing is trimmed."""
+    complete element occurs. Child markup is dropped, CDATA kept and entities decoded; nothing
+    is trimmed."""
     pattern = _element_pattern(tag)
-    inner = F.regexp_replace(F.regexp_extract(xml, pattern, 1), "<[^>]*>", "")
-    return F.when(xml.rlike(pattern), xml_unescape(inner))
+    return F.when(xml.rlike(pattern), xml_text(F.regexp_extract(xml, pattern, 1)))
 
 
 def xml_elements(xml: Column, tag: str) -> Column:

@@ -66,21 +66,19 @@ def _pair_partials(batches, size: int):
     buffered = 0
     carry = None
 
-    def pairs_of(frame: pd.DataFrame) -> np.ndarray:
-        bi, bj = frame["bi"].iloc[0], frame["bj"].iloc[0]
-        left = np.unique(frame.loc[frame["blk"] == bi, "m"].to_numpy())
+    def pairs_of(m: np.ndarray, blk: np.ndarray, bi: int, bj: int) -> np.ndarray:
+        left = np.unique(m[blk == bi])
         if bi == bj:
             k = len(left)
             if k < 2:
                 return np.empty(0, dtype=np.int64)
             i, j = np.triu_indices(k, 1)
             return left[i] * size + left[j]
-        right = np.unique(frame.loc[frame["blk"] == bj, "m"].to_numpy())
+        right = np.unique(m[blk == bj])
         if len(left) == 0 or len(right) == 0:
             return np.empty(0, dtype=np.int64)
         a, b = np.meshgrid(left, right, indexing="ij")
-        lo, hi = np.minimum(a, b).ravel(), np.maximum(a, b).ravel()
-        return lo * size + hi
+        return np.minimum(a, b).ravel() * size + np.maximum(a, b).ravel()
 
     def flush():
         codes = np.concatenate(buffers)
@@ -88,30 +86,34 @@ def _pair_partials(batches, size: int):
         return pd.DataFrame({"a": keys // size, "b": keys % size, "shared": counts.astype("int64")})
 
     def items(frame: pd.DataFrame):
-        key = frame[["donor", "bi", "bj"]]
-        change = (key != key.shift()).any(axis=1).to_numpy()
+        donor = frame["donor"].to_numpy()
+        bi, bj = frame["bi"].to_numpy(), frame["bj"].to_numpy()
+        m, blk = frame["m"].to_numpy(), frame["blk"].to_numpy()
+        change = np.r_[True, (donor[1:] != donor[:-1]) | (bi[1:] != bi[:-1]) | (bj[1:] != bj[:-1])]
         starts = np.flatnonzero(change)
         ends = np.r_[starts[1:], len(frame)]
         for s, e in zip(starts, ends):
             if e - s > 1:
-                yield frame.iloc[s:e]
+                yield m[s:e], blk[s:e], bi[s], bj[s]
 
     for batch in batches:
         frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
         if frame.empty:
             continue
-        last = frame[["donor", "bi", "bj"]].iloc[-1]
-        done = ~((frame["donor"] == last["donor"]) & (frame["bi"] == last["bi"]) & (frame["bj"] == last["bj"]))
-        carry = frame[~done].reset_index(drop=True)
-        for item in items(frame[done].reset_index(drop=True)):
-            codes = pairs_of(item)
+        last = frame.iloc[-1]
+        tail = ((frame["donor"] == last["donor"]) & (frame["bi"] == last["bi"])
+                & (frame["bj"] == last["bj"])).to_numpy()
+        carry = frame[tail].reset_index(drop=True)
+        for item in items(frame[~tail].reset_index(drop=True)):
+            codes = pairs_of(*item)
             buffers.append(codes)
             buffered += len(codes)
             if buffered >= PAIR_BUFFER:
                 yield flush()
                 buffers, buffered = [], 0
     if carry is not None and len(carry) > 1:
-        buffers.append(pairs_of(carry))
+        for item in items(carry):
+            buffers.append(pairs_of(*item))
     if buffers and sum(len(b) for b in buffers):
         yield flush()
 
@@ -126,7 +128,9 @@ def shared_neighbour_pairs(links: DataFrame, node: str = "line_no", other: str =
     of all nodes is spread over many tasks instead of one; each link is copied once per block of
     its value (once for ordinary values).
     """
-    edges = links.select(F.col(node).alias("m"), F.col(other).alias("donor")).distinct()
+    checkpoint_dir(links.sparkSession)
+    # The links feed both the id range and the pair counting; they are materialised once.
+    edges = links.select(F.col(node).alias("m"), F.col(other).alias("donor")).distinct().checkpoint()
     size = int(edges.agg(F.max("m")).first()[0] or 0) + 1
     degree = edges.groupBy("donor").agg(F.count("*").alias("k")).where(F.col("k") > 1)
     blocks = F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(block))).cast("int")

@@ -99,12 +99,14 @@ def _occurrences(roster_tokens: DataFrame) -> DataFrame:
             .where(F.length("token") >= MIN_TOKEN_CHARS))
 
 
-def token_hits(texts: DataFrame, occurrences: DataFrame, text_col: str = "squashed") -> DataFrame:
+def token_hits(texts: DataFrame, occurrences: DataFrame, text_col: str = "squashed",
+               with_rarity: bool = False):
     """Every distinct (text, token) where a roster token occurs in a text.
 
     Each token is joined only to the texts holding its rarest trigram (frequencies taken over the
     texts), and tokens with a trigram no text holds are dropped first; the substring test then
-    confirms each candidate.
+    confirms each candidate. With ``with_rarity`` it also returns (token, freq): the number of
+    texts holding the token's rarest trigram, an upper bound on the texts holding the token.
     """
     text_grams = texts.select(text_col, F.explode(trigrams(text_col)).alias("gram"))
     gram_freq = text_grams.groupBy("gram").agg(F.count("*").alias("freq"))
@@ -117,9 +119,13 @@ def token_hits(texts: DataFrame, occurrences: DataFrame, text_col: str = "squash
                    F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
               .where(F.col("found") == F.col("grams"))
               .select("token", "gram"))
-    return (text_grams.join(blocks, "gram")
+    hits = (text_grams.join(blocks, "gram")
             .where(F.col(text_col).contains(F.col("token")))
             .select(text_col, "token"))
+    if not with_rarity:
+        return hits
+    rarity = blocks.join(gram_freq, "gram").select("token", "freq")
+    return hits, rarity
 
 
 def token_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "squashed") -> DataFrame:
@@ -146,21 +152,20 @@ def qualifying_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str
     pairs on its own), and each proposed pair is scored exactly.
     """
     occurrences = _occurrences(roster_tokens)
-    hits = token_hits(texts, occurrences, text_col)
-    frequency = hits.groupBy("token").agg(F.count("*").alias("texts"))
-    ranked = (occurrences.join(frequency, "token", "left")
-              .withColumn("texts", F.coalesce("texts", F.lit(0)))
-              .withColumn("rarity", F.row_number().over(
-                  Window.partitionBy("line_no").orderBy("texts", "pos")))
-              .withColumn("scoring", F.count("*").over(Window.partitionBy("line_no"))))
-    needs = roster_tokens.select("line_no", "tokens", "need")
-    generators = (ranked.join(needs.select("line_no", "need"), "line_no")
-                  .where(F.col("rarity") <= F.col("scoring") - F.col("need") + 1)
+    hits, rarity = token_hits(texts, occurrences, text_col, with_rarity=True)
+    scoring = F.size(F.filter("tokens", lambda t: F.length(t) >= MIN_TOKEN_CHARS))
+    needs = roster_tokens.select("line_no", "tokens", "need", scoring.alias("scoring"))
+    # Tokens no text can hold have no rarity row and rank first (they generate nothing).
+    ranked = (occurrences.join(rarity, "token", "left")
+              .withColumn("freq", F.coalesce("freq", F.lit(0)))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("line_no").orderBy("freq", "pos"))))
+    generators = (ranked.join(needs.select("line_no", "need", "scoring"), "line_no")
+                  .where(F.col("rank") <= F.col("scoring") - F.col("need") + 1)
                   .select("line_no", "token"))
     candidates = hits.join(generators, "token").select(text_col, "line_no").distinct()
     text = F.col(text_col)
     score = F.size(F.filter("tokens", lambda t: (F.length(t) >= MIN_TOKEN_CHARS) & text.contains(t)))
-    return (candidates.join(needs, "line_no")
+    return (candidates.join(needs.drop("scoring"), "line_no")
             .select(text_col, "line_no", score.cast("int").alias("score"), "need")
             .where(F.col("score") >= F.col("need"))
             .select(text_col, "line_no", "score"))

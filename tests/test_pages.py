@@ -135,3 +135,12 @@ def test_xml_text_decodes_character_references(spark):
                                 ("a&#9999999;b",), ("&#65;&#66;",)], "t string")
     got = [r["u"] for r in df.select(extract.xml_unescape(F.col("t")).alias("u")).collect()]
     assert got == ["Peña & Co", "📣 xé", "&#65; &lt;", "a&#9999999;b", "AB"]
+
+
+def test_xml_text_keeps_cdata_and_drops_child_tags(spark):
+    from pyspark.sql import functions as F
+    # Made-up vote description markup.
+    df = spark.createDataFrame([("<vote-desc>A <b>bold</b> &amp; <![CDATA[raw <x> &amp;]]> end</vote-desc>",)],
+                               "t string")
+    got = df.select(extract.xml_element_text(F.col("t"), "vote-desc").alias("d")).first()["d"]
+    assert got == "A bold & raw <x> &amp; end"
