@@ -54,7 +54,7 @@ def expand(data: bytes, items: int, dtype) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], lower: bool, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 19
     ids, counts, texts, size = [], [], [], 0
 
     def block():
@@ -73,7 +73,7 @@ def _pack(batches: Iterator[pa.RecordBatch], lower: bool, block_bytes: int) -> I
             ids.append(key)
             counts.append(len(words))
             texts.append(joined.lower() if lower else joined)
-            size += len(joined)
+            size += len(joined) + 8  # so that a block holds at most 2 ** 20 documents, even empty ones
             if size >= block_bytes:
                 yield block()
                 number += 1
@@ -89,12 +89,14 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", lower: bool =
     Words are what white space (0x09-0x0D and 0x20) separates; a null text has none. ``lower``
     turns A-Z into a-z. The blocks are checkpointed, as every question reads them again.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long"), F.col(text).cast("binary"))
-    return (rows.mapInArrow(lambda batches: _pack(batches, lower, block_bytes), BLOCK_SCHEMA)
-            .repartition(parts, "block").checkpoint())
+    return rows.mapInArrow(lambda batches: _pack(batches, lower, block_bytes), BLOCK_SCHEMA).checkpoint()
+
+
+def count_words(blocks: DataFrame) -> int:
+    """All words in the blocks."""
+    return blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
 
 
 @lru_cache(maxsize=4)
@@ -184,13 +186,13 @@ def ask(table: DataFrame, name: str, question: Callable, answer: Callable, items
 
     ``question(row)`` gives a row's sorted distinct 64-bit hashes and an array of values for them
     (or None). ``answer(keys, values)`` gets what all rows sent for one range of hashes and returns
-    an array with one answer for each. ``width`` is the number of bytes, 4 or 8, by which items of
-    a range are told apart: 4 where taking two items for one does no harm. ``items`` estimates
+    an array with one answer for each. ``width`` is the number of bytes by which items of a range
+    are told apart: 4 where taking two items for one does no harm, 6 or more for exact results. ``items`` estimates
     the number of hashes sent and sets the number of ranges.
     """
     parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, math.ceil(math.log2(max(items / RANGE_ITEMS, parts, 2))))
-    kind = np.dtype(f"u{width}")
+    kind = np.dtype("u4" if width <= 4 else "u8")
 
     def send(batches):
         for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclink.llm.blocks import Block, ask, expand, groups, pack, squeeze, tell, window_hashes
+from civiclink.llm.blocks import Block, ask, count_words, expand, groups, pack, squeeze, tell, window_hashes
 from civiclink.sources.tables import table_path
 
 REPEATED, ANCHOR = 1, 2
@@ -32,7 +32,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     half = (window + 1) // 2
     blocks = pack(docs, key, text)
-    words = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    words = count_words(blocks)
 
     def anchors(block: Block, hashes: np.ndarray):
         """Distinct rolling windows with their flags, and the order that sorts them."""
