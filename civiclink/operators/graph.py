@@ -1,11 +1,8 @@
 """Graph operators over bipartite member-donor links: connected components and pairs of
 members that share donors.
 
-Components use min-label propagation: every member starts with its own id as label, a donor
-takes the smallest label among its members, and a member the smallest among its donors (and the
-label of that label, which shortens chains), until no label changes. Each round is two aggregations with partial aggregation, so a donor linked to
-very many members is combined inside each task first; the labels are checkpointed each round so
-lineage stays short and a lost executor recomputes one round, not all of them.
+Components hang every node on the smallest neighbour in sight until only stars are left. Each round
+is written to the shared folder, so a lost executor costs one round, not all of them.
 
 Shared donors are a sparse Gram matrix: links are partitioned by donor (a donor linked to many
 members is split into blocks of members, each pair of blocks its own work item), every partition
@@ -20,38 +17,45 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclink.session import checkpoint_dir
+from civiclink.session import checkpoint_dir, stored
 
-MAX_ROUNDS = 100
 # Pair codes buffered in a task before they are counted and flushed.
 PAIR_BUFFER = 4_000_000
 # Nodes of one value handled together; a value linked to more nodes is split into blocks.
 BLOCK_NODES = 512
 
 
-def connected_components(links: DataFrame, node: str = "line_no", other: str = "donor",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component): the smallest ``node`` id reachable through shared ``other`` values."""
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    edges = links.select(node, other).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        other_labels = edges.join(labels, node).groupBy(other).agg(F.min("label").alias("label"))
-        spread = (edges.join(other_labels, other).groupBy(node).agg(F.min("label").alias("new"))
-                  .join(labels, node)
-                  .select(node, "label", F.least("label", "new").alias("new")))
-        # Pointer jumping: a node also takes the label of its label, which halves label chains
-        # each round, so long paths converge in logarithmically many rounds.
-        jumped = (spread.alias("s").join(spread.alias("t"), F.col("s.new") == F.col(f"t.{node}"), "left")
-                  .select(F.col(f"s.{node}").alias(node), F.col("s.label").alias("old"),
-                          F.least(F.col("s.new"), F.coalesce(F.col("t.new"), F.col("s.new"))).alias("label"))
-                  .checkpoint())
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, label) from ``links`` (a, b): the smallest node id in each node's component.
+
+    Every round hangs each node's larger neighbours on its smallest one, then does the same among
+    smaller neighbours, until only stars are left. Paths shorten by half or more each time, so the
+    rounds grow with the logarithm of the longest path; the search ends only when nothing changes.
+    """
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges, before = stored(edges, "links"), None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(least, "a").where("b > a and b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(
+            F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        edges = stored(small.select("e.a", "e.b").where("a != b").distinct(), "links")
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def connected_components(links: DataFrame, node: str = "line_no", other: str = "donor") -> DataFrame:
+    """(node, component): the smallest ``node`` id reachable through shared ``other`` values."""
+    hubs = links.groupBy(other).agg(F.min(node).alias("b"))
+    pairs = links.join(hubs, other).select(F.col(node).alias("a"), "b").distinct()
+    return component_labels(pairs).select(F.col("node").alias(node), F.col("label").alias("component"))
 
 
 def _pair_partials(batches, size: int):

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins from measured sizes
 # (broadcast only below the threshold, skew splitting above it) and coalesces small shuffles.
@@ -79,3 +79,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    Loops use it between rounds: it ends the lineage, survives lost executors, and the files tell
+    Spark the true size, whereas the estimate for a checkpoint multiplies from round to round.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
