@@ -155,7 +155,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
     digest = F.xxhash64(F.col(f"`{text}`"))
     found = find_contamination(docs.select(digest.alias("digest"), F.col(f"`{text}`").alias("text")), benchmark, "digest")
     bad = found.where(is_contaminated()).select("digest").distinct()
-    return docs.join(bad, digest == F.col("digest"), "left_anti")
+    return docs.join(bad, digest == bad["digest"], "left_anti")
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

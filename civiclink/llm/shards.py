@@ -72,7 +72,7 @@ def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", max_bytes: i
                       F.substring(F.lpad(F.bin(digest), 64, "0"), 1, 32))
     size = F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)).cast("long")
     rows = docs.drop("shard", "shard_bytes", "shard_rows")
-    placed = rows.withColumns({"_hash": hashed, "_size": size})
+    placed = rows.select(F.struct("*").alias("row"), hashed.alias("_hash"), size.alias("_size"))
     entries = directory(placed.select(F.col("_hash").alias("hash"), F.col("_size").alias("bytes")), max_bytes)
     depths = [r[0] for r in entries.select(F.length("cell")).distinct().collect()]  # 64 / STEP_BITS values at most
     known = entries.select("cell", "shard", F.col("bytes").alias("shard_bytes"), F.col("rows").alias("shard_rows"), "whole")
@@ -92,7 +92,7 @@ def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", max_bytes: i
         split = split.withColumn("shard", F.concat_ws(".", "shard", "_task", "_part"))
         total = split.groupBy("shard").agg(F.sum("_size").alias("shard_bytes"), F.count("*").alias("shard_rows"))
         out = out.where(~crowded).unionByName(split.drop("_part", "_task", "shard_bytes", "shard_rows").join(total, "shard"))
-    return out.select(*[F.col(f"`{c}`") for c in rows.columns], "shard", "shard_bytes", "shard_rows")
+    return out.select("row.*", "shard", "shard_bytes", "shard_rows")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from civiclink.session import checkpoint_dir, stored
 from civiclink.sources.tables import table_path
 
 # Shingles of one group, which one task holds.
-GROUP_TOKENS = 2 << 20
+GROUP_TOKENS = 1 << 19
 # Two min-hashes make a band; documents that agree in a band are likely copies.
 BANDS = 4
 SEEDS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64))
@@ -31,8 +31,8 @@ SET_SCHEMA = "row long, id long, n_shingles long, digest string, bands array<big
 GROUP_SCHEMA = "block long, nodes binary, labels binary, sizes binary, docs long, size long, tokens binary"
 
 
-def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each document, as (document, hash) sorted by both."""
+def shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingle hashes in ascending order, the document of each, and where each distinct hash starts."""
     words = block.hashes()
     at = np.flatnonzero(block.whole(width))
     doc = np.repeat(np.arange(len(block.counts)), block.counts)
@@ -43,11 +43,9 @@ def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
             hashes.append(mix(window_hashes(words, size)[block.first[short]] + np.uint64(size)))
             owner.append(short)
     hashes, owner = np.concatenate(hashes), np.concatenate(owner)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return owner[new], hashes[new]
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    return hashes, owner[order], groups(hashes)
 
 
 def smallest(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -122,10 +120,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     words = count_words(blocks)
 
     def known(row):
-        owner, hashes = shingle_sets(Block(row), width)
-        ordered = np.sort(hashes)
-        start = groups(ordered)
-        return ordered[start], np.diff(start, append=len(ordered)) > 1
+        hashes, owner, start = shingles(Block(row), width)
+        if not len(start):
+            return hashes, np.empty(0, bool)
+        return hashes[start], np.minimum.reduceat(owner, start) != np.maximum.reduceat(owner, start)
 
     def elsewhere(keys, many):
         order = np.argsort(keys)
@@ -137,24 +135,29 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def candidates(row, answers):
         block = Block(row)
-        owner, hashes = shingle_sets(block, width)
-        distinct = np.sort(hashes)
-        distinct = distinct[groups(distinct)]
-        shared = answers["known"][np.searchsorted(distinct, hashes)] if len(hashes) else np.empty(0, bool)
+        hashes, owner, start = shingles(block, width)
+        shared = np.repeat(answers.get("known", np.empty(0, bool)), np.diff(start, append=len(hashes)))
         count = len(block.counts)
+        # A stable sort of small numbers takes one pass, and leaves each document's hashes in order.
+        order = np.argsort(owner.astype(np.uint16 if count < 1 << 16 else np.int64), kind="stable")
+        hashes, owner, shared = hashes[order], owner[order], shared[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        hashes, owner, shared = hashes[new], owner[new], shared[new]
         size, both = np.bincount(owner, minlength=count), np.bincount(owner[shared], minlength=count)
-        first = np.cumsum(size) - size
-        rows = {name: [] for name in ("digest", "bands", "tokens")}
-        for doc in range(count):
-            if not size[doc] or 100 * both[doc] < percent * size[doc]:
-                for values in rows.values():
-                    values.append(None)
-                continue
-            tokens = hashes[first[doc]:first[doc] + size[doc]]
-            least = [int(mix(tokens ^ seed).min()) for seed in SEEDS]
-            rows["digest"].append(f"{size[doc]}-{int(tokens.sum()):x}-{int(mix(tokens).sum()):x}")
-            rows["bands"].append([hash((band, least[2 * band], least[2 * band + 1])) for band in range(BANDS)])
-            rows["tokens"].append(squeeze(tokens))
+        chosen = (size > 0) & (100 * both >= percent * size)
+        docs, tokens = np.flatnonzero(chosen), hashes[chosen[owner]]
+        end = np.cumsum(size[docs])
+        first = end - size[docs]
+        rows = {name: [None] * count for name in ("digest", "bands", "tokens")}
+        if len(docs):
+            total, mixed = np.add.reduceat(tokens, first), np.add.reduceat(mix(tokens), first)
+            least = [np.minimum.reduceat(mix(tokens ^ seed), first) for seed in SEEDS]
+            bands = np.stack([mix(a * SEEDS[0] + b + np.uint64(i)) for i, (a, b) in enumerate(zip(least[::2], least[1::2]))], 1).view(np.int64)
+            for i, doc in enumerate(docs):
+                rows["digest"][doc] = f"{size[doc]}-{total[i]:x}-{mixed[i]:x}"
+                rows["bands"][doc] = bands[i]
+                rows["tokens"][doc] = tokens[first[i]:end[i]].tobytes()
         return pa.table({"row": pa.array((block.number << 21) + np.arange(count), pa.int64()), "id": pa.array(block.raw_ids, pa.int64()),
                          "n_shingles": pa.array(size, pa.int64()), "digest": pa.array(rows["digest"], pa.string()),
                          "bands": pa.array(rows["bands"], pa.list_(pa.int64())), "tokens": pa.array(rows["tokens"], pa.binary())})
@@ -187,7 +190,7 @@ def _connect(classes: DataFrame, percent: int) -> DataFrame:
     def link(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("node")  # so that a component is named by its smallest node
         nodes, sizes = table["node"].to_numpy(), table["size"].to_numpy()
-        tokens = np.concatenate([expand(t.as_py(), int(n), np.uint64) for t, n in zip(table["tokens"], sizes)])
+        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64)
         labels = nodes[components_within(sizes, tokens, percent)]
         return pa.table({"block": [key[0].as_py()], "nodes": [squeeze(nodes)], "labels": [squeeze(labels)], "sizes": [squeeze(sizes)],
                          "docs": [len(nodes)], "size": [len(tokens)], "tokens": [squeeze(tokens)]})
@@ -216,7 +219,7 @@ def _connect(classes: DataFrame, percent: int) -> DataFrame:
         # Any group with a link holds one of these: the others are too few for the overlap needed.
         least = sizes - (percent * sizes + 99) // 100 + 1
         return pa.table({"node": pa.array(nodes[asks], pa.int64()), "label": pa.array(labels[asks], pa.int64()), "size": pa.array(sizes[asks], pa.int64()),
-                         "tokens": pa.array([squeeze(tokens[end[i] - sizes[i]:end[i]]) for i in asks], pa.binary()),
+                         "tokens": pa.array([tokens[end[i] - sizes[i]:end[i]].tobytes() for i in asks], pa.binary()),
                          "probes": pa.array([tokens[end[i] - sizes[i]:end[i]][:least[i]].view(np.int64) for i in asks], pa.list_(pa.int64()))})
 
     links = matrix.mapInArrow(assigned, "a long, b long")
@@ -246,7 +249,7 @@ def _open_groups(matrix: DataFrame, queries: DataFrame, union, percent: int) ->
             _, labels, sizes, tokens = _unpack(row)
             postings = Postings(tokens, np.repeat(np.arange(len(sizes)), sizes))
             for query in asking.to_pylist():
-                both = postings.overlaps(expand(query["tokens"], query["size"], np.uint64), len(sizes))
+                both = postings.overlaps(np.frombuffer(query["tokens"], np.uint64), len(sizes))
                 near = (both > 0) & (100 * both >= percent * (sizes + query["size"] - both)) & (labels != query["label"])
                 found.update((query["label"], int(x)) for x in np.unique(labels[near]))
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
@@ -261,11 +264,11 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     """
     classes = stored(similar_documents(docs, key, text, width, percent).select(F.col(key).alias("_key"), "component_id"), "classes")
     gone = classes.where("_key != component_id").select("_key").distinct()
-    kept = docs.join(gone, F.col(key) == F.col("_key"), "left_anti")
+    kept = docs.join(gone, docs[key] == gone["_key"], "left_anti")
     again = classes.groupBy("_key").count().where("count > 1 and _key is not null").select("_key")
     if again.isEmpty():
         return kept
-    same = F.col(key) == F.col("_key")
+    same = kept[key] == again["_key"]
     return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates([key, text]))
 
 
