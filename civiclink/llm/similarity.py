@@ -48,12 +48,14 @@ def shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes, owner[order], groups(hashes)
 
 
-def smallest(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each entry the smallest value among entries with the same key."""
+def least_label(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each entry twice the smallest label of its key, plus 1 if the key has others; sent in the same form."""
     order = np.argsort(keys)
     start = groups(keys[order])
-    out = np.empty(len(keys), values.dtype)
-    out[order] = np.repeat(np.minimum.reduceat(values[order], start), np.diff(start, append=len(order)))
+    least, most = np.minimum.reduceat(labels[order], start), np.maximum.reduceat(labels[order], start)
+    mixed = np.bitwise_or.reduceat(labels[order] & 1, start) | (least >> 1 != most >> 1)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.repeat(least >> 1 << 1 | mixed, np.diff(start, append=len(order)))
     return out
 
 
@@ -201,7 +203,9 @@ def _connect(classes: DataFrame, percent: int) -> DataFrame:
         _, labels, sizes, tokens = _unpack(row)
         order = np.argsort(tokens)
         start = groups(tokens[order])
-        return tokens[order][start], np.minimum.reduceat(np.repeat(labels, sizes)[order], start)
+        owner = np.repeat(labels, sizes)[order]
+        least = np.minimum.reduceat(owner, start)
+        return tokens[order][start], 2 * least + (least != np.maximum.reduceat(owner, start))
 
     def assigned(batches):
         for batch in batches:
@@ -212,36 +216,34 @@ def _connect(classes: DataFrame, percent: int) -> DataFrame:
     def queries(row, answers):
         nodes, labels, sizes, tokens = _unpack(row)
         distinct, _ = union(row)
-        before = answers["union"][np.searchsorted(distinct, tokens)] < np.repeat(labels, sizes)
+        before = (answers["union"] >> 1)[np.searchsorted(distinct, tokens)] < np.repeat(labels, sizes)
+        known = distinct[answers["union"] & 1 == 1].view(np.int64)
         end = np.cumsum(sizes)
         count = np.concatenate(([0], np.cumsum(before)))
         asks = np.flatnonzero(100 * (count[end] - count[end - sizes]) >= percent * sizes)
         # Any group with a link holds one of these: the others are too few for the overlap needed.
         least = sizes - (percent * sizes + 99) // 100 + 1
-        return pa.table({"node": pa.array(nodes[asks], pa.int64()), "label": pa.array(labels[asks], pa.int64()), "size": pa.array(sizes[asks], pa.int64()),
-                         "tokens": pa.array([tokens[end[i] - sizes[i]:end[i]].tobytes() for i in asks], pa.binary()),
-                         "probes": pa.array([tokens[end[i] - sizes[i]:end[i]][:least[i]].view(np.int64) for i in asks], pa.list_(pa.int64()))})
+        probes = [tokens[end[i] - sizes[i]:end[i]][:least[i]].view(np.int64) for i in asks]
+        return pa.table({"block": pa.array([row["block"]] * (len(asks) + 1), pa.int64()), "node": pa.array([*nodes[asks], None], pa.int64()),
+                         "label": pa.array([*labels[asks], None], pa.int64()), "size": pa.array([*sizes[asks], None], pa.int64()),
+                         "tokens": pa.array([*(tokens[end[i] - sizes[i]:end[i]].tobytes() for i in asks), None], pa.binary()),
+                         "probes": pa.array([*probes, known], pa.list_(pa.int64()))})
 
     links = matrix.mapInArrow(assigned, "a long, b long")
-    open_for = tell(matrix, ask(matrix, "union", union, smallest, total, width=8), queries,
-                    "node long, label long, size long, tokens binary, probes array<bigint>").checkpoint()
-    if not open_for.isEmpty():
-        links = links.unionByName(_open_groups(matrix, open_for, union, percent))
+    # One row per query, and one without a node per group: the shingles it shares with other groups.
+    asked = tell(matrix, ask(matrix, "union", union, least_label, total, width=8), queries,
+                 "block long, node long, label long, size long, tokens binary, probes array<bigint>").checkpoint()
+    if not asked.where("node is not null").isEmpty():
+        links = links.unionByName(_open_groups(matrix, asked, percent))
     return component_labels(links)
 
 
-def _open_groups(matrix: DataFrame, queries: DataFrame, union, percent: int) -> DataFrame:
+def _open_groups(matrix: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
     """(a, b): links between a query's component and others, from the groups that its probes reach."""
-    probes = queries.select("node", F.explode("probes").alias("token"))
-
-    def tokens_of(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, _ = union(row)
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(tokens), row["block"]), "token": tokens.view(np.int64)})
-
-    wanted = matrix.mapInArrow(tokens_of, "block long, token long").join(probes.select("token").distinct(), "token", "left_semi")
-    reached = probes.join(wanted, "token").select("node", "block").distinct().join(queries.drop("probes"), "node")
+    queries = asked.where("node is not null").drop("block")
+    known = asked.where("node is null").select("block", F.explode("probes").alias("token"))
+    reached = (queries.select("node", F.explode("probes").alias("token")).join(known, "token").select("node", "block").distinct()
+               .join(queries.drop("probes"), "node"))
 
     def verify(group: pa.Table, asking: pa.Table) -> pa.Table:
         found: set[tuple[int, int]] = set()
