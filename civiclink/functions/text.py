@@ -19,7 +19,7 @@ DONATION_KEYWORDS = ("donation", "contribution")
 ASCII_PUNCT = r"\p{Punct}"
 ASCII_PUNCT_OR_SPACE = r"[\p{Punct}\p{Space}]"
 
-INT32_TEXT = r"^[+-]?[0-9]+$"
+INT32_TEXT = r"^[+-]?[0-9]+\z"
 BOM = "\ufeff"
 
 

@@ -47,33 +47,30 @@ def latest_successful(pages: DataFrame) -> DataFrame:
 # XML, read with JVM regular expressions
 
 
-def decode_char_refs(text: Column) -> Column:
-    """Decode numeric character references (&#233; and &#xE9;) in the JVM: the text is cut into
-    references and the runs between them, each reference becomes its code point through a
-    UTF-32 decode, and the pieces are joined again."""
-    pieces = F.regexp_extract_all(text, F.lit(r"(&#[xX][0-9a-fA-F]{1,6};|&#[0-9]{1,7};|[^&]+|&)"), F.lit(1))
+#: The entities that XML predefines.
+XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
-    def piece(p: Column) -> Column:
-        is_hex = p.rlike("^&#[xX]")
-        digits = F.when(is_hex, F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1)) \
-            .otherwise(F.regexp_extract(p, r"^&#([0-9]+);$", 1))
-        value = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
-        char = F.decode(F.unhex(F.lpad(F.hex(value), 8, "0")), "UTF-32")
-        # Only code points that exist are decoded; anything else stays as written.
-        valid = (p.rlike(r"^&#[xX]?[0-9a-fA-F]+;$") & (value <= 0x10FFFF)
-                 & ~value.between(0xD800, 0xDFFF))
-        return F.when(valid, char).otherwise(p)
 
-    return F.when(text.contains("&#"), F.array_join(F.transform(pieces, piece), "")).otherwise(text)
+def xml_unescape(text: Column) -> Column:
+    """Decode character references (&#233; and &#xE9;) and predefined entities, each once.
 
+    The text is cut into references and the runs between them, so what one reference gives is never
+    read as part of another: '&#38;lt;' becomes '&lt;'. References to code points that do not exist
+    stay as written.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(r"(&#[xX][0-9a-fA-F]+;|&#[0-9]+;|&(?:lt|gt|quot|apos|amp);|[^&]+|&)"), F.lit(1))
 
-def xml_unescape(text: Column) -> Column:
-    """Decode character references, then the five predefined XML entities (&amp; last, so
-    '&amp;lt;' stays '&lt;' and '&amp;#65;' stays '&#65;')."""
-    out = decode_char_refs(text)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    def piece(p: Column) -> Column:
+        hexadecimal = F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]{1,6});\z", 1)
+        decimal = F.regexp_extract(p, r"^&#0*([0-9]{1,7});\z", 1)
+        value = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).otherwise(decimal).try_cast("long")
+        char = F.decode(F.unhex(F.lpad(F.hex(value), 8, "0")), "UTF-32")
+        out = F.when((value <= 0x10FFFF) & ~value.between(0xD800, 0xDFFF), char)
+        for entity, plain in XML_ENTITIES.items():
+            out = out.when(p == entity, F.lit(plain))
+        return out.otherwise(p)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, piece), "")).otherwise(text)
 
 
 def _element_pattern(tag: str) -> str:
@@ -102,8 +99,8 @@ def xml_element_text(xml: Column, tag: str) -> Column:
 
 
 def xml_elements(xml: Column, tag: str) -> Column:
-    """Inner markup of every complete ``tag`` element, in document order."""
-    return F.regexp_extract_all(xml, F.lit(_element_pattern(tag)), F.lit(1))
+    """Inner markup of every ``tag`` element with a start and an end tag, in document order."""
+    return F.regexp_extract_all(xml, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?(?<!/)>(.*?)</{tag}\s*>"), F.lit(1))
 
 
 def xml_root_closed(xml: Column) -> Column:
@@ -183,10 +180,14 @@ def index_latest(pages: DataFrame) -> DataFrame:
     index = pages.where(F.col("url").endswith("/index.asp")).select("page_id", "url", "body")
     cells = index.mapInPandas(_index_batches, "page_id long, url string, first_cell string")
     text = F.regexp_replace(F.col("first_cell"), r"(?U)^\s+|\s+$", "")
-    latest = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    latest = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
     return cells.select("page_id", "url", latest.alias("latest_id"))
 
 
+# Roll-call ids expanded from one row at a time.
+MANIFEST_CHUNK = 10_000
+
+
 def roll_call_id_text(i: Column) -> Column:
     """A roll-call number padded with zeros to at least three digits."""
     s = i.cast("string")
@@ -195,10 +196,14 @@ def roll_call_id_text(i: Column) -> Column:
 
 def manifest(index: DataFrame) -> DataFrame:
     """Expand (page_id, url, latest_id) into (index_page_id, index_url, roll_call_id, url) for
-    ids 1..latest_id."""
-    rows = index.where(F.col("latest_id") >= 1).select(
-        F.col("page_id").alias("index_page_id"), F.col("url").alias("index_url"),
-        F.explode(F.sequence(F.lit(1), F.col("latest_id"))).alias("i"))
+    ids 1..latest_id, in chunks, so that no latest_id makes an array too large for a row."""
+    last = F.col("latest_id").cast("long")
+    chunks = index.where(last >= 1).select(
+        F.col("page_id").alias("index_page_id"), F.col("url").alias("index_url"), last.alias("last"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((last - 1) / MANIFEST_CHUNK))).alias("chunk"))
+    first = F.col("chunk") * MANIFEST_CHUNK + 1
+    rows = chunks.select("index_page_id", "index_url",
+                         F.explode(F.sequence(first, F.least("last", first + MANIFEST_CHUNK - 1))).alias("i"))
     rid = roll_call_id_text(F.col("i"))
     folder = F.expr("substring(index_url, 1, length(index_url) - length('index.asp'))")
     return rows.select("index_page_id", "index_url", rid.alias("roll_call_id"),

@@ -241,12 +241,13 @@ def donation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_donors_by_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate (1% relative standard deviation) of distinct donors per recipient;
-    each recipient's sketch is a few kilobytes however many rows it holds."""
+    """Distinct donors per recipient. Most recipients have few donors, for which a sketch would be
+    larger than the donors themselves, so (recipient, donor) pairs are grouped and counted exactly;
+    a recipient with very many donors is spread over all tasks."""
     (donations,) = _tables(spark, base_dir, "donations")
     kept = keyword_rows(donations).where(F.col("recipient").isNotNull())
-    return kept.groupBy("recipient").agg(
-        F.approx_count_distinct("donor", rsd=0.01).cast("double").alias("donors_estimate"))
+    return kept.groupBy("recipient", "donor").agg(F.count("*").alias("rows")).groupBy("recipient").agg(
+        F.count("donor").cast("double").alias("donors_estimate"))
 
 
 # Quantiles reported by approx_amount_quantiles.

@@ -21,7 +21,7 @@ DONATION_FIELDS = ("transaction_id", "cycle", "date", "donor", "recipient", "pur
 def refresh_member_store(roster: DataFrame, store_path: str) -> DataFrame:
     """Merge the roster's state-to-members rows into the store at ``store_path``: present keys
     replaced, new keys inserted, absent keys deleted. Returns the stored content."""
-    store = KeyedStore(store_path, ["state"], buckets=16)
+    store = KeyedStore(store_path, ["state"])
     store.merge(lookup.members_by_state(roster), mode="replace_all")
     return store.read(roster.sparkSession)
 
@@ -34,9 +34,9 @@ def member_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 class ResolvedVoteStore:
     """Resolved House votes stored by roll call, with a record of processed roll calls."""
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.votes = KeyedStore(f"{folder}/votes", ["roll_call_id"], buckets)
-        self.progress = KeyedStore(f"{folder}/progress", ["roll_call_id"], buckets)
+    def __init__(self, folder: str):
+        self.votes = KeyedStore(f"{folder}/votes", ["roll_call_id"])
+        self.progress = KeyedStore(f"{folder}/progress", ["roll_call_id"])
 
     def process(self, votes: DataFrame, roster: DataFrame) -> None:
         """Resolve a batch of whole roll calls; its rows replace any stored for those roll
@@ -73,9 +73,9 @@ def resolved_house_votes_incremental(spark: SparkSession, base_dir: str) -> Data
 class DonationStore:
     """Typed donations keyed by transaction id, and a quarantine of unparsed amounts."""
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.rows = KeyedStore(f"{folder}/donations", ["transaction_id"], buckets)
-        self.quarantine = KeyedStore(f"{folder}/quarantine", ["transaction_id"], buckets)
+    def __init__(self, folder: str):
+        self.rows = KeyedStore(f"{folder}/donations", ["transaction_id"])
+        self.quarantine = KeyedStore(f"{folder}/quarantine", ["transaction_id"])
 
     def ingest(self, batch: DataFrame) -> None:
         """Insert the batch's new transaction ids; known ids stay as they are."""

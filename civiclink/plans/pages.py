@@ -160,25 +160,32 @@ def house_scrape_manifest(pages: DataFrame) -> DataFrame:
     return extract.manifest(extract.index_latest(latest))
 
 
+def listed_roll_calls(pages: DataFrame) -> DataFrame:
+    """The latest successful page of every manifest url, with its padded ``roll_call_id``.
+
+    Each stored page's number is compared with the latest one its index names, so an index page
+    with an absurd number costs nothing.
+    """
+    latest = extract.latest_successful(pages)
+    index = extract.index_latest(latest).select(
+        F.regexp_replace("url", r"index\.asp\z", "").alias("folder"), "latest_id").groupBy("folder").agg(F.max("latest_id").alias("latest_id"))
+    digits = F.regexp_extract("url", r"/roll([0-9]+)\.xml\z", 1)
+    number = digits.try_cast("int")
+    stored = (latest.where(extract.roll_call_id_text(number) == digits)
+              .withColumn("roll_call_id", digits).withColumn("folder", F.regexp_replace("url", r"roll[0-9]+\.xml\z", "")))
+    return stored.join(index, "folder").where(number.between(1, F.col("latest_id"))).drop("folder", "latest_id")
+
+
 def house_roll_call_votes(pages: DataFrame) -> DataFrame:
     """Recorded votes of every manifest url that has a successful page: url, roll_call_id
     (padded), position, short_name, vote."""
-    latest = extract.latest_successful(pages)
-    listed = house_scrape_manifest(pages).select("url", "roll_call_id")
-    xml = latest.join(listed.select("url"), "url", "left_semi")
-    votes = extract.xml_recorded_votes(xml).select("url", "position", "short_name", "vote")
-    return listed.join(votes, "url").select("url", "roll_call_id", "position", "short_name", "vote")
+    return extract.xml_recorded_votes(listed_roll_calls(pages)).select("url", "roll_call_id", "position", "short_name", "vote")
 
 
 def house_roll_call_motions(pages: DataFrame) -> DataFrame:
     """One motion row per manifest url with a successful page: roll_call_id, vote_date,
     vote_description, question."""
-    latest = extract.latest_successful(pages)
-    listed = house_scrape_manifest(pages).select("url", F.col("roll_call_id").alias("rid"))
-    xml = latest.join(listed, "url")
-    headers = extract.xml_headers(xml.drop("rid")).select("page_id", "vote_date", "vote_description", "question")
-    return xml.select("page_id", "rid").join(headers, "page_id").select(
-        F.col("rid").alias("roll_call_id"), "vote_date", "vote_description", "question")
+    return extract.xml_headers(listed_roll_calls(pages)).select("roll_call_id", "vote_date", "vote_description", "question")
 
 
 def missing_roll_call_pages(pages: DataFrame) -> DataFrame:

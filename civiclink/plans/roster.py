@@ -15,8 +15,8 @@ AT_LARGE = "At Large"
 # District texts of seats without a numbered district that do not vote on the floor.
 NON_VOTING = ("Delegate", "Resident Commissioner")
 # A numbered district: a positive number with the suffix the roster uses (1st, 2d, 3d, 4th, ...).
-NUMBERED_DISTRICT = r"^[1-9][0-9]*(st|d|th)$"
-STATE_CODE = r"^[A-Z]{2}$"
+NUMBERED_DISTRICT = r"^[1-9][0-9]*(st|d|th)\z"
+STATE_CODE = r"^[A-Z]{2}\z"
 
 
 def _roster(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,26 +50,22 @@ def new_first_copies(updates: DataFrame) -> DataFrame:
         "post_id", *[F.col(f"first.{c}").alias(c) for c in ("created_at", "received_at", "author", "lang", "text")])
 
 
-def distinct_posts(posts: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Drop redelivered copies (any copy stands for the post)."""
-    if lateness:
-        return posts.withWatermark("created_at", lateness).dropDuplicates(["post_id", "created_at"])
-    return posts.dropDuplicates(["post_id"])
-
-
-def hourly_counts(posts: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Distinct posts per UTC hour of creation and language."""
-    return (distinct_posts(posts, lateness)
-            .groupBy(F.window("created_at", "1 hour").alias("w"), "lang")
+def hourly_counts(firsts: DataFrame) -> DataFrame:
+    """Posts per UTC hour of creation and language, from the first copy of each post."""
+    return (firsts.groupBy(F.window("first.created_at", "1 hour").alias("w"), F.col("first.lang").alias("lang"))
             .agg(F.count("*").alias("posts"))
             .select(F.col("w.start").alias("window_start"), "lang", "posts"))
 
 
-def author_activity(posts: DataFrame) -> DataFrame:
+def author_posts(posts: DataFrame) -> DataFrame:
+    """First and last creation time of each (author, post_id), over all copies."""
+    return posts.groupBy("author", "post_id").agg(F.min("created_at").alias("first_post"), F.max("created_at").alias("last_post"))
+
+
+def author_activity(author_posts: DataFrame) -> DataFrame:
     """Distinct posts and first and last creation time per author."""
-    return distinct_posts(posts).groupBy("author").agg(
-        F.count("*").alias("posts"), F.min("created_at").alias("first_post"),
-        F.max("created_at").alias("last_post"))
+    return author_posts.groupBy("author").agg(
+        F.count("*").alias("posts"), F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"))
 
 
 def mention_phrases(roster: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """Distinct posts mentioning each member's phrase in their lower-cased text."""
     phrases = mention_phrases(roster)
     text = F.lower("text")
-    grams = (distinct_posts(posts).where(F.col("text").isNotNull())
+    grams = (posts.where(F.col("text").isNotNull())
              .select("post_id", text.alias("low"), F.explode(trigrams(text)).alias("gram")))
     hits = (grams.join(phrases, "gram")
             .where(F.col("low").contains(F.col("phrase")))
@@ -129,7 +125,7 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runner.run_append(spark, post_texts(_posts(spark, base_dir)), "post-text")
+    return runner.run_append(spark, post_texts(_posts(spark, base_dir)), "post-text", runner.EVERY_FIVE_SECONDS)
 
 
 def post_keyword_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,12 +139,13 @@ def post_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_counts_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runner.run_upsert(spark, hourly_counts(_posts(spark, base_dir)), "post-counts",
-                             ["window_start", "lang"])
+    firsts = first_copy_updates(_posts(spark, base_dir)).select("post_id", "first")
+    return hourly_counts(runner.run_upsert(spark, firsts, "post-counts", ["post_id"]))
 
 
 def post_author_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runner.run_upsert(spark, author_activity(_posts(spark, base_dir)), "post-authors", ["author"])
+    posts = author_posts(_posts(spark, base_dir))
+    return author_activity(runner.run_upsert(spark, posts, "post-authors", ["author", "post_id"]))
 
 
 def post_member_mentions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,7 +198,7 @@ def member_sentiment(posts: DataFrame, roster: DataFrame) -> DataFrame:
     the mean score."""
     phrases = mention_phrases(roster)
     text = F.lower("text")
-    scored = (distinct_posts(posts).where(F.col("text").isNotNull())
+    scored = (posts.where(F.col("text").isNotNull())
               .select("post_id", text.alias("low"), sentiment_score().alias("score")))
     hits = (scored.select("post_id", "low", "score", F.explode(trigrams(F.col("low"))).alias("gram"))
             .join(phrases, "gram")

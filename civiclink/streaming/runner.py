@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclink.sources.tables import SCHEMAS
+from civiclink.sources.tables import SCHEMAS, table_path
 from civiclink.session import work_dir
 
 # The production cadence: one micro-batch every five seconds.
 EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 # Process everything available now in micro-batches, then stop (backfills and tests).
 AVAILABLE_NOW = {"availableNow": True}
+# Files read in one micro-batch at most, so that a backlog is worked off in batches of bounded size.
+FILES_PER_BATCH = 256
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -34,9 +36,11 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """One record table of ``base_dir`` read as a stream with its declared schema."""
-    return file_stream(spark, base_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """One record table of ``base_dir``, a file or a folder of part files, read as a stream."""
+    # A pattern that fits only the table itself: a plain path would have to be a folder.
+    path = f"{table_path(base_dir, name)[:-1]}[t]"
+    return file_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -82,7 +86,13 @@ def run_append(spark: SparkSession, df: DataFrame, name: str, trigger: dict | No
     """Run an append stream to completion into a fresh folder and read its result."""
     folder = work_dir(spark, name)
     query = start_append(df, f"{folder}/out", f"{folder}/checkpoint", trigger or AVAILABLE_NOW)
-    query.awaitTermination()
+    if trigger and "processingTime" in trigger:  # such a query never ends by itself
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        query.awaitTermination()
     return spark.read.schema(df.schema).parquet(f"{folder}/out")
 
 

@@ -3,6 +3,9 @@
 import bisect
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from civiclink.operators.graph import connected_components
 from civiclink.plans import donations as D
 from civiclink.sources.tables import read_table
 from tests.compare import duck
@@ -106,3 +109,10 @@ def test_pair_counts_split_a_hot_value_exactly(spark):
     for block in (512, 8):
         got = {(r[0], r[1]): r[2] for r in shared_neighbour_pairs(df, block=block).collect()}
         assert got == dict(want)
+
+
+def test_long_chain_is_one_component(spark):
+    """5,000 members in a row, each sharing one donor with the next."""
+    links = spark.range(5000).selectExpr("id as line_no", "explode(array(id, id + 1)) as donor")
+    got = connected_components(links).agg(F.countDistinct("component"), F.max("component"), F.count("*")).first()
+    assert tuple(got) == (1, 0, 5000)

@@ -144,3 +144,23 @@ def test_xml_text_keeps_cdata_and_drops_child_tags(spark):
                                "t string")
     got = df.select(extract.xml_element_text(F.col("t"), "vote-desc").alias("d")).first()["d"]
     assert got == "A bold & raw <x> &amp; end"
+
+
+def test_references_decode_once_and_need_both_tags(spark):
+    """Made-up pages: a doubly written reference, zero-padded references and a self-closing vote."""
+    body = ("<r><recorded-vote/><recorded-vote><legislator>&#38;lt; &#0000000233;&#x00000e9;&amp;gt;&bad;</legislator>"
+            "<vote>Yea</vote></recorded-vote></r>")
+    pages = spark.createDataFrame([(1, "http://x/evs/2025/roll001.xml", 200, body)], "page_id long, url string, status int, body string")
+    votes = extract.xml_recorded_votes(pages).select("position", "short_name", "vote").collect()
+    assert [tuple(r) for r in votes] == [(0, "&lt; éé&gt;&bad;", "Yea")]
+
+
+def test_absurd_index_number_does_not_stop_the_scrape(spark):
+    """Made-up pages: an index that names the largest 32-bit number."""
+    vote = "<r><recorded-vote><legislator>A</legislator><vote>No</vote></recorded-vote></r>"
+    rows = [(1, "http://x/evs/2025/index.asp", 200, "<table><tr><td>2147483647</td></tr></table>"),
+            (2, "http://x/evs/2025/roll012.xml", 200, vote), (3, "http://x/evs/2025/roll12.xml", 200, vote),
+            (4, "http://x/evs/2024/roll001.xml", 200, vote)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, status int, body string").selectExpr("*", "timestamp'2025-01-01' as fetched_at")
+    assert [(r.roll_call_id, r.vote) for r in P.house_roll_call_votes(pages).collect()] == [("012", "No")]
+    assert extract.manifest(extract.index_latest(pages)).limit(5).count() == 5

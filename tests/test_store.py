@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 
 
 def test_keyed_store_modes(spark, scratch):
-    store = KeyedStore(os.path.join(scratch, "s"), ["k"], buckets=4)
+    store = KeyedStore(os.path.join(scratch, "s"), ["k"])
     def df(rows):
         return spark.createDataFrame(rows, "k string, v long")
 
@@ -28,6 +28,30 @@ def test_keyed_store_modes(spark, scratch):
     assert_same_rows(store.read(spark), [("c", 6)])
 
 
+def test_stopped_merge_loses_nothing_and_others_stay_untouched(spark, scratch):
+    """A merge stopped before Spark marked it complete has no effect, and a rerun completes it."""
+    path = os.path.join(scratch, "s")
+    store = KeyedStore(path, ["k"])
+    def df(rows):
+        return spark.createDataFrame(rows, "k string, v long")
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names}
+
+    store.merge(df([("a", 1), ("b", 2)]))
+    before = files()
+    times = {f: os.stat(f).st_mtime_ns for f in before}
+    store.merge(df([("a", 9)]))
+    (mark,) = [f for f in files() - before if f.endswith("/_SUCCESS")]
+    os.rename(mark, f"{mark}-not-yet")
+    assert_same_rows(store.read(spark), [("a", 1), ("b", 2)])
+    store.merge(df([("a", 9)]))
+    assert_same_rows(store.read(spark), [("a", 9), ("b", 2)])
+    assert {f: os.stat(f).st_mtime_ns for f in before} == times
+    store.merge(df([]), keys=df([("b", 0)]))
+    assert_same_rows(store.read(spark), [("a", 9)])
+
+
 def test_member_store_refresh_equals_members_by_state(spark, sf001, scratch):
     roster = read_table(spark, sf001, "house_members")
     path = os.path.join(scratch, "store")
@@ -40,7 +64,7 @@ def test_member_store_refresh_equals_members_by_state(spark, sf001, scratch):
 
 def test_resolved_votes_by_roll_call_any_split(spark, sf001, scratch):
     votes, roster = read_table(spark, sf001, "house_votes"), read_table(spark, sf001, "house_members")
-    store = incremental.ResolvedVoteStore(os.path.join(scratch, "rv"), buckets=8)
+    store = incremental.ResolvedVoteStore(os.path.join(scratch, "rv"))
     calls = sorted(r[0] for r in votes.select("roll_call_id").distinct().collect())
     half = calls[: len(calls) // 2]
     store.process(votes.where(F.col("roll_call_id").isin(half)), roster)
@@ -52,7 +76,7 @@ def test_resolved_votes_by_roll_call_any_split(spark, sf001, scratch):
 
 def test_donation_ingest_overlapping_batches(spark, sf001, scratch):
     donations = read_table(spark, sf001, "donations")
-    store = incremental.DonationStore(os.path.join(scratch, "d"), buckets=8)
+    store = incremental.DonationStore(os.path.join(scratch, "d"))
     a = donations.where(F.col("cycle") == "2025")
     store.ingest(a)
     store.ingest(a.limit(100))

@@ -105,3 +105,18 @@ def test_upsert_log_keeps_the_latest_row_per_key(spark, scratch):
     assert sorted(tuple(r) for r in runner.read_latest(spark, log, ["k"]).collect()) == [("a", 3), ("b", 1)]
     compacted = runner.compact_upsert_log(spark, log, ["k"], os.path.join(scratch, "compacted"))
     assert sorted(tuple(r) for r in compacted.collect()) == [("a", 3), ("b", 1)]
+
+
+def test_part_files_and_changed_copies(spark, scratch):
+    """Made-up posts in a folder of part files; later copies differ in time, language, author and text."""
+    rows = [(1, "2025-01-01 00:10", 5, "ann", "en", "Kim Lee"), (1, "2025-01-01 03:10", 9, "bob", "fr", "nobody"),
+            (2, "2025-01-01 00:20", 7, "ann", "en", "nobody"), (2, "2025-01-01 00:20", 8, "ann", "en", "so Kim Lee"), (3, "2025-01-01 05:00", 6, "ann", None, None)]
+    table = spark.createDataFrame(rows, "post_id long, created string, at int, author string, lang string, text string").selectExpr(
+        "post_id", "to_timestamp(created) as created_at", "timestamp_seconds(at) as received_at", "author", "lang", "text")
+    table.repartition(5).write.parquet(f"{scratch}/posts.parquet")
+    spark.createDataFrame([(0, "Lee, Kim", "CA", "1st")], "line_no long, full_name string, state string, district string").write.parquet(f"{scratch}/house_members.parquet")
+    hours = {(r.window_start.hour, r.lang, r.posts) for r in posts.post_counts_windowed(spark, scratch).collect()}
+    assert {(lang, n) for _, lang, n in hours} == {("en", 2), (None, 1)} and len(hours) == 2
+    assert {(r.author, r.posts) for r in posts.post_author_activity_stream(spark, scratch).collect()} == {("ann", 3), ("bob", 1)}
+    assert [r.posts for r in posts.post_member_mentions_stream(spark, scratch).collect()] == [2]
+    assert posts.post_text_stream(spark, scratch).count() == 5
