@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclink.llm.blocks import Block, ask, count_words, expand, groups, mix, pack, squeeze, tell, window_hashes
+from civiclink.llm.joins import broadcast_if_small
 from civiclink.operators.graph import component_labels
 from civiclink.session import checkpoint_dir, stored
 from civiclink.sources.tables import table_path
@@ -167,8 +168,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = tell(blocks, ask(blocks, "known", known, elsewhere, words), candidates, SET_SCHEMA).checkpoint()
     # Documents with equal sets are one node, named by one of them.
     classes = sets.where("digest is not null").groupBy("digest").agg(
-        F.min("row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("tokens").alias("tokens")).checkpoint()
-    labels = _connect(classes, percent).select("node", "label")
+        F.min("row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).checkpoint()
+    tokens = sets.where("digest is not null").select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "tokens")
+    labels = _connect(classes, tokens, percent)
     members = sets.select("row", "id", "n_shingles", "digest").join(classes.select("digest", "node"), "digest", "left")
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node", "row"))
     named = members.where("node is not null").groupBy("label").agg(F.min("id").alias("first"))
@@ -176,8 +178,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("first", "id").alias("component_id")))
 
 
-def _connect(classes: DataFrame, percent: int) -> DataFrame:
-    """(node, label): connected components of the links between ``classes``."""
+def _connect(classes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """(node, label): connected components of the links between ``classes``, whose sets ``tokens`` holds."""
     total = classes.agg(F.sum("size")).first()[0] or 0
     parts = total // GROUP_TOKENS + 1
     banded = classes.select("node", "size", F.explode("bands").alias("band"))
@@ -197,7 +199,7 @@ def _connect(classes: DataFrame, percent: int) -> DataFrame:
         return pa.table({"block": [key[0].as_py()], "nodes": [squeeze(nodes)], "labels": [squeeze(labels)], "sizes": [squeeze(sizes)],
                          "docs": [len(nodes)], "size": [len(tokens)], "tokens": [squeeze(tokens)]})
 
-    matrix = dealt.join(classes.select("node", "size", "tokens"), "node").groupBy("block").applyInArrow(link, GROUP_SCHEMA).checkpoint()
+    matrix = tokens.join(broadcast_if_small(dealt), "node").groupBy("block").applyInArrow(link, GROUP_SCHEMA).checkpoint()
 
     def union(row):
         _, labels, sizes, tokens = _unpack(row)
