@@ -125,3 +125,19 @@ def trigrams(column) -> Column:
     grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
                         lambda i: F.substring(c, i, 3))
     return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def written_date(column, forms: dict[str, str]) -> Column:
+    """The real date that a whole text writes in one of ``forms`` (pattern of the text: date format), else null."""
+    c = _col(column)
+    return F.coalesce(*[F.when(c.rlike(rf"^{shape}\z"), F.try_to_date(c, form)) for shape, form in forms.items()])
+
+
+def vote_day(column) -> Column:
+    """The date of a roll call, written like '3-Jan-2025'."""
+    return written_date(column, {"[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}": "d-MMM-yyyy"})
+
+
+def donation_day(column) -> Column:
+    """The date of a donation, written like '2025-03-14' or '03/14/2025'."""
+    return written_date(column, {"[0-9]{4}-[0-9]{2}-[0-9]{2}": "yyyy-MM-dd", "[0-9]{2}/[0-9]{2}/[0-9]{4}": "MM/dd/yyyy"})

@@ -11,22 +11,25 @@ a standard deviation, a count) ever reach the driver.
   does not matter, and the result is oriented afterwards.
 * Voting blocs embed members with Spark ML's alternating-least-squares factorisation of the
   same matrix and cluster the embeddings with k-means.
-* Vote likelihood predicts each yes/no vote out of fold: a factorisation fitted on the member's
-  other votes and on the chamber's votes on that roll call, never on the vote itself.
+* Vote likelihood predicts each yes/no vote from votes of earlier days: the chamber's on the same
+  question, corrected by the member's own.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclink.operators.ordinal import global_ordinal
 from civiclink.session import checkpoint_dir
 
-IDEAL_POINT_ROUNDS = 15
+# Rounds after which positions that still move are returned, marked as not converged.
+IDEAL_POINT_ROUNDS = 200
 
 
 def vote_matrix(votes: DataFrame, member: str) -> DataFrame:
@@ -39,12 +42,12 @@ def vote_matrix(votes: DataFrame, member: str) -> DataFrame:
 
 def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS,
                  tolerance: float = 1e-6, start: DataFrame | None = None) -> DataFrame:
-    """(member, votes, yes_rate, ideal_point) from rows (member, roll_call_id, side).
+    """(member, votes, yes_rate, ideal_point, converged) from rows (member, roll_call_id, side).
 
     Each round is two jobs: the new raw positions are checkpointed, then one aggregation gives
     their mean and deviation (to rescale them) and their correlation with the previous
-    positions; rounds stop once that correlation is within ``tolerance`` of 1. Lineage never
-    grows. ``start`` (member, theta) may give starting positions, such as party sides, which
+    positions; rounds stop once that correlation is within ``tolerance`` of 1.
+    ``converged`` is false when ``rounds`` ran out first. Lineage never grows. ``start`` (member, theta) may give starting positions, such as party sides, which
     shortens the rounds; members without one start from a hash of their id.
     """
     spark = votes.sparkSession
@@ -60,6 +63,7 @@ def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS
     theta = initial.checkpoint()
     stats = theta.agg(F.avg("theta").alias("m"), F.stddev_pop("theta").alias("s")).first()
     theta = _rescaled(theta, member, stats["m"], stats["s"])
+    converged = False
     for _ in range(rounds):
         sums = x.join(theta, member).groupBy("roll_call_id").agg(
             F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("theta").alias("st"),
@@ -79,11 +83,14 @@ def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS
         stats = raw.agg(F.avg("theta").alias("m"), F.stddev_pop("theta").alias("s"),
                         F.corr("theta", "old").alias("r")).first()
         theta = _rescaled(raw.drop("old"), member, stats["m"], stats["s"])
-        if stats["r"] is not None and 1.0 - abs(stats["r"]) < tolerance:
+        # Without a correlation all positions are equal, and stay so.
+        converged = stats["r"] is None or math.isnan(stats["r"]) or 1.0 - abs(stats["r"]) < tolerance
+        if converged:
             break
     counts = x.groupBy(member).agg(F.count("*").alias("votes"),
                                    F.avg((F.col("x") > 0).cast("double")).alias("yes_rate"))
-    return theta.join(counts, member).select(member, "votes", "yes_rate", F.col("theta").alias("ideal_point"))
+    return theta.join(counts, member).select(member, "votes", "yes_rate", F.col("theta").alias("ideal_point"),
+                                             F.lit(converged).alias("converged"))
 
 
 def _rescaled(raw: DataFrame, member: str, mean, sd) -> DataFrame:
@@ -121,32 +128,32 @@ def voting_blocs(votes: DataFrame, member: str, clusters: int = 4, rank: int = 3
         F.when(F.size(coords) > 1, coords[1]).cast("double").alias("y"))
 
 
-def vote_likelihood(votes: DataFrame, member: str, folds: int = 3, rank: int = 3,
-                    seed: int = 7, floor: float = 0.02) -> DataFrame:
-    """(member, roll_call_id, fold, p_yes, vote) for every yes/no vote, predicted out of fold.
+def vote_likelihood(votes: DataFrame, member: str, weight: float = 10.0) -> DataFrame:
+    """(member, roll_call_id, past_votes, p_yes, vote) for every yes/no vote, predicted from earlier days only.
 
-    Vote cells are split into ``folds`` by a hash of (member, roll call). For each fold a
-    low-rank factorisation (Spark ML ALS) is fitted on the other folds, i.e. on the member's
-    other votes and on how the rest of the chamber voted on each roll call, and predicts the
-    held-out cells. A predicted side r in [-1, 1] becomes p_yes = (1 + r) / 2, kept within
-    [floor, 1 - floor]. Every probability is therefore a prediction for a vote the model did not
-    see.
+    ``votes`` holds (member, roll_call_id, side, day, question). The chamber's share of yes votes on
+    earlier roll calls with the same question is where a member starts; the member's own earlier votes
+    on that question move the estimate away from it. ``weight`` says how many votes the start counts
+    for, and how many even roll calls the chamber's share starts from. Votes of the same day, of later days and without a day inform no prediction, and a
+    vote without a day gets one half.
     """
-    matrix = vote_matrix(votes, member)
-    calls = global_ordinal(matrix.select("roll_call_id").distinct(), "roll_call_id", "item")
-    cells = (matrix.join(calls, "roll_call_id")
-             .select(member, "roll_call_id", F.col(member).cast("int").alias("user"),
-                     F.col("item").cast("int"), F.col("x").cast("float"),
-                     F.pmod(F.xxhash64(member, "roll_call_id"), F.lit(folds)).cast("int").alias("fold"))
-             .checkpoint())
-    predicted = None
-    for k in range(folds):
-        als = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="user", itemCol="item", ratingCol="x",
-                  seed=seed, coldStartStrategy="nan")
-        model = als.fit(cells.where(F.col("fold") != k))
-        part = model.transform(cells.where(F.col("fold") == k))
-        predicted = part if predicted is None else predicted.unionByName(part)
-    side = F.coalesce(F.when(~F.isnan("prediction"), F.col("prediction")), F.lit(0.0))
-    p_yes = F.least(F.greatest((1 + side) / 2, F.lit(floor)), F.lit(1 - floor))
-    return predicted.select(member, "roll_call_id", "fold", p_yes.cast("double").alias("p_yes"),
-                            F.when(F.col("x") > 0, "yes").otherwise("no").alias("vote"))
+    calls = votes.groupBy("roll_call_id").agg(F.min("day").alias("day"), F.min("question").alias("question"))
+    cells = (vote_matrix(votes, member).join(calls, "roll_call_id")
+             .select(member, "roll_call_id", F.unix_date("day").alias("day"), "question", (F.col("x") > 0).cast("int").alias("yes")))
+    dated = cells.where(F.col("day").isNotNull())
+
+    # Members vote together, so a roll call is one observation of the chamber, however many took part.
+    shares = dated.groupBy("question", "day", "roll_call_id").agg(F.avg("yes").alias("share"))
+    days = shares.groupBy("question", "day").agg(F.sum("share").alias("share"), F.count("*").alias("n"))
+    before = Window.partitionBy("question").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    start = ((F.coalesce(F.sum("share").over(before), F.lit(0.0)) + weight / 2)
+             / (F.coalesce(F.sum("n").over(before), F.lit(0)) + weight))
+    days = days.select(F.col("question").alias("_question"), F.col("day").alias("_day"), start.alias("start"))
+
+    own = Window.partitionBy(member, "question").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    past = dated.select("*", F.count("yes").over(own).alias("past_votes"), F.coalesce(F.sum("yes").over(own), F.lit(0)).alias("past_yes"))
+    known = past.join(days, past["question"].eqNullSafe(days["_question"]) & (F.col("day") == F.col("_day")))
+    p_yes = (F.col("past_yes") + weight * F.col("start")) / (F.col("past_votes") + weight)
+    vote = F.when(F.col("yes") == 1, "yes").otherwise("no").alias("vote")
+    undated = cells.where(F.col("day").isNull()).select(member, "roll_call_id", F.lit(0).cast("long").alias("past_votes"), F.lit(0.5).alias("p_yes"), vote)
+    return known.select(member, "roll_call_id", "past_votes", p_yes.alias("p_yes"), vote).unionByName(undated)

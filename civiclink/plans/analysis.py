@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclink.functions.text import vote_day
 from civiclink.operators import models
 from civiclink.plans import house, senate
 from civiclink.sources.tables import read_table
@@ -20,14 +21,14 @@ def _house_sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 
 def ideal_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """One position per member and chamber: chamber, line_no (House), full_name, party
-    (Senate), votes, ideal_point. Senate positions are oriented so Republicans sit on the
+    (Senate), votes, ideal_point, converged. Senate positions are oriented so Republicans sit on the
     positive side; House positions (no party on the roster) so that voting yes more often is
     positive."""
     house_votes, roster = _house_sides(spark, base_dir)
     h = models.ideal_points(house_votes, "line_no")
     h = models.orient(h, F.col("yes_rate")).join(roster.select("line_no", "full_name"), "line_no")
     house_rows = h.select(F.lit("house").alias("chamber"), "line_no", "full_name",
-                          F.lit(None).cast("string").alias("party"), "votes", "ideal_point")
+                          F.lit(None).cast("string").alias("party"), "votes", "ideal_point", "converged")
 
     resolved = senate.resolve_votes(read_table(spark, base_dir, "senate_votes"),
                                     read_table(spark, base_dir, "senate_members"))
@@ -39,7 +40,7 @@ def ideal_points(spark: SparkSession, base_dir: str) -> DataFrame:
     s = s.join(parties, "full_name")
     s = models.orient(s, (F.col("party") == "R").cast("double") - (F.col("party") == "D").cast("double"))
     senate_rows = s.select(F.lit("senate").alias("chamber"), F.lit(None).cast("long").alias("line_no"),
-                           "full_name", "party", "votes", "ideal_point")
+                           "full_name", "party", "votes", "ideal_point", "converged")
     return house_rows.unionByName(senate_rows)
 
 
@@ -52,12 +53,12 @@ def member_vote_clusters(spark: SparkSession, base_dir: str, clusters: int = 4)
 
 
 def vote_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every resolved House yes/no vote: the out-of-fold probability of yes, with the
-    roll call's question."""
+    """For every resolved House yes/no vote: the probability of yes as earlier days' votes give it,
+    with the roll call's question."""
     sides, roster = _house_sides(spark, base_dir)
-    questions = read_table(spark, base_dir, "house_motions").groupBy("roll_call_id").agg(
-        F.first("question").alias("question"))
-    out = models.vote_likelihood(sides, "line_no")
+    motions = read_table(spark, base_dir, "house_motions").groupBy("roll_call_id").agg(
+        F.min(vote_day("vote_date")).alias("day"), F.min("question").alias("question"))
+    out = models.vote_likelihood(sides.join(motions, "roll_call_id", "left"), "line_no")
     return (out.join(roster.select("line_no", "full_name"), "line_no")
-            .join(questions, "roll_call_id", "left")
-            .select("line_no", "full_name", "roll_call_id", "question", "fold", "p_yes", "vote"))
+            .join(motions.drop("day"), "roll_call_id", "left")
+            .select("line_no", "full_name", "roll_call_id", "question", "past_votes", "p_yes", "vote"))

@@ -1,7 +1,7 @@
-"""Models recover structure planted in small made-up vote tables and beat simple baselines on
-held-out votes."""
+"""Models recover structure planted in small made-up vote tables and never look
+ahead of the vote they predict."""
 
-import math
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -38,12 +38,42 @@ def test_voting_blocs_find_the_two_blocs(spark):
     assert blocs[1] != blocs[6]
 
 
-def test_vote_likelihood_beats_the_base_rate_on_held_out_votes(spark, sf001):
-    held = analysis.vote_likelihood(spark, sf001).collect()
-    share = sum(r["vote"] == "yes" for r in held) / len(held)
-    loss = -sum(math.log(r["p_yes"] if r["vote"] == "yes" else 1 - r["p_yes"]) for r in held) / len(held)
-    base = -(share * math.log(share) + (1 - share) * math.log(1 - share))
-    assert loss < base - 0.05
+def dated_votes(spark, changed=()):
+    """Made-up votes of six members on twelve daily roll calls: even members vote yes, odd ones no.
+    ``changed`` lists (member, roll call) cells with the other side."""
+    rows = [(m, f"{j:03d}", (1 if m % 2 == 0 else -1) * (-1 if (m, j) in changed else 1), date(2025, 1, 1 + j), "On Passage")
+            for m in range(6) for j in range(12)]
+    rows.append((0, "900", 1, None, None))
+    return spark.createDataFrame(rows, "m long, roll_call_id string, side int, day date, question string")
+
+
+def likelihoods(votes):
+    return {(r["m"], r["roll_call_id"]): r["p_yes"] for r in models.vote_likelihood(votes, "m").collect()}
+
+
+def test_vote_likelihood_follows_a_members_past_votes(spark):
+    p = likelihoods(dated_votes(spark))
+    assert len(p) == 73 and p[0, "000"] == p[1, "000"] == p[0, "900"] == 0.5
+    assert all(p[m, "011"] > 0.7 if m % 2 == 0 else p[m, "011"] < 0.3 for m in range(6))
+
+
+def test_vote_likelihood_ignores_the_same_and_later_roll_calls(spark):
+    before, after = likelihoods(dated_votes(spark)), likelihoods(dated_votes(spark, changed={(0, 6), (3, 9)}))
+    assert all(before[m, f"{j:03d}"] == after[m, f"{j:03d}"] for m in range(6) for j in range(7))
+    assert before[0, "007"] > after[0, "007"]
+
+
+def test_every_yes_or_no_vote_gets_a_likelihood(spark, sf001):
+    rows = analysis.vote_likelihood(spark, sf001)
+    assert {r["vote"] for r in rows.select("vote").distinct().collect()} == {"yes", "no"}
+    assert rows.where("p_yes is null or p_yes <= 0 or p_yes >= 1").isEmpty()
+    assert rows.count() == rows.select("line_no", "roll_call_id").distinct().count()
+
+
+def test_positions_that_still_move_are_marked(spark):
+    votes = planted_votes(spark)
+    assert models.ideal_points(votes, "m").where("not converged").isEmpty()
+    assert models.ideal_points(votes, "m", rounds=1, tolerance=0.0).where("converged").isEmpty()
 
 
 def test_senate_points_put_republicans_right(spark, sf001):
