@@ -98,6 +98,13 @@ def xml_element_text(xml: Column, tag: str) -> Column:
     return F.when(xml.rlike(pattern), xml_text(F.regexp_extract(xml, pattern, 1)))
 
 
+def xml_attribute(xml: Column, tag: str, name: str) -> Column:
+    """An attribute of the first ``tag`` element that has it, entities decoded; null when there is none."""
+    pattern = rf"""<{tag}(?:\s+[\w:.-]+\s*=\s*(?:"[^"]*"|'[^']*'))*?\s+{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    value = F.concat(F.regexp_extract(xml, pattern, 1), F.regexp_extract(xml, pattern, 2))
+    return F.when(xml.rlike(pattern), xml_unescape(value))
+
+
 def xml_elements(xml: Column, tag: str) -> Column:
     """Inner markup of every ``tag`` element with a start and an end tag, in document order."""
     return F.regexp_extract_all(xml, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?(?<!/)>(.*?)</{tag}\s*>"), F.lit(1))
@@ -128,13 +135,14 @@ def xml_headers(pages: DataFrame) -> DataFrame:
 
 def xml_recorded_votes(pages: DataFrame) -> DataFrame:
     """One row per complete recorded-vote element: page_id, url, roll_call_id, position,
-    short_name, vote."""
+    short_name, party (an attribute of the legislator), vote."""
     rows = roll_xml_pages(pages).select(
         "page_id", "url", "roll_call_id",
         F.posexplode(xml_elements(F.col("body"), "recorded-vote")).alias("position", "inner"))
     inner = F.col("inner")
     return rows.select("page_id", "url", "roll_call_id", F.col("position").cast("long"),
                        xml_element_text(inner, "legislator").alias("short_name"),
+                       xml_attribute(inner, "legislator", "party").alias("party"),
                        xml_element_text(inner, "vote").alias("vote"))
 
 

@@ -32,10 +32,11 @@ MIN_TOKEN_CHARS = 3
 # unique surname rule
 
 
-def short_name_terms(names: DataFrame, name_col: str = "short_name") -> DataFrame:
-    """(name, term, qualifier, bad_format) for each row of ``names``."""
+def short_name_terms(names: DataFrame, name_col: str = "short_name", within: tuple[str, ...] = ()) -> DataFrame:
+    """(within, name, term, qualifier, bad_format) for each row of ``names``."""
     c = F.col(name_col)
     return names.select(
+        *within,
         c.alias(name_col),
         surname_term(c).alias("term"),
         state_qualifier(c).alias("qualifier"),
@@ -43,32 +44,33 @@ def short_name_terms(names: DataFrame, name_col: str = "short_name") -> DataFram
     )
 
 
-def roster_terms(roster: DataFrame) -> DataFrame:
-    """(line_no, full_name, state, term) with the roster's surname key as ``term``."""
-    return roster.select("line_no", "full_name", "state", roster_key("full_name").alias("term"))
+def roster_terms(roster: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """(within, line_no, full_name, state, term) with the roster's surname key as ``term``."""
+    return roster.select(*within, "line_no", "full_name", "state", roster_key("full_name").alias("term"))
 
 
 def short_name_candidates(names: DataFrame, roster: DataFrame,
-                          name_col: str = "short_name") -> DataFrame:
+                          name_col: str = "short_name", within: tuple[str, ...] = ()) -> DataFrame:
     """For each distinct name: its term and qualifier, the number of roster rows it could mean,
     and the single candidate's line number when there is exactly one.
 
     The roster is reduced to (term, state, rows, first line) before the join, so a name meets
-    at most one row per state of its surname, never every namesake.
-    Columns: name_col, term, qualifier, bad_format, candidates, line_no.
+    at most one row per state of its surname, never every namesake. ``within`` lists columns of
+    both tables, such as a session, that must be equal too.
+    Columns: within, name_col, term, qualifier, bad_format, candidates, line_no.
     """
-    parsed = short_name_terms(names.select(name_col).distinct(), name_col)
-    by_state = (roster_terms(roster).groupBy("term", "state")
+    parsed = short_name_terms(names.select(*within, name_col).distinct(), name_col, within)
+    by_state = (roster_terms(roster, within).groupBy(*within, "term", "state")
                 .agg(F.count("*").alias("n"), F.min("line_no").alias("first")))
-    joined = parsed.join(by_state, "term", "left")
+    joined = parsed.join(by_state, [*within, "term"], "left")
     counts = F.col("qualifier").isNull() | (F.col("state") == F.col("qualifier"))
-    grouped = joined.groupBy(name_col).agg(
+    grouped = joined.groupBy(*within, name_col).agg(
         F.first("term").alias("term"), F.first("qualifier").alias("qualifier"),
         F.first("bad_format").alias("bad_format"),
         F.coalesce(F.sum(F.when(counts, F.col("n"))), F.lit(0)).cast("long").alias("candidates"),
         F.min(F.when(counts, F.col("first"))).alias("first"))
     return grouped.select(
-        name_col, "term", "qualifier", "bad_format", "candidates",
+        *within, name_col, "term", "qualifier", "bad_format", "candidates",
         F.when(F.col("candidates") == 1, F.col("first")).alias("line_no"))
 
 

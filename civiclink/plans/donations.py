@@ -37,12 +37,12 @@ def linked_rows(donations: DataFrame, roster: DataFrame, one_per_transaction: bo
     With ``one_per_transaction`` repeated transactions count once. Copies of a transaction are
     identical, so they are dropped after the join, when only linked rows are left to shuffle.
 
-    The kept rows feed both the recipient matching and the join back, so their five needed
+    The kept rows feed both the recipient matching and the join back, so their six needed
     columns are checkpointed once: the wide donation table is scanned and filtered once.
     """
     checkpoint_dir(donations.sparkSession)
     kept = (keyword_rows(donations)
-            .select("transaction_id", "donor", "recipient", "amount", "donor_state")
+            .select("transaction_id", "date", "donor", "recipient", "amount", "donor_state")
             .checkpoint())
     matches = linkage.token_overlap_match(kept, roster, materialize=False)
     linked = kept.join(matches, "recipient")

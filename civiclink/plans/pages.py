@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclink.operators import extract
+from civiclink.operators import extract, linkage
+from civiclink.operators.store import KeyedStore
+from civiclink.plans.senate import repair_summary_lines
+from civiclink.session import stored, work_dir
 from civiclink.sources import delimited
 from civiclink.sources.tables import read_table
 
 ROSTER_HEADER = ["congressman_full_name", "state", "district"]
 MOTIONS_HEADER = ["roll_call_id", "vote_date", "vote_description", "question"]
 HOUSE_VOTES_HEADER = ["congressman_short_name", "roll_call_id", "vote"]
+SUMMARY_FIELDS = ("roll_call_id", "vote_date", "title", "question")
 SUMMARY_HEADER = "roll_call_id,vote_date, title,question"
 SENATE_VOTES_HEADER = "short_name, roll_call_id,vote"
 
@@ -124,6 +128,20 @@ def pending_manifest(pages: DataFrame) -> DataFrame:
     return listed.join(done, "url", "left_anti").select("index_url", "roll_call_id", "url")
 
 
+def store_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Merge fetched pages into the store at ``path``, by url, and list the roll-call pages still to fetch.
+
+    All fetches of a url that the batch names replace those stored, so batches may repeat. A later
+    failed fetch never replaces a successful one.
+    """
+    spark, store = pages.sparkSession, KeyedStore(path, ["url"])
+    fetched = pages.where("status = 200").select("url").distinct()
+    store.merge(pages.join(fetched, "url", "left_semi").select(*pages.columns))
+    failed = pages.join(fetched, "url", "left_anti").join(store.read(spark).select("url").distinct(), "url", "left_anti")
+    store.merge(failed.select(*pages.columns))
+    return pending_manifest(store.read(spark))
+
+
 def roll_call_incremental_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return pending_manifest(_pages(spark, base_dir))
 
@@ -222,9 +240,12 @@ def senate_roll_call_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def senate_summary_lines(pages: DataFrame) -> DataFrame:
     """Summary lines roll_call_id,vote_date,title,question, unquoted, as the scraper wrote them."""
-    menu = extract.menu_rows(extract.latest_successful(pages))
-    return menu.select(F.concat_ws(",", "roll_call_id", "vote_date", "title",
-                                   F.coalesce("question", F.lit(""))).alias("line"))
+    return menu_lines(extract.menu_rows(extract.latest_successful(pages)))
+
+
+def menu_lines(menu: DataFrame) -> DataFrame:
+    """Menu rows as unquoted lines; a null is an empty field."""
+    return menu.select(F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in SUMMARY_FIELDS]).alias("line"))
 
 
 def senate_short_roll_calls(pages: DataFrame, expected: int = extract.VOTE_PAIR_LIMIT) -> DataFrame:
@@ -251,6 +272,59 @@ def write_senate_roll_calls(pages: DataFrame, summary_path: str, votes_path: str
     delimited.write_text_lines(header.union(votes), "line", votes_path)
 
 
+# ---------------------------------------------------------------------------------------------
+# chains from pages to finished tables
+
+
+def resolved_page_votes(pages: DataFrame) -> DataFrame:
+    """Scraped House votes with the member each names in the roster page of the same session: url,
+    position, roll_call_id, full_name, state, district, party, vote.
+
+    A session is the path segment after '/evs/' of a vote's url and the ending of a roster page's
+    name. Votes that name nobody or several members of their session are left out.
+    """
+    votes = (extract.xml_recorded_votes(listed_roll_calls(pages))
+             .withColumn("session", F.regexp_extract("url", "/evs/([^/]+)/", 1)).where("session != ''"))
+    sessions = pages.select("page_id", F.regexp_extract("url", r"/member_info/roster-([^/]+)\.aspx\z", 1).alias("session"))
+    roster = (house_roster_rows(pages).join(sessions.where("session != ''"), "page_id")
+              .select("session", F.struct("page_id", "cell_group").alias("line_no"), "full_name", "state", "district"))
+    named = (linkage.short_name_candidates(votes, roster, within=("session",)).where("candidates = 1")
+             .select("session", "short_name", "line_no").join(roster, ["session", "line_no"]))
+    return votes.join(named, ["session", "short_name"]).select(
+        "url", "position", "roll_call_id", "full_name", "state", "district", "party", "vote")
+
+
+def write_house_chain(pages: DataFrame, folder: str) -> DataFrame:
+    """Write the scraped roster, motions and votes and the resolved votes (CSV without header) under
+    ``folder``; returns the resolved votes."""
+    write_house_roster(house_roster_rows(pages), f"{folder}/roster")
+    write_house_roll_calls(pages, f"{folder}/motions", f"{folder}/votes")
+    resolved = stored(resolved_page_votes(pages), "resolved-votes")
+    delimited.write_csv(resolved, f"{folder}/resolved")
+    return resolved
+
+
+def house_pages_to_resolved_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_house_chain(_pages(spark, base_dir), work_dir(spark, "house-chain"))
+
+
+def summary_round_trip(pages: DataFrame, path: str) -> DataFrame:
+    """Write the Senate summary lines to ``path``, read them back and repair them: the four fields, and
+    whether some menu row holds exactly these values (``intact``)."""
+    spark = pages.sparkSession
+    menu = stored(extract.menu_rows(extract.latest_successful(pages)).select(*SUMMARY_FIELDS), "menu")
+    header = spark.createDataFrame([(SUMMARY_HEADER,)], "line string")
+    delimited.write_text_lines(header.union(menu_lines(menu)), "line", path)
+    repaired = repair_summary_lines(delimited.read_text_lines(spark, path))
+    known = menu.withColumn("question", F.coalesce("question", F.lit(""))).distinct().withColumn("intact", F.lit(True))
+    return (repaired.join(known, list(SUMMARY_FIELDS), "left")
+            .select(*SUMMARY_FIELDS, F.coalesce("intact", F.lit(False)).alias("intact")))
+
+
+def senate_roll_call_repair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summary_round_trip(_pages(spark, base_dir), f"{work_dir(spark, 'senate-summary')}/lines")
+
+
 # ---------------------------------------------------------------------------------------------
 # scrape reports as jobs over a folder of tables
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from civiclink.streaming import lookups as stream_lookups
 from civiclink.streaming import posts as stream_posts
 
-from civiclink.plans import analysis, donations, files, house, incremental, lookup, pages, roster, senate
+from civiclink.plans import analysis, donations, files, house, incremental, influence, lookup, pages, roster, senate
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -95,6 +95,9 @@ JOBS = {
     "senate_summary_lines": pages.senate_summary_lines_job,
     "senate_short_roll_calls": pages.senate_short_roll_calls_job,
     "donor_degree_distribution": donations.donor_degree_distribution,
+    "donations_before_votes": influence.donations_before_votes,
+    "house_pages_to_resolved_votes": pages.house_pages_to_resolved_votes,
+    "senate_roll_call_repair_round_trip": pages.senate_roll_call_repair_round_trip,
 }
 
 

@@ -5,8 +5,11 @@ import os
 
 from civiclink.plans import donations as D
 from civiclink.plans import pages as P
+from civiclink.plans import donations, house, roster, senate, writers
 from civiclink.plans import roster as R
+from civiclink.sources import delimited
 from civiclink.sources.tables import read_table
+from tests.compare import assert_same_rows, spark_rows
 
 
 def text_of(folder):
@@ -23,10 +26,10 @@ def test_report_lines_keep_every_row(spark, sf001, scratch):
 
 
 def test_amount_split_holds_every_row_once(spark, sf001, scratch):
-    donations = read_table(spark, sf001, "donations")
+    rows = read_table(spark, sf001, "donations")
     valid, quarantine = os.path.join(scratch, "valid"), os.path.join(scratch, "quarantine")
-    D.write_amount_split(donations, valid, quarantine)
-    assert spark.read.parquet(valid).count() + spark.read.parquet(quarantine).count() == donations.count()
+    D.write_amount_split(rows, valid, quarantine)
+    assert spark.read.parquet(valid).count() + spark.read.parquet(quarantine).count() == rows.count()
     assert dict(spark.read.parquet(valid).dtypes)["amount"] == "int"
 
 
@@ -45,3 +48,54 @@ def test_scraper_files(spark, sf001, scratch):
     senate = text_of(os.path.join(scratch, "senate")).splitlines()
     assert senate[0] == P.SENATE_VOTES_HEADER
     assert len(senate) == 1 + P.senate_scrape_pairs(pages).count()
+
+
+def lines_of(folder):
+    return text_of(folder).splitlines()
+
+
+def tuples(frame):
+    return sorted("(" + ",".join("null" if v is None else str(v) for v in row) + ")" for row in frame.collect())
+
+
+def test_resolved_house_votes_have_no_header(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    writers.WRITERS["resolve_house_votes"](spark, sf001, out)
+    resolved = house.resolve_house_votes(spark, sf001)
+    assert_same_rows(delimited.read_csv(spark, out, resolved.schema, header=False), spark_rows(resolved))
+
+
+def test_tuple_lines_hold_every_row(spark, sf001, scratch):
+    for name, job in (("resolve_senate_votes", senate.resolve_senate_votes), ("senate_summary_repair", senate.senate_summary_repair)):
+        out = os.path.join(scratch, name)
+        writers.WRITERS[name](spark, sf001, out)
+        assert sorted(lines_of(out)) == tuples(job(spark, sf001))
+
+
+def test_donation_report_has_a_line_per_measure(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    writers.WRITERS["donation_profile"](spark, sf001, out)
+    profile = donations.donation_profile(spark, sf001).first().asDict()
+    assert lines_of(out) == [f"{k}\t{'' if v is None else v}" for k, v in profile.items()]
+
+
+def test_quarantine_tables_equal_their_jobs(spark, sf001, scratch):
+    for name, job in (("page_extraction_quarantine", P.page_extraction_quarantine), ("roster_validation", roster.roster_validation)):
+        out = os.path.join(scratch, name)
+        writers.WRITERS[name](spark, sf001, out)
+        assert_same_rows(spark.read.parquet(out), spark_rows(job(spark, sf001)))
+
+
+def test_stored_pages_let_a_scrape_resume(spark, sf001, scratch):
+    pages, out = read_table(spark, sf001, "fetched_pages"), os.path.join(scratch, "store")
+    first = pages.where("url not like '%.xml'")
+    waiting = P.store_pages(first, out)
+    assert waiting.count() == P.pending_manifest(first).count() > 0
+    assert_same_rows(P.store_pages(pages.where("url like '%.xml'"), out), spark_rows(P.pending_manifest(pages)))
+    assert_same_rows(P.store_pages(pages, out), spark_rows(P.pending_manifest(pages)))
+
+
+def test_every_writer_writes(spark, sf0001, scratch):
+    for name, write in writers.WRITERS.items():
+        write(spark, sf0001, os.path.join(scratch, name))
+        assert glob.glob(os.path.join(scratch, name, "**", "part-*"), recursive=True), name
