@@ -26,6 +26,8 @@ from civiclink.functions.text import (
 
 # Tokens shorter than this never score; every scoring token therefore has a trigram.
 MIN_TOKEN_CHARS = 3
+# Distinct roster tokens (some tens of bytes each) that are sent to every task; more are joined by shuffle.
+BROADCAST_TOKENS = 500_000
 
 
 # ---------------------------------------------------------------------------------------------
@@ -112,8 +114,8 @@ def token_hits(texts: DataFrame, occurrences: DataFrame, text_col: str = "squash
     """
     text_grams = texts.select(text_col, F.explode(trigrams(text_col)).alias("gram"))
     gram_freq = text_grams.groupBy("gram").agg(F.count("*").alias("freq"))
-    token_grams = (occurrences.select("token").distinct()
-                   .select("token", F.size(trigrams("token")).alias("grams"),
+    tokens = occurrences.select("token").distinct()
+    token_grams = (tokens.select("token", F.size(trigrams("token")).alias("grams"),
                            F.explode(trigrams("token")).alias("gram")))
     blocks = (token_grams.join(gram_freq, "gram")
               .groupBy("token")
@@ -121,6 +123,9 @@ def token_hits(texts: DataFrame, occurrences: DataFrame, text_col: str = "squash
                    F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
               .where(F.col("found") == F.col("grams"))
               .select("token", "gram"))
+    # With the tokens at hand in every task, no text is shuffled once per trigram.
+    if tokens.count() <= BROADCAST_TOKENS:
+        blocks = F.broadcast(blocks)
     hits = (text_grams.join(blocks, "gram")
             .where(F.col(text_col).contains(F.col("token")))
             .select(text_col, "token"))

@@ -37,14 +37,11 @@ def linked_rows(donations: DataFrame, roster: DataFrame, one_per_transaction: bo
     With ``one_per_transaction`` repeated transactions count once. Copies of a transaction are
     identical, so they are dropped after the join, when only linked rows are left to shuffle.
 
-    The kept rows feed both the recipient matching and the join back, so their six needed
-    columns are checkpointed once: the wide donation table is scanned and filtered once.
+    Matching reads the recipient column alone and keeps only its distinct texts; one filtered scan
+    of the wide donation table is then joined to their matches, and no donation row is stored.
     """
-    checkpoint_dir(donations.sparkSession)
-    kept = (keyword_rows(donations)
-            .select("transaction_id", "date", "donor", "recipient", "amount", "donor_state")
-            .checkpoint())
-    matches = linkage.token_overlap_match(kept, roster, materialize=False)
+    kept = keyword_rows(donations).select("transaction_id", "date", "donor", "recipient", "amount", "donor_state")
+    matches = linkage.token_overlap_match(donations, roster)
     linked = kept.join(matches, "recipient")
     if one_per_transaction:
         linked = linked.dropDuplicates(["transaction_id"])

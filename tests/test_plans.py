@@ -44,3 +44,16 @@ def test_projection_reaches_the_scan(spark, sf0001):
     assert "ReadSchema: struct<vote:string>" in text
     text = plan_text(registry.JOBS["approx_distinct_short_names"](spark, sf0001))
     assert "ReadSchema: struct<short_name:string,roll_call_id:string>" in text
+
+
+def test_recipients_are_matched_without_storing_donations_or_shuffling_texts_by_trigram(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(registry.JOBS["donors_by_member"](spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    nodes = text.split("\n\n")
+    assert any("donations.parquet" in node for node in nodes)
+    assert not any("ExistingRDD" in node and "donor#" in node for node in nodes)
+    assert not any("Exchange" in node.split("\n")[0] and "squashed#" in node and "hashpartitioning(gram#" in node for node in nodes)
