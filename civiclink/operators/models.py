@@ -47,8 +47,9 @@ def ideal_points(votes: DataFrame, member: str, rounds: int = IDEAL_POINT_ROUNDS
     Each round is two jobs: the new raw positions are checkpointed, then one aggregation gives
     their mean and deviation (to rescale them) and their correlation with the previous
     positions; rounds stop once that correlation is within ``tolerance`` of 1.
-    ``converged`` is false when ``rounds`` ran out first. Lineage never grows. ``start`` (member, theta) may give starting positions, such as party sides, which
-    shortens the rounds; members without one start from a hash of their id.
+    ``converged`` is false when ``rounds`` ran out first. Lineage never grows. ``start`` (member,
+    theta) may give starting positions, such as party sides, which shortens the rounds; members
+    without one start from a hash of their id.
     """
     spark = votes.sparkSession
     checkpoint_dir(spark)
@@ -134,8 +135,8 @@ def vote_likelihood(votes: DataFrame, member: str, weight: float = 10.0) -> Data
     ``votes`` holds (member, roll_call_id, side, day, question). The chamber's share of yes votes on
     earlier roll calls with the same question is where a member starts; the member's own earlier votes
     on that question move the estimate away from it. ``weight`` says how many votes the start counts
-    for, and how many even roll calls the chamber's share starts from. Votes of the same day, of later days and without a day inform no prediction, and a
-    vote without a day gets one half.
+    for, and how many even roll calls the chamber's share starts from. Votes of the same day, of later
+    days and without a day inform no prediction, and a vote without a day gets one half.
     """
     calls = votes.groupBy("roll_call_id").agg(F.min("day").alias("day"), F.min("question").alias("question"))
     cells = (vote_matrix(votes, member).join(calls, "roll_call_id")
