@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclink.llm.blocks import Block, ask, count_words, expand, groups, mix, pack, squeeze, tell, window_hashes
-from civiclink.llm.joins import broadcast_if_small
 from civiclink.operators.graph import component_labels
 from civiclink.session import checkpoint_dir, stored
 from civiclink.sources.tables import table_path
@@ -28,7 +27,9 @@ GROUP_TOKENS = 1 << 19
 BANDS = 4
 SEEDS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64))
 
-SET_SCHEMA = "row long, id long, n_shingles long, digest string, bands array<bigint>, tokens binary"
+SET_SCHEMA = "row long, id long, n_shingles long, digest string, bands array<bigint>"
+# A document's row is its place in its block, plus the block's number shifted by this many bits.
+ROW_BITS = 21
 GROUP_SCHEMA = "block long, nodes binary, labels binary, sizes binary, docs long, size long, tokens binary"
 
 
@@ -49,6 +50,15 @@ def shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes, owner[order], groups(hashes)
 
 
+def by_document(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """Places of every document's distinct hashes, document by document, where ``hashes`` ascend."""
+    # A stable sort of small numbers takes one pass, and leaves each document's hashes in order.
+    order = np.argsort(owner.astype(np.uint16 if count < 1 << 16 else np.int64), kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0)
+    return order[new]
+
+
 def least_label(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each entry twice the smallest label of its key, plus 1 if the key has others; sent in the same form."""
     order = np.argsort(keys)
@@ -141,18 +151,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         hashes, owner, start = shingles(block, width)
         shared = np.repeat(answers.get("known", np.empty(0, bool)), np.diff(start, append=len(hashes)))
         count = len(block.counts)
-        # A stable sort of small numbers takes one pass, and leaves each document's hashes in order.
-        order = np.argsort(owner.astype(np.uint16 if count < 1 << 16 else np.int64), kind="stable")
-        hashes, owner, shared = hashes[order], owner[order], shared[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-        hashes, owner, shared = hashes[new], owner[new], shared[new]
+        places = by_document(hashes, owner, count)
+        hashes, owner, shared = hashes[places], owner[places], shared[places]
         size, both = np.bincount(owner, minlength=count), np.bincount(owner[shared], minlength=count)
         chosen = (size > 0) & (100 * both >= percent * size)
         docs, tokens = np.flatnonzero(chosen), hashes[chosen[owner]]
-        end = np.cumsum(size[docs])
-        first = end - size[docs]
-        rows = {name: [None] * count for name in ("digest", "bands", "tokens")}
+        first = np.cumsum(size[docs]) - size[docs]
+        rows = {name: [None] * count for name in ("digest", "bands")}
         if len(docs):
             total, mixed = np.add.reduceat(tokens, first), np.add.reduceat(mix(tokens), first)
             least = [np.minimum.reduceat(mix(tokens ^ seed), first) for seed in SEEDS]
@@ -160,17 +165,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             for i, doc in enumerate(docs):
                 rows["digest"][doc] = f"{size[doc]}-{total[i]:x}-{mixed[i]:x}"
                 rows["bands"][doc] = bands[i]
-                rows["tokens"][doc] = tokens[first[i]:end[i]].tobytes()
-        return pa.table({"row": pa.array((block.number << 21) + np.arange(count), pa.int64()), "id": pa.array(block.raw_ids, pa.int64()),
+        return pa.table({"row": pa.array((block.number << ROW_BITS) + np.arange(count), pa.int64()), "id": pa.array(block.raw_ids, pa.int64()),
                          "n_shingles": pa.array(size, pa.int64()), "digest": pa.array(rows["digest"], pa.string()),
-                         "bands": pa.array(rows["bands"], pa.list_(pa.int64())), "tokens": pa.array(rows["tokens"], pa.binary())})
+                         "bands": pa.array(rows["bands"], pa.list_(pa.int64()))})
 
     sets = tell(blocks, ask(blocks, "known", known, elsewhere, words), candidates, SET_SCHEMA).checkpoint()
     # Documents with equal sets are one node, named by one of them.
     classes = sets.where("digest is not null").groupBy("digest").agg(
         F.min("row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).checkpoint()
-    tokens = sets.where("digest is not null").select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "tokens")
-    labels = _connect(classes, tokens, percent)
+    total = classes.agg(F.sum("size")).first()[0] or 0
+    labels = _connect(_token_sets(blocks, _deal(classes, total), width), total, percent)
     members = sets.select("row", "id", "n_shingles", "digest").join(classes.select("digest", "node"), "digest", "left")
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node", "row"))
     named = members.where("node is not null").groupBy("label").agg(F.min("id").alias("first"))
@@ -178,9 +182,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("first", "id").alias("component_id")))
 
 
-def _connect(classes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """(node, label): connected components of the links between ``classes``, whose sets ``tokens`` holds."""
-    total = classes.agg(F.sum("size")).first()[0] or 0
+def _deal(classes: DataFrame, total: int) -> DataFrame:
+    """(node, groups): the groups that compare each node, likely copies together."""
     parts = total // GROUP_TOKENS + 1
     banded = classes.select("node", "size", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("node").alias("pivot"))
@@ -189,8 +192,37 @@ def _connect(classes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     families = placed.groupBy("pivot").agg((F.floor(F.sum("size") / GROUP_TOKENS) + 1).alias("slices"))
     placed = placed.join(families, "pivot").select("node", "pivot", F.pmod(F.xxhash64("node"), F.col("slices")).alias("slice"))
     copies = families.where("slices > 1").select(F.col("pivot").alias("node"), "pivot", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    dealt = placed.unionByName(copies).select("node", F.pmod(F.xxhash64("pivot", "slice"), F.lit(parts)).alias("block")).distinct()
+    group = F.pmod(F.xxhash64("pivot", "slice"), F.lit(parts))
+    return placed.unionByName(copies).groupBy("node").agg(F.collect_set(group).alias("groups"))
 
+
+def _token_sets(blocks: DataFrame, dealt: DataFrame, width: int) -> DataFrame:
+    """(block, node, size, tokens): the shingles of every dealt node, once for each of its groups.
+
+    They are taken from the packed text again, which is several times smaller than stored shingles.
+    """
+    def draw(own: pa.Table, wanted: pa.Table) -> pa.Table:
+        wanted = wanted.sort_by("node")
+        tokens = []
+        if len(wanted):
+            block = Block(own.to_pylist()[0])
+            count = len(block.counts)
+            hashes, owner, _ = shingles(block, width)
+            places = by_document(hashes, owner, count)
+            hashes, end = hashes[places], np.cumsum(np.bincount(owner[places], minlength=count))
+            for doc in wanted["node"].to_numpy() - (block.number << ROW_BITS):
+                tokens.append(hashes[end[doc - 1] if doc else 0:end[doc]])
+        return pa.table({"groups": wanted["groups"].cast(pa.list_(pa.int64())), "node": wanted["node"], "size": pa.array([len(x) for x in tokens], pa.int64()),
+                         "tokens": pa.array([x.tobytes() for x in tokens], pa.binary())})
+
+    wanted = dealt.withColumn("block", F.shiftright("node", ROW_BITS))
+    return (blocks.groupBy("block").cogroup(wanted.groupBy("block"))
+            .applyInArrow(draw, "groups array<bigint>, node long, size long, tokens binary")
+            .select(F.explode("groups").alias("block"), "node", "size", "tokens"))
+
+
+def _connect(tokens: DataFrame, total: int, percent: int) -> DataFrame:
+    """(node, label): connected components of the links between token sets, dealt into groups by ``block``."""
     def link(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("node")  # so that a component is named by its smallest node
         nodes, sizes = table["node"].to_numpy(), table["size"].to_numpy()
@@ -199,7 +231,7 @@ def _connect(classes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
         return pa.table({"block": [key[0].as_py()], "nodes": [squeeze(nodes)], "labels": [squeeze(labels)], "sizes": [squeeze(sizes)],
                          "docs": [len(nodes)], "size": [len(tokens)], "tokens": [squeeze(tokens)]})
 
-    matrix = tokens.join(broadcast_if_small(dealt), "node").groupBy("block").applyInArrow(link, GROUP_SCHEMA).checkpoint()
+    matrix = tokens.groupBy("block").applyInArrow(link, GROUP_SCHEMA).checkpoint()
 
     def union(row):
         _, labels, sizes, tokens = _unpack(row)
