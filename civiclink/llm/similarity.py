@@ -170,16 +170,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          "bands": pa.array(rows["bands"], pa.list_(pa.int64()))})
 
     sets = tell(blocks, ask(blocks, "known", known, elsewhere, words), candidates, SET_SCHEMA).checkpoint()
-    # Documents with equal sets are one node, named by one of them.
-    classes = sets.where("digest is not null").groupBy("digest").agg(
-        F.min("row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).checkpoint()
+    # Documents with equal sets are one node, so thousands of copies never meet in a join before the last.
+    alike = sets.where("digest is not null")
+    classes = alike.groupBy("digest").agg(
+        F.min("row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.min("id").alias("id")).checkpoint()
     total = classes.agg(F.sum("size")).first()[0] or 0
     labels = _connect(_token_sets(blocks, _deal(classes, total), width), total, percent)
-    members = sets.select("row", "id", "n_shingles", "digest").join(classes.select("digest", "node"), "digest", "left")
-    members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node", "row"))
-    named = members.where("node is not null").groupBy("label").agg(F.min("id").alias("first"))
-    return (members.join(named, "label", "left")
-            .select(F.col("id").alias(key), "n_shingles", F.coalesce("first", "id").alias("component_id")))
+    named = stored(classes.select("digest", "node", "id").join(labels, "node"), "named")
+    least = named.groupBy("label").agg(F.min("id").alias("component_id"))
+    found = named.select("digest", "label").join(least, "label").select("digest", "component_id")
+    columns = [F.col("id").alias(key), "n_shingles"]
+    return (alike.join(found, "digest").select(*columns, "component_id")
+            .unionByName(sets.where("digest is null").select(*columns, F.col("id").alias("component_id"))))
 
 
 def _deal(classes: DataFrame, total: int) -> DataFrame:
