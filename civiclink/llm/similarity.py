@@ -59,14 +59,19 @@ def by_document(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray
     return order[new]
 
 
-def least_label(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each entry twice the smallest label of its key, plus 1 if the key has others; sent in the same form."""
+def spread(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """What each group learns of its keys: four times the number of groups that hold the key, plus 2 if
+    several components do, plus 1 if a smaller label than the group's own does.
+
+    ``labels`` holds twice the smallest label that a group has for the key, plus 1 if it has others.
+    """
     order = np.argsort(keys)
     start = groups(keys[order])
-    least, most = np.minimum.reduceat(labels[order], start), np.maximum.reduceat(labels[order], start)
-    mixed = np.bitwise_or.reduceat(labels[order] & 1, start) | (least >> 1 != most >> 1)
-    out = np.empty(len(keys), np.int64)
-    out[order] = np.repeat(least >> 1 << 1 | mixed, np.diff(start, append=len(order)))
+    held, own = np.diff(start, append=len(order)), labels[order] >> 1
+    least, most = np.minimum.reduceat(own, start), np.maximum.reduceat(own, start)
+    several = np.bitwise_or.reduceat(labels[order] & 1, start) | (least != most)
+    out = np.empty(len(keys), np.uint32)
+    out[order] = np.repeat(held << 2 | several << 1, held) | (own > np.repeat(least, held))
     return out
 
 
@@ -251,15 +256,21 @@ def _connect(tokens: DataFrame, total: int, percent: int) -> DataFrame:
 
     def queries(row, answers):
         nodes, labels, sizes, tokens = _unpack(row)
-        distinct, _ = union(row)
-        before = (answers["union"] >> 1)[np.searchsorted(distinct, tokens)] < np.repeat(labels, sizes)
-        known = distinct[answers["union"] & 1 == 1].view(np.int64)
+        distinct, own = union(row)
+        told, place = answers["union"], np.searchsorted(distinct, tokens)
+        before = (told[place] & 1 == 1) | (own[place] >> 1 < np.repeat(labels, sizes))
+        known, held = distinct[told & 2 == 2].view(np.int64), told[place] >> 2
         end = np.cumsum(sizes)
         count = np.concatenate(([0], np.cumsum(before)))
         asks = np.flatnonzero(100 * (count[end] - count[end - sizes]) >= percent * sizes)
-        # Any group with a link holds one of these: the others are too few for the overlap needed.
+        # Any group with a link holds one of the rarest: the others are too few for the overlap needed.
         least = sizes - (percent * sizes + 99) // 100 + 1
-        probes = [tokens[end[i] - sizes[i]:end[i]][:least[i]].view(np.int64) for i in asks]
+        probes = []
+        for i in asks:
+            groups_of = held[end[i] - sizes[i]:end[i]]
+            rarest = np.argsort(groups_of, kind="stable")[:least[i]]
+            # Links inside the own group are known, so what no other group holds need not be looked up.
+            probes.append(tokens[end[i] - sizes[i]:end[i]][rarest[groups_of[rarest] > 1]].view(np.int64))
         return pa.table({"block": pa.array([row["block"]] * (len(asks) + 1), pa.int64()), "node": pa.array([*nodes[asks], None], pa.int64()),
                          "label": pa.array([*labels[asks], None], pa.int64()), "size": pa.array([*sizes[asks], None], pa.int64()),
                          "tokens": pa.array([*(tokens[end[i] - sizes[i]:end[i]].tobytes() for i in asks), None], pa.binary()),
@@ -267,19 +278,19 @@ def _connect(tokens: DataFrame, total: int, percent: int) -> DataFrame:
 
     links = matrix.mapInArrow(assigned, "a long, b long")
     # One row per query, and one without a node per group: the shingles it shares with other groups.
-    asked = tell(matrix, ask(matrix, "union", union, least_label, total, width=8), queries,
+    asked = tell(matrix, ask(matrix, "union", union, spread, total, width=8), queries,
                  "block long, node long, label long, size long, tokens binary, probes array<bigint>").checkpoint()
     if not asked.where("node is not null").isEmpty():
         links = links.unionByName(_open_groups(matrix, asked, percent))
-    return component_labels(links)
+    return component_labels(stored(links, "links"))
 
 
 def _open_groups(matrix: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
     """(a, b): links between a query's component and others, from the groups that its probes reach."""
-    queries = asked.where("node is not null").drop("block")
+    queries = asked.where("node is not null").withColumnRenamed("block", "own")
     known = asked.where("node is null").select("block", F.explode("probes").alias("token"))
-    reached = (queries.select("node", F.explode("probes").alias("token")).join(known, "token").select("node", "block").distinct()
-               .join(queries.drop("probes"), "node"))
+    reached = (queries.select("node", "own", F.explode("probes").alias("token")).join(known, "token").where("own != block")
+               .select("node", "own", "block").distinct().join(queries.drop("probes"), ["node", "own"]))
 
     def verify(group: pa.Table, asking: pa.Table) -> pa.Table:
         found: set[tuple[int, int]] = set()
