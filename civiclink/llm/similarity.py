@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclink.llm.blocks import Block, ask, count_words, expand, groups, mix, pack, squeeze, tell, window_hashes
+from civiclink.llm.joins import broadcast_if_small
 from civiclink.operators.graph import component_labels
 from civiclink.session import checkpoint_dir, stored
 from civiclink.sources.tables import table_path
@@ -312,7 +313,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     Rows without a key are kept. Of rows equal in key and text one stays.
     """
     classes = stored(similar_documents(docs, key, text, width, percent).select(F.col(key).alias("_key"), "component_id"), "classes")
-    gone = classes.where("_key != component_id").select("_key").distinct()
+    gone = broadcast_if_small(classes.where("_key != component_id").select("_key").distinct())
     kept = docs.join(gone, docs[key] == gone["_key"], "left_anti")
     again = classes.groupBy("_key").count().where("count > 1 and _key is not null").select("_key")
     if again.isEmpty():
