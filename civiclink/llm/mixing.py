@@ -2,7 +2,8 @@
 
 Tokens are counted per cell, one combination of source, language and topic. Iterative proportional
 fitting scales the cells to each target in turn until all hold at once, and every document is then
-drawn with its cell's probability.
+drawn with its cell's probability. No document is drawn twice, so the sample is only as large as the
+scarcest cell allows.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from civiclink.sources.tables import table_path
 DIMENSIONS = ("source", "lang", "topic")
 # Targets are natural shares to this power: below 1, rare sources and languages gain.
 TEMPER = 0.9
-# Share of all tokens that the sample keeps.
+# Share of all tokens that the sample keeps at most.
 BUDGET = 0.9
+# Difference between a share and its target that counts as met.
+TOLERANCE = 1e-3
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,7 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float = TEMPER) ->
     return shares.select(dimension, (F.pow("n", F.lit(power)) / total).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, rounds: int = 50) -> tuple[DataFrame, float]:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, rounds: int = 50) -> tuple[DataFrame, float]:
     """``cells`` with ``weight``, shares that meet every target within ``tolerance``, and the gap left.
 
     ``targets`` maps a dimension to a table (dimension, target). Each round scales the weights to
@@ -80,6 +83,22 @@ def sampling_rates(cells: DataFrame, budget: float = BUDGET) -> DataFrame:
     return cells.withColumn("probability", F.least(F.lit(1.0), ratio * F.lit(high)))
 
 
+def reachable_budget(cells: DataFrame) -> float:
+    """The largest share of all tokens that a sample can hold without a cell running out of documents."""
+    total, weight, most = cells.agg(F.sum("tokens"), F.sum("weight"), F.max(F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")))).first()
+    return weight / (most * total) if most else 1.0
+
+
+def sample_gap(rates: DataFrame, targets: dict[str, DataFrame]) -> float:
+    """The largest difference between a target and its expected share of the sample's tokens."""
+    kept = rates.withColumn("kept", F.col("tokens") * F.col("probability"))
+    total = kept.agg(F.sum("kept")).first()[0]
+    if not total:
+        return 0.0
+    return max(kept.groupBy(name).agg((F.sum("kept") / total).alias("share")).join(target, name)
+               .agg(F.max(F.abs(F.col("share") - F.col("target")))).first()[0] or 0.0 for name, target in targets.items())
+
+
 def text_form(text: str = "text") -> Column:
     """A coarse topic by form: what a text holds most of besides plain words."""
     rate = lambda pattern: F.regexp_count(F.col(f"`{text}`"), F.lit(pattern))
@@ -94,6 +113,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", topic: Column
         power: float = TEMPER, budget: float = BUDGET, seed: int = 7) -> DataFrame:
     """A sample of ``docs`` whose tokens follow the target shares, as (row, topic, tokens, probability).
 
+    It holds ``budget`` of all tokens, or less where the targets would need more of a cell than there is.
+    A gap that remains between targets and expected shares is logged as a warning.
     ``row`` holds the document's own columns. Tokens are words between white space; a null text has
     none and is drawn like its cell. Null sources and languages form a category of their own. The
     draw depends on key and seed only, so a rerun gives the same sample.
@@ -103,8 +124,15 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", topic: Column
                        F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("tokens"))
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     cells = stored(cells, "cells")
-    raked, _ = rake(cells, {name: tempered_targets(cells, name, power) for name in DIMENSIONS})
-    rates = broadcast_if_small(sampling_rates(raked, budget).select(*DIMENSIONS, "probability"))
+    targets = {name: tempered_targets(cells, name, power) for name in DIMENSIONS}
+    raked, _ = rake(cells, targets)
+    reachable = reachable_budget(raked)
+    if reachable < budget:
+        log.info("the sample holds %.3f of all tokens instead of %.3f, to meet its targets", reachable, budget)
+    rates = sampling_rates(raked, min(budget, reachable))
+    if (gap := sample_gap(rates, targets)) > TOLERANCE:
+        log.warning("shares of the sample are up to %.4f off their targets", gap)
+    rates = broadcast_if_small(rates.select(*DIMENSIONS, "probability"))
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(f"row.`{key}`"), F.lit(seed)), 11) / F.lit(float(1 << 53)))
     return rows.join(rates, list(DIMENSIONS)).where(draw < F.col("probability")).select("row", "topic", "tokens", "probability")
 

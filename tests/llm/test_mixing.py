@@ -27,3 +27,12 @@ def test_sample_keeps_rows_and_budget(spark):
     assert abs(got.agg(F.sum("tokens")).first()[0] - 10_000) < 1500
     assert got.select("row.doc_id").exceptAll(mix(docs, budget=0.5).select("row.doc_id")).isEmpty()
     assert mix(docs.limit(0)).collect() == []
+
+
+def test_sample_meets_targets_that_need_all_of_a_rare_source(spark):
+    rows = [(i, "w " * 10, "en", "rare" if i % 20 == 0 else "common") for i in range(4000)]
+    got = mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    tokens = {r[0]: r[1] for r in got.groupBy("row.source").agg(F.sum("tokens")).collect()}
+    target = 0.05 ** 0.9 / (0.05 ** 0.9 + 0.95 ** 0.9)
+    assert abs(tokens["rare"] / sum(tokens.values()) - target) < 0.003
+    assert tokens["rare"] == 2000
