@@ -308,14 +308,25 @@ def _open_groups(matrix: DataFrame, asked: DataFrame, percent: int) -> DataFrame
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest in its component, with their columns as they came.
+    """The rows of ``docs`` whose key is the smallest in their component, with their columns as they came.
 
-    Rows without a key are kept. Of rows equal in key and text one stays.
+    Rows are told apart by key and text, so a repeated key costs no row whose text is unique. Rows without
+    a key are kept. Of rows equal in key and text one stays.
     """
-    classes = stored(similar_documents(docs, key, text, width, percent).select(F.col(key).alias("_key"), "component_id"), "classes")
-    gone = broadcast_if_small(classes.where("_key != component_id").select("_key").distinct())
-    kept = docs.join(gone, docs[key] == gone["_key"], "left_anti")
-    again = classes.groupBy("_key").count().where("count > 1 and _key is not null").select("_key")
+    digest = F.xxhash64(F.col(f"`{text}`"))
+    classes = (similar_documents(docs.select(digest.alias("_digest"), F.col(f"`{text}`").alias("_text")), "_digest", "_text", width, percent)
+               .where("n_shingles > 0").groupBy("_digest").agg(F.min("component_id").alias("component")))
+    keys = docs.select(F.col(f"`{key}`").alias("_key"), digest.alias("_digest")).where("_key is not null")
+    texts = keys.groupBy("_digest").agg(F.min("_key").alias("least"), F.max("_key").alias("most"))
+    texts = stored(texts.join(classes, "_digest"), "texts")
+    first = texts.groupBy("component").agg(F.min(F.struct("least", "_digest")).alias("first"))
+    # Texts that lose rows, each with the key that stays; none stays where another text comes first.
+    stays = F.when(F.col("first._digest") == F.col("_digest"), F.col("least"))
+    cut = texts.join(first, "component").select("_digest", "most", stays.alias("_stays")).where("_stays is null or _stays != most")
+    cut = broadcast_if_small(stored(cut.select("_digest", "_stays"), "cut"))
+    kept = (docs.join(cut, digest == cut["_digest"], "left")
+            .where(cut["_digest"].isNull() | docs[key].isNull() | F.coalesce(docs[key] == cut["_stays"], F.lit(False))).select(*[docs[c] for c in docs.columns]))
+    again = stored(keys.groupBy("_key", "_digest").count().where("count > 1").select("_key").distinct(), "again")
     if again.isEmpty():
         return kept
     same = kept[key] == again["_key"]

@@ -59,5 +59,13 @@ def test_one_of_each_class_stays(spark):
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [rows[1], rows[2], rows[3], rows[5]]))
 
 
+def test_repeated_key_keeps_its_unique_text(spark):
+    rows = [(7, "one of a kind"), (7, "a b c d e f"), (3, "a b c d e f"), (5, "p q r s t u"), (5, "P q r s t u"), (8, None), (6, "")]
+    got = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = sorted(map(tuple, got.collect()), key=lambda r: r[0])
+    assert [r[0] for r in kept] == [3, 5, 6, 7, 8]
+    assert kept[3] == rows[0]
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
