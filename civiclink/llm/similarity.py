@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclink.llm.blocks import Block, ask, count_words, expand, groups, mix, pack, squeeze, tell, window_hashes
-from civiclink.llm.joins import broadcast_if_small
 from civiclink.operators.graph import component_labels
 from civiclink.session import checkpoint_dir, stored
 from civiclink.sources.tables import table_path
@@ -323,7 +322,8 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     # Texts that lose rows, each with the key that stays; none stays where another text comes first.
     stays = F.when(F.col("first._digest") == F.col("_digest"), F.col("least"))
     cut = texts.join(first, "component").select("_digest", "most", stays.alias("_stays")).where("_stays is null or _stays != most")
-    cut = broadcast_if_small(stored(cut.select("_digest", "_stays"), "cut"))
+    # Dealt by text at every size, so that the cost of small tables foretells that of large ones.
+    cut = stored(cut.select("_digest", "_stays"), "cut").hint("shuffle_hash")
     kept = (docs.join(cut, digest == cut["_digest"], "left")
             .where(cut["_digest"].isNull() | docs[key].isNull() | F.coalesce(docs[key] == cut["_stays"], F.lit(False))).select(*[docs[c] for c in docs.columns]))
     again = stored(keys.groupBy("_key", "_digest").count().where("count > 1").select("_key").distinct(), "again")

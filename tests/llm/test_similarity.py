@@ -67,5 +67,12 @@ def test_repeated_key_keeps_its_unique_text(spark):
     assert kept[3] == rows[0]
 
 
+def test_small_tables_are_joined_like_large_ones(spark):
+    got = keep_one_of_each(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert [r.doc_id for r in got.collect()] == [1]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
