@@ -9,11 +9,13 @@ where the shift is zero are the test strings in the block's bucket compared with
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclink.session import stored
 from civiclink.sources.tables import table_path
 
 WINDOW = 13
@@ -23,6 +25,7 @@ PASS_BYTES = 1 << 19
 # ones do not shorten the jumps of all.
 BLOCK = 8
 LENGTH_CLASSES = (12, 27)
+HITS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -97,49 +100,67 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     ``hits`` are the word ranges [start, end) under occurrences of test strings, ``n_hit`` the words
     in them and ``items`` the sorted ids, as strings, of the items they come from. Null texts have no
-    words. A benchmark of any size is searched for in passes of bounded size over the documents.
+    words. A benchmark of any size is searched for in passes of bounded size over the documents; each
+    pass is written before the next starts, so only one pass's search tables are in memory.
     """
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<struct<start:int,end:int>>").alias("hits"), F.array().cast("array<string>").alias("items"))
-    schema = found.schema
-    searched = False
-    for part in _passes(benchmark, item, item_text):
-        found = found.mapInArrow(_searcher(test_strings(part, window)), schema)
-        searched = True
-    if not searched:
-        found = found.mapInArrow(_searcher([]), schema)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    passes = _passes(benchmark, item, item_text)
+    part, following = next(passes, []), next(passes, None)
+    if following is None:
+        found = _search(rows, part, window)
+    else:
+        # Keys may be missing or repeated, so the passes' results meet by row.
+        rows = stored(rows.select(F.struct(F.monotonically_increasing_id().alias("row"), "key").alias("key"), "text"), "texts")
+        found = stored(_search(rows, part, window), "pass")
+        for part in chain([following], passes):
+            found = found.unionByName(stored(_search(rows, part, window).where(F.size("hits") > 0), "pass"))
+        found = found.groupBy("key").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+                                         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        found = found.mapInArrow(_merge_hits, found.schema).withColumn("key", F.col("key.key"))
     return found.select(F.col("key").alias(key), "n_words",
                         F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"]).alias("n_hit"), "items", "hits")
 
 
-def _searcher(classes: list[dict[bytes, list]]):
+def _search(rows: DataFrame, part: list[tuple[str, str | None]], window: int) -> DataFrame:
+    """(key, n_words, hits, items) of one pass over the rows (key, text)."""
     def run(batches):
-        searches = [Search(strings) for strings in classes]
+        searches = [Search(strings) for strings in test_strings(part, window)]
         for batch in batches:
             counts, hits, items = [], [], []
-            for text, old_hits, old_items in zip(*(batch.column(n) for n in ("text", "hits", "items"))):
+            for text in batch.column("text"):
                 words = split_words(text.as_py())
-                spans = [(h["start"], h["end"]) for h in old_hits.as_py()] if len(old_hits) else []
-                owners = set(old_items.as_py()) if len(old_items) else set()
+                spans, owners = [], set()
                 body = b" " + b" ".join(words) + b" "
                 for search in searches:
                     for first, length, found in search.find(body):
                         spans.append((first, first + length))
                         owners.update(found)
-                merged: list[list[int]] = []
-                for start, end in sorted(spans):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([start, end])
                 counts.append(len(words))
-                hits.append([{"start": a, "end": b} for a, b in merged])
+                hits.append(merged(spans))
                 items.append(sorted(owners))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("text"), pa.array(counts, pa.int64()),
-                 pa.array(hits, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(items, pa.list_(pa.string()))],
-                ["key", "text", "n_words", "hits", "items"])
-    return run
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(counts, pa.int64()), pa.array(hits, HITS), pa.array(items, pa.list_(pa.string()))],
+                                             ["key", "n_words", "hits", "items"])
+
+    empty = rows.select("key", F.lit(0).cast("long").alias("n_words"), F.array().cast("array<struct<start:int,end:int>>").alias("hits"),
+                        F.array().cast("array<string>").alias("items"))
+    return rows.mapInArrow(run, empty.schema)
+
+
+def merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Ascending word ranges that cover the same words and do not touch."""
+    out: list[dict[str, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1]["end"]:
+            out[-1]["end"] = max(end, out[-1]["end"])
+        else:
+            out.append({"start": start, "end": end})
+    return out
+
+
+def _merge_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hits = [merged([(h["start"], h["end"]) for h in row]) for row in batch.column("hits").to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("hits"), "hits", pa.array(hits, HITS))
 
 
 def is_contaminated(share: int = 20):

@@ -40,6 +40,13 @@ def test_equals_brute_force(spark, monkeypatch):
         assert sorted(map(repr, got)) == sorted(map(repr, brute_force(docs, items, 4)))
 
 
+def test_one_pass_is_in_memory_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "PASS_BYTES", 60)
+    docs, items = made_up_tables(2)
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), window=4)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") <= 1
+
+
 def test_clean_rows_stay_as_they_are(spark):
     text = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(1, text, "a"), (None, text, "b"), (2, None, "c"), (2, "fine", None)], "doc_id long, text string, digest string")
