@@ -24,7 +24,15 @@ class Element:
         self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
 
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        """All text inside this element. Kept on a stack, as unclosed tags may nest thousands deep."""
+        parts, stack = [], [self]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                parts.append(node)
+            else:
+                stack.extend(reversed(node.children))
+        return "".join(parts)
 
     def iter(self):
         """This element and its descendant elements in document order."""

@@ -113,7 +113,7 @@ def xml_elements(xml: Column, tag: str) -> Column:
 def xml_root_closed(xml: Column) -> Column:
     """True when the body closes its root element (the first element after any declaration,
     processing instruction or comment)."""
-    root = F.regexp_extract(xml, r"^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)", 1)
+    root = F.regexp_extract(xml, r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)", 1)
     return (root != "") & xml.contains(F.concat(F.lit("</"), root))
 
 

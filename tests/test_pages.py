@@ -164,3 +164,24 @@ def test_absurd_index_number_does_not_stop_the_scrape(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, status int, body string").selectExpr("*", "timestamp'2025-01-01' as fetched_at")
     assert [(r.roll_call_id, r.vote) for r in P.house_roll_call_votes(pages).collect()] == [("012", "No")]
     assert extract.manifest(extract.index_latest(pages)).limit(5).count() == 5
+
+
+def test_unclosed_tags_never_stop_a_page_job(spark):
+    """Thousands of tags left open give rows or nothing, whatever the page is read as."""
+    deep = "<span>" * 5000
+    pages = frame(spark, [
+        (1, "https://h.example/member_info/roster-1.aspx", 0, 200, f"<tbody><td>Oak, Ann</td><td>AA</td><td>1st</td><td>{deep}x"),
+        (2, "https://h.example/evs/a/index.asp", 0, 200, f"<td>{deep}7"),
+        (3, "https://h.example/evs/vote_menu_1.htm", 0, 200, "<tr></tr><tr>" + f"<td>{deep}5</td>" * 5),
+        (4, "https://h.example/evs/vote_1.htm", 0, 200, f'<span class="contenttext">Oak (D-AA), <b>{deep}Yea')])
+    assert [tuple(r)[2:] for r in extract.roster_groups(P.roster_pages(pages)).collect()] == [("Oak, Ann", "AA", "1st")]
+    assert [r.latest_id for r in extract.index_latest(pages).collect()] == [7]
+    assert [r.roll_call_id for r in extract.menu_rows(pages).collect()] == ["5"]
+    assert [(r.label, r.vote) for r in extract.vote_page_pairs(pages.where("page_id = 4")).collect()] == [("Oak (D-AA)", "Yea")]
+    assert {r.page_id for r in P.quarantine(pages).collect()} == set()
+
+
+def test_comment_of_several_lines_before_the_root(spark):
+    body = XML_OK.replace("<rollcall-vote>", "<!-- saved\n  by a\n  crawler -->\n<rollcall-vote>", 1)
+    pages = frame(spark, [(1, "https://h.example/evs/a/roll001.xml", 0, 200, body)])
+    assert P.quarantine(pages).collect() == []
