@@ -90,7 +90,7 @@ def learn_languages(rows: DataFrame, text: str = "text", language: str = "lang")
     that have a language and a letter."""
     known = rows.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
-    names = sorted(r[0] for r in known.select("language").distinct().limit(MAX_LANGUAGES + 1).collect())
+    names = sorted(r[0] for r in rows.where(F.col(language).isNotNull()).select(language).distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"column {language} holds more than {MAX_LANGUAGES} languages")
     counts = (known.mapInArrow(_count, "language string, bucket int, n long")
