@@ -18,10 +18,12 @@ LABEL_LEAD = "\r\n "
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "closed")
 
     def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
         self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+        # Whether the element's own end tag was read.
+        self.closed = False
 
     def text(self) -> str:
         """All text inside this element. Kept on a stack, as unclosed tags may nest thousands deep."""
@@ -84,6 +86,7 @@ class _TreeBuilder(HTMLParser):
             self.events.append(("end", open_node))
             open_node = open_node.parent
         self.events.append(("end", node))
+        node.closed = True
         self.current = node.parent
 
     def handle_data(self, data):
@@ -123,10 +126,11 @@ def single_text(cell: Element) -> str | None:
     return None
 
 
-def roster_cells(body: str | None) -> list[str | None] | None:
-    """Values of the td cells of the first tbody in document order; None without a tbody."""
+def roster_cells(body: str | None, whole: bool = False) -> list[str | None] | None:
+    """Values of the td cells of the first tbody in document order; None without a tbody and, with
+    ``whole``, also when the page was cut off before the tbody's end tag."""
     tbody = _first(parse(body).root, "tbody")
-    if tbody is None:
+    if tbody is None or whole and not tbody.closed:
         return None
     return [single_text(td) for td in tbody.iter() if td.tag == "td"]
 

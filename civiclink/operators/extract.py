@@ -150,21 +150,23 @@ def xml_recorded_votes(pages: DataFrame) -> DataFrame:
 # HTML, one executor-side pass per page kind
 
 
-def _roster_batches(batches):
+def _roster_batches(batches, whole):
     for pdf in batches:
-        cells = [markup.roster_cells(b) for b in pdf["body"]]
+        cells = [markup.roster_cells(b, whole) for b in pdf["body"]]
         yield pd.DataFrame({"page_id": pdf["page_id"], "cells": cells})
 
 
-def roster_cell_arrays(pages: DataFrame) -> DataFrame:
-    """(page_id, cells): td values of the first tbody; cells is null for pages without one."""
-    return pages.select("page_id", "body").mapInPandas(_roster_batches, "page_id long, cells array<string>")
+def roster_cell_arrays(pages: DataFrame, whole: bool = False) -> DataFrame:
+    """(page_id, cells): td values of the first tbody; cells is null for pages without one and, with
+    ``whole``, for those cut off within it."""
+    return pages.select("page_id", "body").mapInPandas(
+        lambda batches: _roster_batches(batches, whole), "page_id long, cells array<string>")
 
 
-def roster_groups(pages: DataFrame) -> DataFrame:
+def roster_groups(pages: DataFrame, whole: bool = False) -> DataFrame:
     """Cells cut into complete groups of three: page_id, cell_group, full_name, state,
-    district. Groups whose first value is null are dropped."""
-    arrays = roster_cell_arrays(pages).where(F.col("cells").isNotNull())
+    district. Groups whose first value is null are dropped; ``whole`` leaves out pages that were cut off."""
+    arrays = roster_cell_arrays(pages, whole).where(F.col("cells").isNotNull())
     groups = F.floor(F.size("cells") / 3).cast("int")
     rows = arrays.select("page_id", "cells", F.explode(
         F.when(groups > 0, F.sequence(F.lit(0), groups - 1)).otherwise(F.array().cast("array<int>"))
@@ -177,6 +179,18 @@ def roster_groups(pages: DataFrame) -> DataFrame:
             .where(F.col("full_name").isNotNull()))
 
 
+def layout_pairs(body: Column) -> Column:
+    """A page's layout: the sorted distinct pairs of neighbouring tags, like 'td a', whatever lies between.
+
+    Null for pages without tags and for pages whose last tag is not the end tag of their first, as
+    those were cut off.
+    """
+    tags = F.transform(F.regexp_extract_all(body, F.lit(r"<(/?[A-Za-z][^\s/>]*)"), F.lit(1)), lambda t: F.lower(t))
+    pairs = F.zip_with(F.slice(tags, F.lit(1), F.size(tags) - 1), F.slice(tags, F.lit(2), F.size(tags) - 1), lambda a, b: F.concat_ws(" ", a, b))
+    whole = F.try_element_at(tags, F.lit(-1)) == F.concat(F.lit("/"), F.try_element_at(tags, F.lit(1)))
+    return F.when(whole, F.array_sort(F.array_distinct(pairs)))
+
+
 def _index_batches(batches):
     for pdf in batches:
         yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"],

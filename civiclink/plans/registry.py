@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from civiclink.streaming import bursts
 from civiclink.streaming import lookups as stream_lookups
 from civiclink.streaming import posts as stream_posts
 
-from civiclink.plans import analysis, donations, files, house, incremental, influence, lookup, pages, roster, senate
+from civiclink.plans import (
+    analysis, baskets, donations, files, house, identities, incremental, influence, layouts, lookup, loyalty, members, pages, roster, senate,
+    suggestions, summaries, terms)
 
 JOBS = {
     "donation_keyword_filter": donations.donation_keyword_filter,
@@ -98,6 +101,17 @@ JOBS = {
     "donations_before_votes": influence.donations_before_votes,
     "house_pages_to_resolved_votes": pages.house_pages_to_resolved_votes,
     "senate_roll_call_repair_round_trip": pages.senate_roll_call_repair_round_trip,
+    "donor_identities": identities.donor_identities,
+    "member_details": members.member_details,
+    "donor_topic_votes": members.donor_topic_votes,
+    "member_terms": terms.member_terms,
+    "house_votes_in_office": terms.house_votes_in_office,
+    "short_name_suggestions": suggestions.short_name_suggestions,
+    "stored_profiles": summaries.stored_profiles,
+    "page_layout_changes": layouts.page_layout_changes,
+    "donor_baskets": baskets.donor_baskets,
+    "mention_sessions": bursts.mention_sessions,
+    "loyalty_changes": loyalty.loyalty_changes,
 }
 
 

@@ -36,6 +36,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("status", T.IntegerType()),
         T.StructField("body", T.StringType()),
     ]),
+    "roster_archive": T.StructType([
+        T.StructField("page_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]),
+    "house_parties": T.StructType([T.StructField("line_no", T.LongType())] + _strings("party")),
+    "house_bills": T.StructType(
+        [T.StructField("bill_no", T.LongType())] + _strings("title", "sponsor", "sponsor_party")
+        + [T.StructField("roll_call_ids", T.ArrayType(T.StringType()))]),
     "posts": T.StructType([
         T.StructField("post_id", T.LongType()),
         T.StructField("created_at", T.TimestampType()),

@@ -89,6 +89,15 @@ def mention_phrases(roster: DataFrame) -> DataFrame:
             .agg(F.min_by("gram", F.struct("phrases", "gram")).alias("gram")))
 
 
+def mentioned(posts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each post once beside every member whose phrase its lower-cased text contains: line_no and the
+    post's columns."""
+    low = posts.where(F.col("text").isNotNull()).dropDuplicates(["post_id"])
+    grams = F.explode(trigrams(F.lower("text"))).alias("gram")
+    hits = low.select("*", grams).join(mention_phrases(roster), "gram").where(F.contains(F.lower("text"), F.col("phrase")))
+    return hits.dropDuplicates(["line_no", "post_id"]).select("line_no", *posts.columns)
+
+
 def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """Distinct posts mentioning each member's phrase in their lower-cased text."""
     phrases = mention_phrases(roster)

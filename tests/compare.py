@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ("house_members", "house_motions", "house_votes", "senate_members", "senate_votes",
-          "senate_menu_lines", "donations", "fetched_pages", "posts", "state_requests")
+          "senate_menu_lines", "donations", "fetched_pages", "posts", "state_requests",
+          "house_parties", "house_bills", "roster_archive")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
