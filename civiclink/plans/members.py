@@ -16,6 +16,10 @@ from civiclink.streaming.posts import mentioned, sentiment_score
 TOPICS = ("tax", "immigration", "gun")
 OTHER = "other"
 PARTIES = {"R": "republican", "D": "democrat"}
+# Columns of a page; naming them spares each lookup a look into some file for its schema.
+PAGE = ", ".join(["member_id long, full_name string, party string, donors array<string>",
+                  *[f"{name}_{topic} double" for topic in (*TOPICS, OTHER) for name in PARTIES.values()],
+                  *[f"{topic}_sentiment double" for topic in (*TOPICS, OTHER)], "shelf long"])
 # Members whose pages lie in one folder of the stored table.
 SHELF = 1000
 
@@ -64,7 +68,7 @@ def write_member_pages(pages: DataFrame, path: str) -> None:
 
 def read_member_pages(spark: SparkSession, path: str, member_id: int | None = None) -> DataFrame:
     """All stored pages, or that of one member, for which only the member's folder is read."""
-    pages = spark.read.parquet(path)
+    pages = spark.read.schema(PAGE).parquet(path)
     if member_id is not None:
         pages = pages.where((F.col("shelf") == member_id // SHELF) & (F.col("member_id") == member_id))
     return pages.drop("shelf")

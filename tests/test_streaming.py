@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclink.sources.tables import SCHEMAS, read_table
-from civiclink.streaming import lookups, posts, runner
+from civiclink.streaming import bursts, lookups, posts, runner
 from tests.compare import assert_same_rows
 
 
@@ -120,3 +120,63 @@ def test_part_files_and_changed_copies(spark, scratch):
     assert {(r.author, r.posts) for r in posts.post_author_activity_stream(spark, scratch).collect()} == {("ann", 3), ("bob", 1)}
     assert [r.posts for r in posts.post_member_mentions_stream(spark, scratch).collect()] == [2]
     assert posts.post_text_stream(spark, scratch).count() == 5
+
+
+def brute_bursts(posts_by_member):
+    out = set()
+    for line_no, times in posts_by_member.items():
+        burst = []
+        for t in sorted(times):
+            if burst and t - burst[-1] >= dt.timedelta(hours=24):
+                out.add((line_no, burst[0], burst[-1], len(burst)))
+                burst = []
+            burst.append(t)
+        out.add((line_no, burst[0], burst[-1], len(burst)))
+    return out
+
+
+def test_mention_bursts_after_late_posts_and_restarts(spark, scratch):
+    """Made-up posts in five files; some are late, one joins two bursts, some are delivered again."""
+    t = dt.datetime(2025, 1, 1)
+    roster = spark.createDataFrame([(1, "Lee, Kim"), (2, "Oak, Ann")], "line_no long, full_name string")
+    hours = [0, 30, 23, 100, 124, 99, 200, 15, 176, 7, 60, 400]
+    rows = [(i, t + dt.timedelta(hours=h), t + dt.timedelta(days=50 + i), "@a", "en", "Kim Lee and ann oak" if i % 3 else "kim lee") for i, h in enumerate(hours)]
+    rows += [(i, created + dt.timedelta(hours=300), received + dt.timedelta(days=40), author, lang, "kim lee, changed") for i, created, received, author, lang, _ in rows[:4]]
+    rows += [(50, t, t + dt.timedelta(days=200), "@a", "en", None), (51, t, t + dt.timedelta(days=200), "@a", "en", "nobody")]
+    for part in range(6):
+        _land(spark, rows[3 * part:3 * part + 3], f"{scratch}/landing", f"part{part}")
+        if part % 2:
+            for _ in range(2):  # the second run finds nothing new
+                stream = runner.file_stream(spark, f"{scratch}/landing/*", SCHEMAS["posts"], max_files_per_trigger=1)
+                bursts.start_mention_bursts(stream, roster, f"{scratch}/log", f"{scratch}/checkpoint", runner.AVAILABLE_NOW).awaitTermination()
+    times = {1: [r[1] for r in rows[:12]], 2: [r[1] for r in rows[:12] if r[0] % 3]}
+    assert {tuple(r) for r in bursts.read_bursts(spark, f"{scratch}/log").select("line_no", "burst_start", "burst_end", "posts").collect()} == brute_bursts(times)
+
+
+def test_mention_sessions_equal_a_batch_answer(spark, sf001):
+    got = {tuple(r) for r in bursts.mention_sessions(spark, sf001).select("line_no", "burst_start", "burst_end", "posts").collect()}
+    hits = posts.mentioned(read_table(spark, sf001, "posts"), read_table(spark, sf001, "house_members")).select("line_no", "created_at").collect()
+    members = {}
+    for r in hits:
+        members.setdefault(r.line_no, []).append(r.created_at)
+    assert got == brute_bursts(members)
+
+
+def test_batch_preview_keeps_the_first_posts_of_each_batch(spark, scratch):
+    """Made-up posts; a replayed batch replaces its rows."""
+    t = dt.datetime(2025, 1, 1)
+    frame = lambda ids: spark.createDataFrame([(i, t, t + dt.timedelta(minutes=i % 5), "@a", "en", f"p{i}") for i in ids], SCHEMAS["posts"])
+    write = posts.preview_batches(f"{scratch}/out", rows=3)
+    for ids, batch in ((range(7), 0), (range(4, 9), 0), ([9], 1), ([], 2)):
+        write(frame(ids), batch)
+    got = spark.read.parquet(f"{scratch}/out").orderBy("batch_id", "row").select("batch_id", "row", "post_id", "text").collect()
+    assert [tuple(r) for r in got] == [(0, 0, 5, "p5"), (0, 1, 6, "p6"), (0, 2, 7, "p7"), (1, 0, 9, "p9")]
+
+
+def test_sentiment_of_mentions(spark):
+    """Made-up posts about one member: two kind ones, one angry, one neutral, one about nobody."""
+    t = dt.datetime(2025, 1, 1)
+    texts = ["Thanks Kim Lee, great!", "proud of kim lee", "Kim Lee: a disgrace", "Kim Lee spoke", "great day", None]
+    table = spark.createDataFrame([(i, t, t, "@a", "en", x) for i, x in enumerate(texts)], SCHEMAS["posts"])
+    roster = spark.createDataFrame([(1, "Lee, Kim")], "line_no long, full_name string")
+    assert [tuple(r) for r in posts.member_sentiment(table, roster).collect()] == [(1, "kim lee", 4, 2, 1, 1, 0.5)]
