@@ -2,118 +2,31 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
 from civiclink.streaming import bursts
 from civiclink.streaming import lookups as stream_lookups
 from civiclink.streaming import posts as stream_posts
-
 from civiclink.plans import (
     analysis, baskets, donations, files, house, identities, incremental, influence, layouts, lookup, loyalty, members, pages, roster, senate,
     suggestions, summaries, terms)
 
-JOBS = {
-    "donation_keyword_filter": donations.donation_keyword_filter,
-    "donation_fields": donations.donation_fields_job,
-    "donors_by_member": donations.donors_by_member,
-    "member_name_tokens": donations.member_name_tokens,
-    "recipient_member_match": donations.recipient_member_match,
-    "recipient_match_diagnostics": donations.recipient_match_diagnostics,
-    "donation_amount_quarantine": donations.donation_amount_quarantine,
-    "donation_totals_by_member": donations.donation_totals_by_member,
-    "top_donors_per_member": donations.top_donors_per_member,
-    "donation_state_flows": donations.donation_state_flows,
-    "donation_distinct_parties": donations.donation_distinct_parties,
-    "donation_max_amount": donations.donation_max_amount,
-    "top_donor": donations.top_donor,
-    "top_recipient": donations.top_recipient,
-    "donation_profile": donations.donation_profile,
-    "short_name_keys": house.short_name_keys,
-    "house_short_name_match": house.house_short_name_match,
-    "distinct_short_name_pairs": house.distinct_short_name_pairs,
-    "house_match_diagnostics": house.house_match_diagnostics,
-    "resolve_house_votes": house.resolve_house_votes,
-    "member_vote_breakdown": house.member_vote_breakdown,
-    "member_attendance": house.member_attendance,
-    "roll_call_tallies": house.roll_call_tallies,
-    "house_vote_value_counts": house.house_vote_value_counts,
-    "approx_distinct_short_names": house.approx_distinct_short_names,
-    "motions_missing_description": house.motions_missing_description,
-    "member_ordinals": roster.member_ordinals,
-    "roster_state_count": roster.roster_state_count,
-    "at_large_states": roster.at_large_states,
-    "top_roster_state": roster.top_roster_state,
-    "roster_state_sizes": roster.roster_state_sizes,
-    "roster_validation": roster.roster_validation,
-    "roll_call_profile": roster.roll_call_profile,
-    "senate_roster_labels": senate.senate_roster_labels,
-    "resolve_senate_votes": senate.resolve_senate_votes,
-    "senate_party_tallies": senate.senate_party_tallies,
-    "senate_party_unity": senate.senate_party_unity,
-    "senate_pair_agreement": senate.senate_pair_agreement,
-    "senate_label_diagnostics": senate.senate_label_diagnostics,
-    "senate_summary_repair": senate.senate_summary_repair,
-    "roster_csv_round_trip": files.roster_csv_round_trip,
-    "house_votes_csv_sink": files.house_votes_csv_sink,
-    "senate_roster_tsv_scan": files.senate_roster_tsv_scan,
-    "donors_text_sink": files.donors_text_sink,
-    "members_by_state": lookup.members_by_state,
-    "state_key_lookup": lookup.state_key_lookup,
-    "state_member_lookup": lookup.state_member_lookup,
-    "state_json_responses": lookup.state_json_responses,
-    "roster_page_cells": pages.roster_page_cells,
-    "index_latest_roll_call": pages.index_latest_roll_call,
-    "roll_call_manifest": pages.roll_call_manifest,
-    "roll_call_xml_headers": pages.roll_call_xml_headers,
-    "roll_call_xml_votes": pages.roll_call_xml_votes,
-    "senate_menu_rows": pages.senate_menu_rows,
-    "senate_vote_links": pages.senate_vote_links,
-    "senate_vote_pairs": pages.senate_vote_pairs,
-    "page_extraction_quarantine": pages.page_extraction_quarantine,
-    "roll_call_incremental_manifest": pages.roll_call_incremental_manifest,
-    "house_roster_scrape": pages.house_roster_scrape,
-    "house_roll_call_scrape": pages.house_roll_call_scrape,
-    "senate_roll_call_scrape": pages.senate_roll_call_scrape,
-    "post_text_stream": stream_posts.post_text_stream,
-    "post_batch_preview": stream_posts.post_batch_preview,
-    "post_keyword_stream": stream_posts.post_keyword_stream,
-    "post_dedup_stream": stream_posts.post_dedup_stream,
-    "post_counts_windowed": stream_posts.post_counts_windowed,
-    "post_member_mentions_stream": stream_posts.post_member_mentions_stream,
-    "post_author_activity_stream": stream_posts.post_author_activity_stream,
-    "state_lookup_stream": stream_lookups.state_lookup_stream,
-    "approx_distinct_donors_by_recipient": donations.approx_distinct_donors_by_recipient,
-    "approx_amount_quantiles": donations.approx_amount_quantiles,
-    "approx_heavy_recipients": donations.approx_heavy_recipients,
-    "donor_member_components": donations.donor_member_components,
-    "shared_donor_member_pairs": donations.shared_donor_member_pairs,
-    "member_store_refresh": incremental.member_store_refresh,
-    "resolved_house_votes_incremental": incremental.resolved_house_votes_incremental,
-    "donation_incremental_ingest": incremental.donation_incremental_ingest,
-    "ideal_points": analysis.ideal_points,
-    "member_vote_clusters": analysis.member_vote_clusters,
-    "vote_likelihood": analysis.vote_likelihood,
-    "post_sentiment": stream_posts.post_sentiment,
-    "house_roll_call_motions": pages.house_roll_call_motions_job,
-    "missing_roll_call_pages": pages.missing_roll_call_pages_job,
-    "roster_pages_without_rows": pages.roster_pages_without_rows_job,
-    "senate_summary_lines": pages.senate_summary_lines_job,
-    "senate_short_roll_calls": pages.senate_short_roll_calls_job,
-    "donor_degree_distribution": donations.donor_degree_distribution,
-    "donations_before_votes": influence.donations_before_votes,
-    "house_pages_to_resolved_votes": pages.house_pages_to_resolved_votes,
-    "senate_roll_call_repair_round_trip": pages.senate_roll_call_repair_round_trip,
-    "donor_identities": identities.donor_identities,
-    "member_details": members.member_details,
-    "donor_topic_votes": members.donor_topic_votes,
-    "member_terms": terms.member_terms,
-    "house_votes_in_office": terms.house_votes_in_office,
-    "short_name_suggestions": suggestions.short_name_suggestions,
-    "stored_profiles": summaries.stored_profiles,
-    "page_layout_changes": layouts.page_layout_changes,
-    "donor_baskets": baskets.donor_baskets,
-    "mention_sessions": bursts.mention_sessions,
-    "loyalty_changes": loyalty.loyalty_changes,
-}
+MODULES = (analysis, baskets, donations, files, house, identities, incremental, influence, layouts, lookup, loyalty, members, pages, roster,
+           senate, suggestions, summaries, terms, bursts, stream_lookups, stream_posts)
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of a module that take a session and a folder of tables first, by name; a name that ends in
+    _job leaves its plain name to the function that works on DataFrames."""
+    found = {name: f for name, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__ and not name.startswith("_")}
+    return {name.removesuffix("_job"): f for name, f in found.items() if list(inspect.signature(f).parameters)[:2] == ["spark", "base_dir"]}
+
 
+JOBS = {name: job for module in MODULES for name, job in jobs_of(module).items()}
 
 # The operator inventory by operator name, each mapped to the job that exercises it.
 OPERATOR_JOBS = {

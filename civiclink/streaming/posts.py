@@ -50,22 +50,25 @@ def new_first_copies(updates: DataFrame) -> DataFrame:
         "post_id", *[F.col(f"first.{c}").alias(c) for c in ("created_at", "received_at", "author", "lang", "text")])
 
 
-def hourly_counts(firsts: DataFrame) -> DataFrame:
-    """Posts per UTC hour of creation and language, from the first copy of each post."""
-    return (firsts.groupBy(F.window("first.created_at", "1 hour").alias("w"), F.col("first.lang").alias("lang"))
+def new_hourly_counts(updates: DataFrame) -> DataFrame:
+    """Posts per UTC hour of creation and language that one micro-batch of first_copy_updates adds."""
+    return (new_first_copies(updates).groupBy(F.window("created_at", "1 hour").alias("w"), "lang")
             .agg(F.count("*").alias("posts"))
             .select(F.col("w.start").alias("window_start"), "lang", "posts"))
 
 
 def author_posts(posts: DataFrame) -> DataFrame:
-    """First and last creation time of each (author, post_id), over all copies."""
-    return posts.groupBy("author", "post_id").agg(F.min("created_at").alias("first_post"), F.max("created_at").alias("last_post"))
+    """First and last creation time of each (author, post_id), over all copies, and the first and latest
+    micro-batch in which one arrived."""
+    return posts.withColumn("_batch_time", F.current_timestamp()).groupBy("author", "post_id").agg(
+        F.min("created_at").alias("first_post"), F.max("created_at").alias("last_post"),
+        F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen"))
 
 
-def author_activity(author_posts: DataFrame) -> DataFrame:
-    """Distinct posts and first and last creation time per author."""
-    return author_posts.groupBy("author").agg(
-        F.count("*").alias("posts"), F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"))
+def new_author_activity(updates: DataFrame) -> DataFrame:
+    """What one micro-batch of author_posts adds to each author: new posts, first and last creation time."""
+    return updates.groupBy("author").agg(
+        F.count_if(F.col("first_seen") == F.col("last_seen")).alias("posts"), F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"))
 
 
 def mention_phrases(roster: DataFrame) -> DataFrame:
@@ -148,13 +151,13 @@ def post_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_counts_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
-    firsts = first_copy_updates(_posts(spark, base_dir)).select("post_id", "first")
-    return hourly_counts(runner.run_upsert(spark, firsts, "post-counts", ["post_id"]))
+    added = runner.run_batches(spark, first_copy_updates(_posts(spark, base_dir)), "post-counts", new_hourly_counts, output_mode="update")
+    return added.groupBy("window_start", "lang").agg(F.sum("posts").alias("posts"))
 
 
 def post_author_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    posts = author_posts(_posts(spark, base_dir))
-    return author_activity(runner.run_upsert(spark, posts, "post-authors", ["author", "post_id"]))
+    added = runner.run_batches(spark, author_posts(_posts(spark, base_dir)), "post-authors", new_author_activity, output_mode="update")
+    return added.groupBy("author").agg(F.sum("posts").alias("posts"), F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"))
 
 
 def post_member_mentions_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,3 +180,21 @@ def test_sentiment_of_mentions(spark):
     table = spark.createDataFrame([(i, t, t, "@a", "en", x) for i, x in enumerate(texts)], SCHEMAS["posts"])
     roster = spark.createDataFrame([(1, "Lee, Kim")], "line_no long, full_name string")
     assert [tuple(r) for r in posts.member_sentiment(table, roster).collect()] == [(1, "kim lee", 4, 2, 1, 1, 0.5)]
+
+
+def test_stored_counts_after_late_posts_and_restarts(spark, scratch):
+    """Made-up posts in three files, each read by a run of its own: the log holds totals, not posts."""
+    t = dt.datetime(2025, 1, 1)
+    post = lambda i, hour, at, author: (i, t + dt.timedelta(hours=hour), t + dt.timedelta(days=at), author, "en", "x")
+    files = [[post(1, 5, 1, "@a"), post(2, 5, 2, "@a"), post(3, 9, 3, "@b")], [post(1, 5, 4, "@a"), post(4, 2, 5, "@a")], [post(5, 5, 6, "@b"), post(4, 2, 7, "@a")]]
+    for n, rows in enumerate(files):
+        _land(spark, rows, f"{scratch}/landing", f"part{n}")
+        for name, updates, added in (("hours", posts.first_copy_updates, posts.new_hourly_counts), ("authors", posts.author_posts, posts.new_author_activity)):
+            stream = runner.file_stream(spark, f"{scratch}/landing/*", SCHEMAS["posts"], max_files_per_trigger=1)
+            runner.start_upsert_log(updates(stream), f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", runner.AVAILABLE_NOW, transform=added).awaitTermination()
+    hours = spark.read.parquet(f"{scratch}/hours").groupBy("window_start").sum("posts").collect()
+    assert {(r[0], r[1]) for r in hours} == {(t + dt.timedelta(hours=h), n) for h, n in ((5, 3), (9, 1), (2, 1))}
+    log = spark.read.parquet(f"{scratch}/authors")
+    assert log.groupBy("author", "batch_id").count().where("count > 1").collect() == []
+    authors = log.groupBy("author").agg(F.sum("posts"), F.min("first_post"), F.max("last_post")).collect()
+    assert {tuple(r) for r in authors} == {("@a", 3, t + dt.timedelta(hours=2), t + dt.timedelta(hours=5)), ("@b", 2, t + dt.timedelta(hours=5), t + dt.timedelta(hours=9))}
