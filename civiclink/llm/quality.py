@@ -41,19 +41,18 @@ def let(value: Column, use) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Number of words inside three-word windows that occur at least twice in ``words``.
 
-    Every window becomes one number, its hash with its position in the low bits, so that a plain
-    sort brings equal windows together and still tells where they are.
+    A sort by hash brings equal windows together; neighbours with one hash are compared word by word.
     """
-    def count(bits: Column) -> Column:
-        cut = lambda code: F.call_function("shiftright", code, bits)
-        code = lambda i: F.coalesce(F.call_function("shiftleft", cut(F.xxhash64(
-            F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))), bits).bitwiseOR(i.cast("long")), F.lit(0))
-        codes = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), code))
-        twice = let(codes, lambda c: F.filter(c, lambda x, i: (cut(x) == cut(F.get(c, i - 1))) | (cut(x) == cut(F.get(c, i + 1)))))
-        place = lambda x: x - F.call_function("shiftleft", cut(x), bits)
-        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(place(x), place(x) + 1, place(x) + 2)))))
-
-    return F.when(F.size(words) < 3, 0).otherwise(let(F.length(F.bin(F.size(words))), count)).cast("long")
+    window = lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place"))
+
+    def same(x: Column, y: Column) -> Column:
+        equal = lambda k: F.get(words, x["place"] + k) == F.get(words, y["place"] + k)
+        return F.coalesce((x["hash"] == y["hash"]) & equal(0) & equal(1) & equal(2), F.lit(False))
+
+    found = let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)),
+                lambda c: F.filter(c, lambda x, i: same(x, F.get(c, i - 1)) | same(x, F.get(c, i + 1))))
+    places = F.flatten(F.transform(found, lambda x: F.array(x["place"], x["place"] + 1, x["place"] + 2)))
+    return F.when(F.size(words) < 3, 0).otherwise(F.size(F.array_distinct(places))).cast("long")
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -38,3 +38,12 @@ def test_policy_and_ablation(spark):
     assert rules["capitals"] == (2, 1, 3)
     assert set(rules) == set(quality.RULES)
     assert ablation(ledger(docs.limit(0))).agg(F.sum("kept_without")).first()[0] == 0
+
+
+def test_windows_with_one_hash_are_told_apart(spark, monkeypatch):
+    """In very long texts different windows share a hash; here all do that begin with the same word."""
+    real = F.xxhash64
+    monkeypatch.setattr(quality.F, "xxhash64", lambda first, *others: real(first))
+    text = " ".join(f"a b{i} c{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text), (2, text + " x y z x y z")], "doc_id long, text string")
+    assert {r.doc_id: r.n_repeat_words for r in quality.ledger(docs).collect()} == {1: 0, 2: 6}
