@@ -135,8 +135,9 @@ def vote_likelihood(votes: DataFrame, member: str, weight: float = 10.0) -> Data
     ``votes`` holds (member, roll_call_id, side, day, question). The chamber's share of yes votes on
     earlier roll calls with the same question is where a member starts; the member's own earlier votes
     on that question move the estimate away from it. ``weight`` says how many votes the start counts
-    for, and how many even roll calls the chamber's share starts from. Votes of the same day, of later
-    days and without a day inform no prediction, and a vote without a day gets one half.
+    for, and how many even roll calls the chamber's share starts from. How well such estimates did on earlier
+    days decides how far they are trusted; without any merit the share of all earlier yes votes is left. Votes of
+    the same day, of later days and without a day inform no prediction, and a vote without a day gets one half.
     """
     calls = votes.groupBy("roll_call_id").agg(F.min("day").alias("day"), F.min("question").alias("question"))
     cells = (vote_matrix(votes, member).join(calls, "roll_call_id")
@@ -154,7 +155,23 @@ def vote_likelihood(votes: DataFrame, member: str, weight: float = 10.0) -> Data
     own = Window.partitionBy(member, "question").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     past = dated.select("*", F.count("yes").over(own).alias("past_votes"), F.coalesce(F.sum("yes").over(own), F.lit(0)).alias("past_yes"))
     known = past.join(days, past["question"].eqNullSafe(days["_question"]) & (F.col("day") == F.col("_day")))
-    p_yes = (F.col("past_yes") + weight * F.col("start")) / (F.col("past_votes") + weight)
+    guess = (F.col("past_yes") + weight * F.col("start")) / (F.col("past_votes") + weight)
+    known = _trusted(known.withColumn("guess", guess), weight)
     vote = F.when(F.col("yes") == 1, "yes").otherwise("no").alias("vote")
     undated = cells.where(F.col("day").isNull()).select(member, "roll_call_id", F.lit(0).cast("long").alias("past_votes"), F.lit(0.5).alias("p_yes"), vote)
-    return known.select(member, "roll_call_id", "past_votes", p_yes.alias("p_yes"), vote).unionByName(undated)
+    return known.select(member, "roll_call_id", "past_votes", "p_yes", vote).unionByName(undated)
+
+
+def _trusted(known: DataFrame, weight: float) -> DataFrame:
+    """``known`` (day, yes, guess) with p_yes: the guess drawn towards the base rate of earlier days, by the least
+    squares factor that would have served best on earlier days."""
+    # These windows run over one row a day.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
+    rates = known.groupBy("day").agg(F.sum("yes").alias("yes"), F.count("*").alias("n")).select(
+        F.col("day").alias("_rated"), ((so_far("yes") + weight / 2) / (so_far("n") + weight)).alias("base"))
+    rated = known.join(rates, F.col("day") == F.col("_rated")).drop("_rated")
+    lean = F.col("guess") - F.col("base")
+    merits = rated.groupBy("day").agg(F.sum(lean * (F.col("yes") - F.col("base"))).alias("right"), F.sum(lean * lean).alias("all")).select(
+        F.col("day").alias("_judged"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), so_far("right") / (so_far("all") + 1))).alias("trust"))
+    return rated.join(merits, F.col("day") == F.col("_judged")).withColumn("p_yes", F.col("base") + F.col("trust") * lean)
