@@ -120,11 +120,13 @@ def composite_label(name, party, state) -> Column:
 
 def trigrams(column) -> Column:
     """Distinct three-character substrings of a text; empty for texts shorter than three."""
-    c = _col(column)
-    n = F.length(c)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-                        lambda i: F.substring(c, i, 3))
-    return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    def grams(c: Column) -> Column:
+        n = F.length(c)
+        pieces = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(c, i, 3))
+        return F.when(n >= 3, F.array_distinct(pieces)).otherwise(F.array().cast("array<string>"))
+
+    # As the variable of a function, the text is worked out once instead of once per piece.
+    return F.get(F.transform(F.array(_col(column)), grams), F.lit(0))
 
 
 def written_date(column, forms: dict[str, str]) -> Column:

@@ -201,9 +201,13 @@ def index_latest(pages: DataFrame) -> DataFrame:
     """(page_id, url, latest_id): the first td's trimmed text as a 32-bit integer, else null."""
     index = pages.where(F.col("url").endswith("/index.asp")).select("page_id", "url", "body")
     cells = index.mapInPandas(_index_batches, "page_id long, url string, first_cell string")
-    text = F.regexp_replace(F.col("first_cell"), r"(?U)^\s+|\s+$", "")
-    latest = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
-    return cells.select("page_id", "url", latest.alias("latest_id"))
+    return cells.select("page_id", "url", cell_number(F.col("first_cell")).alias("latest_id"))
+
+
+def cell_number(cell: Column) -> Column:
+    """A cell's trimmed text as a 32-bit integer, else null."""
+    text = F.regexp_replace(cell, r"(?U)^\s+|\s+$", "")
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 # Roll-call ids expanded from one row at a time.
@@ -286,6 +290,38 @@ def vote_page_pairs(pages: DataFrame, limit: int = VOTE_PAIR_LIMIT) -> DataFrame
         lambda it: _pair_batches(it, limit), "page_id long, position long, label string, vote string")
 
 
+def _has_rows(kind: str, body: str) -> bool:
+    if kind == KIND_ROSTER:
+        cells = markup.roster_cells(body, False) or []
+        return any(name is not None for name in cells[:len(cells) // 3 * 3:3])
+    if kind == KIND_MENU:
+        return any(len(row["cells"]) >= 5 for row in markup.menu_rows(body))
+    return any(True for _ in markup.vote_pairs(body, 1))
+
+
+def _content_batches(batches):
+    for pdf in batches:
+        pages = list(zip(pdf["kind"], pdf["html"]))
+        yield pd.DataFrame({
+            "page_id": pdf["page_id"], "closed": pdf["closed"],
+            "found": [votes if html is None else kind != KIND_INDEX and _has_rows(kind, html) for (kind, html), votes in zip(pages, pdf["votes"])],
+            "first_cell": pd.Series([markup.first_cell_text(html) if html is not None and kind == KIND_INDEX else None for kind, html in pages], dtype="object")})
+
+
+def page_content(pages: DataFrame) -> DataFrame:
+    """(page_id, content, closed) of every status-200 page of a known kind, in one pass over the bodies.
+
+    ``content`` tells whether the reader for the page's kind finds a row, ``closed`` whether an XML page
+    closes its root element (null for other kinds). XML never leaves the JVM.
+    """
+    kind, body, xml = page_kind(F.col("url")), F.col("body"), F.col("kind") == KIND_XML
+    known = pages.where(F.col("status") == 200).withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "page_id", "kind", F.when(~xml, F.coalesce(body, F.lit(""))).alias("html"), F.when(xml, F.size(xml_elements(F.coalesce(body, F.lit("")), "recorded-vote")) > 0).alias("votes"),
+        F.when(xml, xml_root_closed(body)).alias("closed"))
+    read = known.mapInPandas(_content_batches, "page_id long, closed boolean, found boolean, first_cell string")
+    return read.select("page_id", (F.col("found") | cell_number(F.col("first_cell")).isNotNull()).alias("content"), "closed")
+
+
 def vote_links(menu: DataFrame, pages: DataFrame) -> DataFrame:
     """Menu rows with a link: menu_page_id, roll_call_id, url, vote_page_id (the latest
     status-200 fetch of that url, or null)."""

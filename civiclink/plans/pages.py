@@ -89,27 +89,11 @@ def quarantine(pages: DataFrame) -> DataFrame:
                          extract.page_kind(F.col("url")).alias("kind"))
     latest = extract.latest_successful(pages).select("page_id", F.lit(True).alias("latest"))
 
-    usable = pages.where((F.col("status") == 200) & extract.page_kind(F.col("url")).isNotNull())
-    by_kind = {k: usable.where(extract.page_kind(F.col("url")) == k)
-               for k in (extract.KIND_ROSTER, extract.KIND_INDEX, extract.KIND_XML,
-                         extract.KIND_MENU, extract.KIND_VOTE_PAGE)}
-    with_content = (
-        extract.roster_groups(by_kind[extract.KIND_ROSTER]).select("page_id")
-        .union(extract.index_latest(by_kind[extract.KIND_INDEX])
-               .where(F.col("latest_id").isNotNull()).select("page_id"))
-        .union(extract.xml_recorded_votes(by_kind[extract.KIND_XML]).select("page_id"))
-        .union(extract.menu_rows(by_kind[extract.KIND_MENU]).select("page_id"))
-        .union(extract.vote_page_pairs(by_kind[extract.KIND_VOTE_PAGE]).select("page_id"))
-        .distinct().select("page_id", F.lit(True).alias("content")))
-    closed = (by_kind[extract.KIND_XML]
-              .select("page_id", extract.xml_root_closed(F.col("body")).alias("closed")))
-
-    flagged = kinds.join(latest, "page_id", "left").join(with_content, "page_id", "left") \
-        .join(closed, "page_id", "left")
+    flagged = kinds.join(latest, "page_id", "left").join(extract.page_content(pages), "page_id", "left")
     reason = (F.when(F.col("status") != 200, "status")
               .when(F.col("kind").isNull(), "unknown_kind")
               .when(F.col("latest").isNull(), "duplicate")
-              .when(F.col("content").isNull(), "no_content")
+              .when(~F.col("content"), "no_content")
               .when((F.col("kind") == extract.KIND_XML) & ~F.col("closed"), "truncated"))
     return flagged.select("page_id", "url", reason.alias("reason")).where(F.col("reason").isNotNull())
 

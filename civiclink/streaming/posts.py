@@ -11,11 +11,11 @@ a business rule allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclink.functions.text import text_mentions, trigrams
-from civiclink.session import work_dir
+from civiclink.session import stored, work_dir
 from civiclink.sources.tables import read_table
 from civiclink.streaming import runner
 
@@ -102,16 +102,22 @@ def mentioned(posts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
-    """Distinct posts mentioning each member's phrase in their lower-cased text."""
-    phrases = mention_phrases(roster)
-    text = F.lower("text")
+    """(line_no, phrase, post_id, text): each post once beside every member whose phrase its lower-cased
+    text contains. As a stream it remembers only these pairs, not every post.
+
+    Phrases are written first, because the files tell Spark their true size: a streaming plan is never
+    revised, and without that size it would shuffle every text once per trigram.
+    """
+    phrases = stored(mention_phrases(roster), "phrases")
     grams = (posts.where(F.col("text").isNotNull())
-             .select("post_id", text.alias("low"), F.explode(trigrams(text)).alias("gram")))
-    hits = (grams.join(phrases, "gram")
-            .where(F.col("low").contains(F.col("phrase")))
-            .select("line_no", "phrase", "post_id")
-            .dropDuplicates(["line_no", "post_id"]))
-    return hits.groupBy("line_no", "phrase").agg(F.count("*").alias("posts"))
+             .select("post_id", "text", F.lower("text").alias("low"), F.explode(trigrams(F.lower("text"))).alias("gram")))
+    return (grams.join(phrases, "gram").where(F.col("low").contains(F.col("phrase")))
+            .select("line_no", "phrase", "post_id", "text").dropDuplicates(["line_no", "post_id"]))
+
+
+def new_mention_counts(mentions: DataFrame) -> DataFrame:
+    """Posts about each member that one micro-batch of member_mentions adds."""
+    return mentions.groupBy("line_no", "phrase").agg(F.count("*").alias("posts"))
 
 
 def preview_batches(path: str, rows: int = PREVIEW_ROWS):
@@ -162,9 +168,9 @@ def post_author_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 def post_member_mentions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     roster = read_table(spark, base_dir, "house_members")
-    out = runner.run_upsert(spark, member_mentions(_posts(spark, base_dir), roster), "post-mentions",
-                            ["line_no"])
-    return out.select("line_no", "phrase", "posts")
+    added = runner.run_batches(spark, member_mentions(_posts(spark, base_dir), roster), "post-mentions", new_mention_counts,
+                               schema="line_no long, phrase string, posts long")
+    return added.groupBy("line_no", "phrase").agg(F.sum("posts").alias("posts"))
 
 
 def post_batch_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,37 +202,82 @@ NEGATIVE_WORDS = (
 )
 
 
+# Standard errors that a learned word's odds must lie from even ones.
+LEAST_Z = 4.0
+# Weakest polarity worth a score.
+LEAST_POLARITY = 0.3
+
+
+def post_words(text: Column) -> Column:
+    """Lower-cased runs of letters and digits, with empty strings where a text starts or ends with other signs."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+
+
 def sentiment_score(text_col: str = "text") -> F.Column:
     """Sum of word polarities of a text (0 when no scored word occurs); JVM-side, no join."""
     lexicon = F.create_map(*[x for w in POSITIVE_WORDS for x in (F.lit(w), F.lit(1))],
                            *[x for w in NEGATIVE_WORDS for x in (F.lit(w), F.lit(-1))])
-    words = F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+")
-    scores = F.transform(words, lambda w: F.coalesce(F.element_at(lexicon, w), F.lit(0)))
+    scores = F.transform(post_words(F.col(text_col)), lambda w: F.coalesce(F.element_at(lexicon, w), F.lit(0)))
     return F.aggregate(scores, F.lit(0), lambda acc, v: acc + v)
 
 
-def member_sentiment(posts: DataFrame, roster: DataFrame) -> DataFrame:
+def member_sentiment(posts: DataFrame, roster: DataFrame, polarities: DataFrame | None = None) -> DataFrame:
     """Per member mentioned: distinct posts, how many score positive, negative and neutral, and
-    the mean score."""
-    phrases = mention_phrases(roster)
-    text = F.lower("text")
-    scored = (posts.where(F.col("text").isNotNull())
-              .select("post_id", text.alias("low"), sentiment_score().alias("score")))
-    hits = (scored.select("post_id", "low", "score", F.explode(trigrams(F.col("low"))).alias("gram"))
-            .join(phrases, "gram")
-            .where(F.col("low").contains(F.col("phrase")))
-            .select("line_no", "phrase", "post_id", "score")
-            .dropDuplicates(["line_no", "post_id"]))
-    return hits.groupBy("line_no", "phrase").agg(
-        F.count("*").alias("posts"),
-        F.count(F.when(F.col("score") > 0, 1)).alias("positive"),
-        F.count(F.when(F.col("score") < 0, 1)).alias("negative"),
-        F.count(F.when(F.col("score") == 0, 1)).alias("neutral"),
-        F.avg("score").alias("mean_score"))
+    the mean score. ``polarities`` (word, polarity) adds learned words to the listed ones."""
+    return mean_tones(new_tones(member_mentions(posts, roster), polarities))
+
+
+def new_tones(mentions: DataFrame, polarities: DataFrame | None = None) -> DataFrame:
+    """Posts, their kinds and their summed score for each member that one micro-batch of member_mentions adds."""
+    scored = mentions.withColumn("score", sentiment_score().cast("double"))
+    if polarities is not None:
+        words = mentions.select("line_no", "post_id", F.explode(post_words(F.col("text"))).alias("word"))
+        learned = words.join(polarities, "word").groupBy("line_no", "post_id").agg(F.sum("polarity").alias("learned"))
+        scored = (scored.join(learned, ["line_no", "post_id"], "left")
+                  .withColumn("score", F.col("score") + F.coalesce("learned", F.lit(0.0))))
+    score = F.col("score")
+    return scored.groupBy("line_no", "phrase").agg(
+        F.count("*").alias("posts"), F.count_if(score > 0).alias("positive"), F.count_if(score < 0).alias("negative"),
+        F.count_if(score == 0).alias("neutral"), F.sum("score").alias("total"))
+
+
+def mean_tones(tones: DataFrame) -> DataFrame:
+    """The stored additions of new_tones as one row per member."""
+    kinds = ("posts", "positive", "negative", "neutral")
+    return tones.groupBy("line_no", "phrase").agg(*[F.sum(k).alias(k) for k in kinds], (F.sum("total") / F.sum("posts")).alias("mean_score"))
+
+
+def learned_polarities(posts: DataFrame, least_z: float = LEAST_Z, least: float = LEAST_POLARITY) -> DataFrame:
+    """(word, polarity): words that keep company with the listed words of one side, from -1 to 1.
+
+    Posts that lean one way by the listed words stand in for labelled ones. A word's polarity comes
+    from the log ratio of its odds in kind and in angry posts, each post counting a word once. The
+    ratio is taken within each language and then averaged by certainty, as words of a language in
+    which people complain more would all look angry otherwise. Words stay if their ratio lies
+    ``least_z`` standard errors from zero and their polarity reaches ``least``; listed words have their
+    score already. Posts without a language, or leaning neither way, teach nothing.
+    """
+    leaning = (posts.where(F.col("text").isNotNull() & (F.col("lang") != "und")).dropDuplicates(["post_id"])
+               .select("lang", F.array_distinct(post_words(F.col("text"))).alias("words"), F.sign(sentiment_score()).alias("side")).where("side != 0"))
+    kind, angry = F.count_if(F.col("side") > 0), F.count_if(F.col("side") < 0)
+    sides = leaning.groupBy("lang").agg(kind.alias("kind_posts"), angry.alias("angry_posts")).where("kind_posts > 0 and angry_posts > 0")
+    listed = F.array(*[F.lit(w) for w in ("", *POSITIVE_WORDS, *NEGATIVE_WORDS)])
+    counts = (leaning.select("lang", "side", F.explode(F.array_except("words", listed)).alias("word"))
+              .groupBy("lang", "word").agg(kind.alias("kind"), angry.alias("angry")).join(sides, "lang"))
+    # Half a post is added to every count, so that a word seen on one side only has finite odds.
+    cells = [F.col("kind") + 0.5, F.col("kind_posts") - F.col("kind") + 0.5, F.col("angry") + 0.5, F.col("angry_posts") - F.col("angry") + 0.5]
+    ratio = F.log(cells[0] * cells[3] / (cells[1] * cells[2]))
+    certainty = 1 / sum((1 / c for c in cells), F.lit(0.0))
+    words = counts.groupBy("word").agg((F.sum(ratio * certainty) / F.sum(certainty)).alias("ratio"), F.sum(certainty).alias("certainty"))
+    polarity = F.tanh(F.col("ratio") / 2)
+    return (words.where((F.abs("ratio") * F.sqrt("certainty") >= least_z) & (F.abs(polarity) >= least))
+            .select("word", polarity.alias("polarity")))
 
 
 def post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tone of the posts about each member. Word polarities are learned from all posts at hand when the stream starts."""
     roster = read_table(spark, base_dir, "house_members")
-    out = runner.run_upsert(spark, member_sentiment(_posts(spark, base_dir), roster), "post-sentiment",
-                            ["line_no"])
-    return out.select("line_no", "phrase", "posts", "positive", "negative", "neutral", "mean_score")
+    polarities = stored(learned_polarities(read_table(spark, base_dir, "posts")), "polarities")
+    added = runner.run_batches(spark, member_mentions(_posts(spark, base_dir), roster), "post-sentiment", lambda batch: new_tones(batch, polarities),
+                               schema="line_no long, phrase string, posts long, positive long, negative long, neutral long, total double")
+    return mean_tones(added)

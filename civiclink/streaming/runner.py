@@ -106,14 +106,16 @@ def run_upsert(spark: SparkSession, df: DataFrame, name: str, keys: list[str],
 
 
 def run_batches(spark: SparkSession, df: DataFrame, name: str, transform, output_mode: str = "append",
-                trigger: dict | None = None) -> DataFrame:
+                trigger: dict | None = None, schema: str | None = None) -> DataFrame:
     """Run a stream to completion, writing ``transform`` of each micro-batch to its own
-    partition, and read every written row (with its batch_id)."""
+    partition, and read every written row (with its batch_id). A stream that may write no row
+    at all needs the ``schema`` of its rows."""
     folder = work_dir(spark, name)
     query = start_upsert_log(df, f"{folder}/log", f"{folder}/checkpoint", trigger or AVAILABLE_NOW,
                              output_mode=output_mode, transform=transform)
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/log")
+    reader = spark.read.schema(f"{schema}, batch_id long") if schema else spark.read
+    return reader.parquet(f"{folder}/log")
 
 
 def start_console_preview(df: DataFrame, rows: int = 10, trigger: dict | None = None) -> StreamingQuery:

@@ -71,6 +71,12 @@ def test_donor_lines_use_tuple_form(spark):
     assert files.donor_lines(df).first()["line"] == "(Oak, Ann,CompactBuffer(A, B, C))"
 
 
+def test_donor_lines_stay_on_one_line(spark):
+    """The line breaks are made up for the test."""
+    df = spark.createDataFrame([("Oak,\r\nAnn", ["A\nB", "C"])], "full_name string, donors array<string>")
+    assert files.donor_lines(df).first()["line"] == "(Oak, Ann,CompactBuffer(A B, C))"
+
+
 def test_tuple_line_writes_null_as_text(spark):
     df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
     assert df.select(delimited.tuple_line("x", "y", "z").alias("l")).first()["l"] == "(a,null,c)"

@@ -182,6 +182,28 @@ def test_sentiment_of_mentions(spark):
     assert [tuple(r) for r in posts.member_sentiment(table, roster).collect()] == [(1, "kim lee", 4, 2, 1, 1, 0.5)]
 
 
+def test_sentiment_learns_words_from_their_company(spark):
+    """Made-up posts: 'zorple' comes with kind words, 'grumf' with angry ones, 'bill' with both."""
+    t = dt.datetime(2025, 1, 1)
+    texts = ["Zorple bill, thanks", "grumf bill: shame"] * 40 + ["kim lee zorple", "kim lee grumf", "Kim Lee bill", None, ""]
+    table = spark.createDataFrame([(i, t, t, "@a", "en", x) for i, x in enumerate(texts)], SCHEMAS["posts"])
+    roster = spark.createDataFrame([(1, "Lee, Kim")], "line_no long, full_name string")
+    learned = posts.learned_polarities(table)
+    got = {r.word: r.polarity for r in learned.collect()}
+    assert set(got) == {"zorple", "grumf"} and got["zorple"] > 0.9 and got["grumf"] < -0.9
+    row = posts.member_sentiment(table, roster, learned).first()
+    assert (row.posts, row.positive, row.negative, row.neutral) == (3, 1, 1, 1)
+    assert posts.learned_polarities(table.where("text like '%thanks'")).collect() == []
+    assert posts.learned_polarities(table.limit(0)).collect() == []
+
+
+def test_streams_without_any_mention(spark, scratch):
+    t = dt.datetime(2025, 1, 1)
+    spark.createDataFrame([(1, t, t, "@a", "en", "nobody")], SCHEMAS["posts"]).write.parquet(f"{scratch}/posts.parquet")
+    spark.createDataFrame([(1, "Lee, Kim", "Ohio", "1st")], SCHEMAS["house_members"]).write.parquet(f"{scratch}/house_members.parquet")
+    assert posts.post_member_mentions_stream(spark, scratch).collect() == posts.post_sentiment(spark, scratch).collect() == []
+
+
 def test_stored_counts_after_late_posts_and_restarts(spark, scratch):
     """Made-up posts in three files, each read by a run of its own: the log holds totals, not posts."""
     t = dt.datetime(2025, 1, 1)
