@@ -76,13 +76,14 @@ def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", max_bytes: i
     entries = directory(placed.select(F.col("_hash").alias("hash"), F.col("_size").alias("bytes")), max_bytes)
     depths = [r[0] for r in entries.select(F.length("cell")).distinct().collect()]  # 64 / STEP_BITS values at most
     known = entries.select("cell", "shard", F.col("bytes").alias("shard_bytes"), F.col("rows").alias("shard_rows"), "whole")
-    out = None
-    for depth in depths:
-        cells = broadcast_if_small(known.where(F.length("cell") == depth))
-        part = placed.join(cells, _bits(F.col("_hash"), depth) == F.col("cell"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
+    if not depths:
         return rows.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(0).cast("long"), "shard_rows": F.lit(0).cast("long")})
+    # Every row has its cell at one depth only, so one scan looks all depths up.
+    out = placed
+    for depth in depths:
+        cells = known.where(F.length("cell") == depth).select(F.col("cell").alias(f"_cell{depth}"), F.struct("shard", "shard_bytes", "shard_rows", "whole").alias(f"_entry{depth}"))
+        out = out.join(broadcast_if_small(cells), _bits(F.col("_hash"), depth) == F.col(f"_cell{depth}"), "left")
+    out = out.select("row", "_hash", "_size", F.coalesce(*[F.col(f"_entry{depth}") for depth in depths]).alias("_entry")).select("row", "_hash", "_size", "_entry.*")
     if not entries.where(~F.col("whole") & (F.col("rows") > 1)).isEmpty():
         crowded = ~F.col("whole") & (F.col("shard_rows") > 1)
         deal = Window.partitionBy("_hash", "_task").orderBy("_size").rowsBetween(Window.unboundedPreceding, 0)
@@ -90,6 +91,8 @@ def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", max_bytes: i
         # Equal rows have equal sizes, so every part holds as many as fit.
         split = split.withColumn("_part", F.floor((F.count("*").over(deal) - 1) / F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("_size")))))
         split = split.withColumn("shard", F.concat_ws(".", "shard", "_task", "_part"))
+        # Tasks may deal rows differently when they run again, so the parts are settled before they are counted.
+        split = split.checkpoint()
         total = split.groupBy("shard").agg(F.sum("_size").alias("shard_bytes"), F.count("*").alias("shard_rows"))
         out = out.where(~crowded).unionByName(split.drop("_part", "_task", "shard_bytes", "shard_rows").join(total, "shard"))
     return out.select("row.*", "shard", "shard_bytes", "shard_rows")
