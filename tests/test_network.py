@@ -116,3 +116,17 @@ def test_long_chain_is_one_component(spark):
     links = spark.range(5000).selectExpr("id as line_no", "explode(array(id, id + 1)) as donor")
     got = connected_components(links).agg(F.countDistinct("component"), F.max("component"), F.count("*")).first()
     assert tuple(got) == (1, 0, 5000)
+
+
+def test_pairs_are_final_where_they_are_counted(spark):
+    """Member pairs outnumber links by far, so they are neither shuffled nor added up; the links of a block
+    with too many are shared out, with the same result."""
+    from civiclink.operators.graph import shared_neighbour_pairs
+
+    links = spark.range(60).selectExpr("id as line_no", "explode(sequence(id % 3, 9, 1)) as donor")
+    pairs = shared_neighbour_pairs(links, min_shared=8, block=16)
+    above = pairs._jdf.queryExecution().executedPlan().toString().split("MapIn")[0]
+    assert "Exchange" not in above and "Aggregate" not in above
+    want = {(a, b, 10 - max(a % 3, b % 3)) for a in range(60) for b in range(a + 1, 60)}
+    assert {tuple(r) for r in pairs.collect()} == want
+    assert {tuple(r) for r in shared_neighbour_pairs(links, min_shared=8, block=16, tile_links=40).collect()} == want
