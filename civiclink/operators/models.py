@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclink.operators.ordinal import global_ordinal
-from civiclink.session import checkpoint_dir
+from civiclink.session import checkpoint_dir, stored
 
 # Rounds after which positions that still move are returned, marked as not converged.
 IDEAL_POINT_ROUNDS = 200
@@ -110,18 +110,23 @@ def voting_blocs(votes: DataFrame, member: str, clusters: int = 4, rank: int = 3
                  seed: int = 7) -> DataFrame:
     """(member, votes, bloc, x, y): members embedded by matrix factorisation of their yes/no
     votes, then grouped by k-means; x and y are the first two embedding coordinates."""
-    matrix = vote_matrix(votes, member)
+    matrix = stored(vote_matrix(votes, member), "vote-matrix")
+    counts = matrix.groupBy(member).agg(F.count("*").alias("votes"))
+    if matrix.isEmpty():
+        return counts.select(member, "votes", *[F.lit(None).cast(t).alias(c) for c, t in (("bloc", "int"), ("x", "double"), ("y", "double"))])
     calls = global_ordinal(matrix.select("roll_call_id").distinct(), "roll_call_id", "item")
-    ratings = matrix.join(calls, "roll_call_id").select(
-        F.col(member).cast("int").alias("user"), F.col("item").cast("int"), F.col("x").cast("float"))
+    # The factorisation takes 32-bit ids only; members with longer ones are numbered.
+    short = matrix.where(~F.col(member).between(-2**31, 2**31 - 1)).isEmpty()
+    ids = counts.select(member, F.col(member).alias("user")) if short else global_ordinal(counts.select(member), member, "user")
+    ratings = matrix.join(calls, "roll_call_id").join(ids, member).select(
+        F.col("user").cast("int"), F.col("item").cast("int"), F.col("x").cast("float"))
     als = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="user", itemCol="item", ratingCol="x",
               seed=seed, coldStartStrategy="drop")
     factors = als.fit(ratings).userFactors.select(
-        F.col("id").cast("long").alias(member), array_to_vector("features").alias("features"))
+        F.col("id").cast("long").alias("user"), array_to_vector("features").alias("features"))
     k = max(1, min(clusters, factors.count()))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="bloc").fit(factors)
-    assigned = model.transform(factors)
-    counts = matrix.groupBy(member).agg(F.count("*").alias("votes"))
+    assigned = model.transform(factors).join(ids, "user")
     coords = vector_to_array("features")
     return assigned.join(counts, member).select(
         member, "votes", F.col("bloc").cast("int"),

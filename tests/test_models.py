@@ -80,3 +80,12 @@ def test_senate_points_put_republicans_right(spark, sf001):
     pts = analysis.ideal_points(spark, sf001).where("chamber = 'senate'")
     means = {r["party"]: r["m"] for r in pts.groupBy("party").agg(F.avg("ideal_point").alias("m")).collect()}
     assert means["R"] > 0 > means["D"]
+
+
+def test_blocs_with_long_ids_and_without_votes(spark):
+    """Made-up votes: two camps of members whose ids exceed 32 bits; and no vote at all."""
+    votes = spark.range(20).selectExpr("id + 5000000000 as line_no", "explode(sequence(1, 30)) as roll_call_id", "if(id < 10, 1, -1) as side")
+    blocs = {r["line_no"] - 5_000_000_000: r["bloc"] for r in models.voting_blocs(votes, "line_no", clusters=2).collect()}
+    assert set(blocs) == set(range(20))
+    assert len({blocs[i] for i in range(10)}) == len({blocs[i] for i in range(10, 20)}) == 1 and blocs[0] != blocs[19]
+    assert models.voting_blocs(votes.where("false"), "line_no").collect() == []
