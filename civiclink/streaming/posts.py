@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclink.functions.text import text_mentions, trigrams
+from civiclink.functions.text import text_mentions
 from civiclink.session import stored, work_dir
 from civiclink.sources.tables import read_table
 from civiclink.streaming import runner
 
 PREVIEW_ROWS = 10
+# Members' phrases (some hundred bytes each) that are sent to every task; more are joined by shuffle.
+BROADCAST_PHRASES = 1_000_000
 
 
 def post_texts(posts: DataFrame) -> DataFrame:
@@ -72,12 +74,10 @@ def new_author_activity(updates: DataFrame) -> DataFrame:
 
 
 def mention_phrases(roster: DataFrame) -> DataFrame:
-    """(line_no, phrase, gram): 'given surname' lower-cased, and the trigram that blocks it.
+    """(line_no, phrase, given, surname): 'given surname' lower-cased, and its parts before and after the first space.
 
     surname = trimmed name up to its first comma; given = the text after it, trimmed, up to the
-    next space or comma. A phrase can only occur in a text holding all of its trigrams, so posts
-    are joined on one of them: the one fewest phrases share, which keeps the candidate pairs
-    down when many surnames begin alike.
+    next space or comma.
     """
     name = F.trim("full_name")
     surname = F.substring_index(name, ",", 1)
@@ -86,33 +86,50 @@ def mention_phrases(roster: DataFrame) -> DataFrame:
     phrase = F.lower(F.concat(given, F.lit(" "), surname))
     ok = (F.instr(name, ",") > 0) & (F.length(surname) > 0) & (F.length(given) > 0)
     phrases = roster.select("line_no", F.when(ok, phrase).alias("phrase")).where(F.col("phrase").isNotNull())
-    grams = phrases.select("line_no", "phrase", F.explode(trigrams(F.col("phrase"))).alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("phrases"))
-    return (grams.join(shared, "gram").groupBy("line_no", "phrase")
-            .agg(F.min_by("gram", F.struct("phrases", "gram")).alias("gram")))
+    first = F.substring_index("phrase", " ", 1)
+    return phrases.select("line_no", "phrase", first.alias("given"), F.substring(F.col("phrase"), F.length(first) + 2, F.length("phrase")).alias("surname"))
+
+
+def phrase_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
+    """The posts beside each member whose phrase their lower-cased text contains: line_no, phrase and the
+    post's columns, once for every place where the phrase stands.
+
+    A phrase stands where a word ends in the given name and the text after it starts with the surname. So
+    word ends are looked up among the given names, and only where one fits, beginnings of the following
+    text among the surnames. No text is compared with phrases that it does not contain, however many there are.
+
+    Phrases are written first, because a streaming plan is never revised: at most BROADCAST_PHRASES are
+    sent to every task, so that no text is shuffled.
+    """
+    phrases = stored(mention_phrases(roster), "phrases")
+    length = F.length("surname")
+    givens = phrases.groupBy("given").agg(F.min(length).alias("_shortest"), F.max(length).alias("_longest")).withColumnRenamed("given", "_given")
+    if phrases.count() <= BROADCAST_PHRASES:
+        phrases, givens = F.broadcast(phrases), F.broadcast(givens)
+    words = posts.where(F.col("text").isNotNull()).select("*", F.split(F.lower("text"), " ").alias("_words"))
+    # The last word has no text after it.
+    ends = F.flatten(F.transform(F.slice("_words", F.lit(1), F.size("_words") - 1), lambda w, i: F.transform(
+        F.when(w == "", F.array().cast("array<int>")).otherwise(F.sequence(F.lit(1), F.length(w))),
+        lambda k: F.struct(F.substring(w, k, F.length(w)).alias("end"), i.alias("i")))))
+    named = words.select("*", F.explode(ends).alias("_at")).select("*", F.col("_at.end").alias("_given")).join(givens, "_given")
+    after = named.withColumn("_after", F.array_join(F.slice("_words", F.col("_at.i") + 2, F.size("_words")), " "))
+    longest = F.least("_longest", F.length("_after"))
+    starts = F.when(longest >= F.col("_shortest"), F.transform(
+        F.sequence("_shortest", longest), lambda n: F.substring(F.col("_after"), F.lit(1), n)))
+    found = after.select(*posts.columns, F.col("_given").alias("given"), F.explode(starts).alias("surname"))
+    return found.join(phrases, ["given", "surname"]).select("line_no", "phrase", *posts.columns)
 
 
 def mentioned(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """Each post once beside every member whose phrase its lower-cased text contains: line_no and the
     post's columns."""
-    low = posts.where(F.col("text").isNotNull()).dropDuplicates(["post_id"])
-    grams = F.explode(trigrams(F.lower("text"))).alias("gram")
-    hits = low.select("*", grams).join(mention_phrases(roster), "gram").where(F.contains(F.lower("text"), F.col("phrase")))
-    return hits.dropDuplicates(["line_no", "post_id"]).select("line_no", *posts.columns)
+    return phrase_mentions(posts, roster).drop("phrase").dropDuplicates(["line_no", "post_id"])
 
 
 def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """(line_no, phrase, post_id, text): each post once beside every member whose phrase its lower-cased
-    text contains. As a stream it remembers only these pairs, not every post.
-
-    Phrases are written first, because the files tell Spark their true size: a streaming plan is never
-    revised, and without that size it would shuffle every text once per trigram.
-    """
-    phrases = stored(mention_phrases(roster), "phrases")
-    grams = (posts.where(F.col("text").isNotNull())
-             .select("post_id", "text", F.lower("text").alias("low"), F.explode(trigrams(F.lower("text"))).alias("gram")))
-    return (grams.join(phrases, "gram").where(F.col("low").contains(F.col("phrase")))
-            .select("line_no", "phrase", "post_id", "text").dropDuplicates(["line_no", "post_id"]))
+    text contains. As a stream it remembers only these pairs, not every post."""
+    return phrase_mentions(posts.select("post_id", "text"), roster).select("line_no", "phrase", "post_id", "text").dropDuplicates(["line_no", "post_id"])
 
 
 def new_mention_counts(mentions: DataFrame) -> DataFrame:

@@ -220,3 +220,15 @@ def test_stored_counts_after_late_posts_and_restarts(spark, scratch):
     assert log.groupBy("author", "batch_id").count().where("count > 1").collect() == []
     authors = log.groupBy("author").agg(F.sum("posts"), F.min("first_post"), F.max("last_post")).collect()
     assert {tuple(r) for r in authors} == {("@a", 3, t + dt.timedelta(hours=2), t + dt.timedelta(hours=5)), ("@b", 2, t + dt.timedelta(hours=5), t + dt.timedelta(hours=9))}
+
+
+def test_mentions_start_and_end_within_words(spark):
+    """Made-up posts: a phrase may start and end inside words, and a surname may have several. No post is
+    joined to phrases that merely share some letters with it."""
+    names = ["Lee, Ann", "van der Berg, Al X.", "Leesburg, Joann", "Lee", "Lee, Bo", "O  Dell, Di"]
+    roster = spark.createDataFrame(list(enumerate(names)), "line_no long, full_name string")
+    texts = ["JoAnn Leesburg", "ann  lee", "national van der bergen", "al van der", "di o  dell!", None, "", "bo le"]
+    tweets = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    hits = posts.mentioned(tweets, roster)
+    assert sorted((r.line_no, r.post_id) for r in hits.collect()) == [(0, 0), (1, 2), (2, 0), (5, 4)]
+    assert "gram" not in hits._jdf.queryExecution().optimizedPlan().toString()
