@@ -17,10 +17,12 @@ matched once:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclink.session import checkpoint_dir
+from civiclink.session import checkpoint_dir, stored
 from civiclink.functions.text import (
     name_tokens, roster_key, squash, state_qualifier, surname_term, tokens_needed, trigrams)
 
@@ -28,6 +30,8 @@ from civiclink.functions.text import (
 MIN_TOKEN_CHARS = 3
 # Distinct roster tokens (some tens of bytes each) that are sent to every task; more are joined by shuffle.
 BROADCAST_TOKENS = 500_000
+# Scoring tokens of a roster row up to which all of its sets of tokens are written out.
+SET_TOKENS = 8
 
 
 # ---------------------------------------------------------------------------------------------
@@ -140,8 +144,8 @@ def token_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "sq
 
     ``texts`` holds distinct squashed texts; ``roster_tokens`` comes from roster_match_tokens.
     A score counts the roster row's tokens of three or more characters that occur in the text,
-    each entry of the token list separately. This pairs a text with every row sharing any token,
-    which diagnostics need (best scores below the threshold); matching uses qualifying_scores.
+    each entry of the token list separately. This pairs a text with every row sharing any token, so it
+    suits few rows only; matching uses qualifying_scores.
     """
     occurrences = _occurrences(roster_tokens)
     return (token_hits(texts, occurrences, text_col).join(occurrences, "token")
@@ -149,6 +153,42 @@ def token_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "sq
             .agg(F.count("*").cast("int").alias("score")))
 
 
+def token_sets(roster_tokens: DataFrame) -> DataFrame:
+    """(tokens, score): every set of scoring tokens that some roster row holds, as sorted text, and the highest
+    score that it gives. Names in common, such as a given name, are one set however many rows hold them."""
+    entries = (_occurrences(roster_tokens).groupBy("line_no", "token").agg(F.count("*").cast("int").alias("times"))
+               .groupBy("line_no").agg(F.sort_array(F.collect_list(F.struct("token", "times"))).alias("entries")))
+    none = F.array(F.struct(F.lit("").alias("tokens"), F.lit(0).alias("score")))
+    sets = F.aggregate("entries", none, lambda known, e: F.concat(known, F.transform(known, lambda k: F.struct(
+        F.concat(k["tokens"], F.lit(" "), e["token"]).alias("tokens"), (k["score"] + e["times"]).alias("score")))))
+    return (entries.select("entries").distinct().select(F.explode(sets).alias("s")).where("s.tokens != ''")
+            .groupBy("s.tokens").agg(F.max("s.score").alias("score")))
+
+
+def best_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "squashed") -> DataFrame:
+    """(text, best_score): the highest score of any roster row, for texts where one scores.
+
+    A text's tokens are put together one by one as long as some row holds them all, so a text meets each
+    set of tokens once, not every row that shares a name with it. Rows of more than SET_TOKENS tokens have
+    too many sets; the few there are are scored one by one.
+    """
+    scoring = F.size(F.array_distinct(F.filter("tokens", lambda t: F.length(t) >= MIN_TOKEN_CHARS)))
+    long_rows = roster_tokens.where(scoring > SET_TOKENS)
+    roster_tokens = roster_tokens.where(scoring <= SET_TOKENS)
+    hits = stored(token_hits(texts, _occurrences(roster_tokens), text_col).distinct(), "token-hits")
+    sets = stored(token_sets(roster_tokens), "token-sets")
+    found = [] if long_rows.isEmpty() else [token_scores(texts, long_rows, text_col).select(text_col, "score")]
+    held = hits.select(text_col, F.col("token").alias("last"), F.concat(F.lit(" "), "token").alias("tokens"))
+    while True:
+        held = stored(held.join(sets, "tokens"), "held-sets")
+        found.append(held.select(text_col, "score"))
+        if held.isEmpty():
+            break
+        held = held.join(hits, text_col).where("token > last").select(
+            text_col, F.col("token").alias("last"), F.concat("tokens", F.lit(" "), "token").alias("tokens"))
+    return reduce(DataFrame.unionByName, found).groupBy(text_col).agg(F.max("score").alias("best_score"))
+
+
 def qualifying_scores(texts: DataFrame, roster_tokens: DataFrame, text_col: str = "squashed") -> DataFrame:
     """Every (text, line_no, score) with score >= need, without pairing texts with every row that
     merely shares a common token.
@@ -188,16 +228,10 @@ def token_overlap_summary(texts: DataFrame, roster: DataFrame, text_col: str = "
     Columns: text_col, line_no, qualifying, best_score.
     """
     tokens = roster_match_tokens(roster)
+    per_text = qualifying_scores(texts, tokens, text_col).groupBy(text_col).agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("qualifying"), F.max("score").alias("best_score"))
     if exact_best:
-        scores = token_scores(texts, tokens, text_col)
-    else:
-        scores = qualifying_scores(texts, tokens, text_col)
-    scores = scores.join(tokens.select("line_no", "need"), "line_no")
-    per_text = scores.groupBy(text_col).agg(
-        F.min(F.when(F.col("score") >= F.col("need"), F.col("line_no"))).alias("line_no"),
-        F.count(F.when(F.col("score") >= F.col("need"), 1)).alias("qualifying"),
-        F.max("score").alias("best_score"),
-    )
+        per_text = best_scores(texts, tokens, text_col).join(per_text.drop("best_score"), text_col, "left")
     return (texts.select(text_col).join(per_text, text_col, "left")
             .select(text_col, "line_no",
                     F.coalesce("qualifying", F.lit(0)).cast("long").alias("qualifying"),

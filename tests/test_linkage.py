@@ -69,3 +69,15 @@ def test_summary_counts_every_qualifying_row(spark, roster):
     got = {r["recipient"]: (r["line_no"], r["qualifying"], r["best_score"])
            for r in linkage.recipient_summary(texts, roster).collect()}
     assert got == {"Lea Leah Birch": (10, 2, 2), "nobody": (None, 0, 0)}
+
+
+def test_best_scores_without_pairing_namesakes(spark):
+    """Texts and rows that share a given name are never paired, and repeated and many-worded names score as listed."""
+    names = [*(f"Ann Sur{i:03d}" for i in range(300)), "Bob Bob Lee Kit", " ".join(f"word{c}" for c in "abcdefghij")]
+    roster = spark.createDataFrame([(i, n, "CO") for i, n in enumerate(names)], "line_no long, full_name string, state string")
+    tokens = linkage.roster_match_tokens(roster)
+    texts = spark.createDataFrame([(t,) for t in ("annother", "annsur007", "bobby", "kitleebob", "wordbwordcworda", "none")], "squashed string")
+    assert {r[0]: r[1] for r in linkage.best_scores(texts, tokens).collect()} == {
+        "annother": 1, "annsur007": 2, "bobby": 2, "kitleebob": 4, "wordbwordcworda": 3}
+    # 'Ann' is one set for all 300 rows; each surname gives two more.
+    assert linkage.token_sets(tokens.where("line_no < 300")).count() == 601
