@@ -10,7 +10,7 @@ from civiclink.plans.donations import donors_by_member_frame, member_donor_links
 from civiclink.plans.house import NO_VOTES, YES_VOTES, resolve_votes
 from civiclink.session import stored, work_dir
 from civiclink.sources.tables import read_table
-from civiclink.streaming.posts import mentioned, sentiment_score
+from civiclink.streaming.posts import of_members, phrase_mentions, sentiment_score
 
 #: Words whose occurrence in a title or post, as part of any word, gives it that topic.
 TOPICS = ("tax", "immigration", "gun")
@@ -50,9 +50,11 @@ def member_pages(roster: DataFrame, parties: DataFrame, donations: DataFrame, vo
     rates = rates.groupBy("line_no").agg(*[
         F.max(F.when((F.col("sponsor_party") == party) & (F.col("topic") == topic), share)).alias(f"{name}_{topic}")
         for topic in topics for party, name in PARTIES.items()])
-    about = mentioned(posts, roster).select("line_no", sentiment_score().alias("tone"), topics_of(F.col("text")).alias("topics"))
-    tones = about.groupBy("line_no").agg(*[
-        F.avg(F.when(F.array_contains("topics", topic), F.col("tone"))).alias(f"{topic}_sentiment") for topic in topics])
+    # Posts are dealt out first: searching them takes far longer than reading, and one file may hold very many.
+    about = phrase_mentions(posts.select("post_id", "text").repartition("post_id"), roster).select(
+        "phrase", "post_id", sentiment_score().alias("tone"), topics_of(F.col("text")).alias("topics")).dropDuplicates(["phrase", "post_id"])
+    tones = of_members(about.groupBy("phrase").agg(*[
+        F.avg(F.when(F.array_contains("topics", topic), F.col("tone"))).alias(f"{topic}_sentiment") for topic in topics]), roster).drop("phrase")
     pages = global_ordinal(roster.select("line_no", "full_name"), "line_no", "member_id")
     for part in (parties.select("line_no", "party"), donors_by_member_frame(donations, roster).drop("full_name"), rates, tones):
         pages = pages.join(part, "line_no", "left")

@@ -91,8 +91,9 @@ def mention_phrases(roster: DataFrame) -> DataFrame:
 
 
 def phrase_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
-    """The posts beside each member whose phrase their lower-cased text contains: line_no, phrase and the
-    post's columns, once for every place where the phrase stands.
+    """The posts beside each phrase of a member that their lower-cased text contains: phrase and the post's
+    columns, once for every place where the phrase stands. Namesakes share a phrase, which is looked up once
+    for all of them; of_members tells whose it is.
 
     A phrase stands where a word ends in the given name and the text after it starts with the surname. So
     word ends are looked up among the given names, and only where one fits, beginnings of the following
@@ -101,7 +102,7 @@ def phrase_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     Phrases are written first, because a streaming plan is never revised: at most BROADCAST_PHRASES are
     sent to every task, so that no text is shuffled.
     """
-    phrases = stored(mention_phrases(roster), "phrases")
+    phrases = stored(mention_phrases(roster).drop("line_no").distinct(), "phrases")
     length = F.length("surname")
     givens = phrases.groupBy("given").agg(F.min(length).alias("_shortest"), F.max(length).alias("_longest")).withColumnRenamed("given", "_given")
     if phrases.count() <= BROADCAST_PHRASES:
@@ -117,24 +118,32 @@ def phrase_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     starts = F.when(longest >= F.col("_shortest"), F.transform(
         F.sequence("_shortest", longest), lambda n: F.substring(F.col("_after"), F.lit(1), n)))
     found = after.select(*posts.columns, F.col("_given").alias("given"), F.explode(starts).alias("surname"))
-    return found.join(phrases, ["given", "surname"]).select("line_no", "phrase", *posts.columns)
+    return found.join(phrases, ["given", "surname"]).select("phrase", *posts.columns)
+
+
+def of_members(found: DataFrame, roster: DataFrame) -> DataFrame:
+    """Rows about phrases as rows about members: line_no and the columns of ``found``, for each member with the phrase.
+
+    Posts are summed up by phrase before this step, or each would be repeated for all namesakes.
+    """
+    return found.join(mention_phrases(roster).select("line_no", "phrase"), "phrase").select("line_no", *found.columns)
 
 
 def mentioned(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """Each post once beside every member whose phrase its lower-cased text contains: line_no and the
     post's columns."""
-    return phrase_mentions(posts, roster).drop("phrase").dropDuplicates(["line_no", "post_id"])
+    return of_members(phrase_mentions(posts, roster).dropDuplicates(["phrase", "post_id"]), roster).drop("phrase")
 
 
 def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
-    """(line_no, phrase, post_id, text): each post once beside every member whose phrase its lower-cased
-    text contains. As a stream it remembers only these pairs, not every post."""
-    return phrase_mentions(posts.select("post_id", "text"), roster).select("line_no", "phrase", "post_id", "text").dropDuplicates(["line_no", "post_id"])
+    """(phrase, post_id, text): each post once beside every phrase of a member that its lower-cased text
+    contains. As a stream it remembers only these pairs, not every post."""
+    return phrase_mentions(posts.select("post_id", "text"), roster).dropDuplicates(["phrase", "post_id"])
 
 
-def new_mention_counts(mentions: DataFrame) -> DataFrame:
+def new_mention_counts(roster: DataFrame):
     """Posts about each member that one micro-batch of member_mentions adds."""
-    return mentions.groupBy("line_no", "phrase").agg(F.count("*").alias("posts"))
+    return lambda mentions: of_members(mentions.groupBy("phrase").agg(F.count("*").alias("posts")), roster)
 
 
 def preview_batches(path: str, rows: int = PREVIEW_ROWS):
@@ -185,7 +194,7 @@ def post_author_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 def post_member_mentions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     roster = read_table(spark, base_dir, "house_members")
-    added = runner.run_batches(spark, member_mentions(_posts(spark, base_dir), roster), "post-mentions", new_mention_counts,
+    added = runner.run_batches(spark, member_mentions(_posts(spark, base_dir), roster), "post-mentions", new_mention_counts(roster),
                                schema="line_no long, phrase string, posts long")
     return added.groupBy("line_no", "phrase").agg(F.sum("posts").alias("posts"))
 
@@ -241,21 +250,23 @@ def sentiment_score(text_col: str = "text") -> F.Column:
 def member_sentiment(posts: DataFrame, roster: DataFrame, polarities: DataFrame | None = None) -> DataFrame:
     """Per member mentioned: distinct posts, how many score positive, negative and neutral, and
     the mean score. ``polarities`` (word, polarity) adds learned words to the listed ones."""
-    return mean_tones(new_tones(member_mentions(posts, roster), polarities))
+    return mean_tones(new_tones(roster, polarities)(member_mentions(posts, roster)))
 
 
-def new_tones(mentions: DataFrame, polarities: DataFrame | None = None) -> DataFrame:
+def new_tones(roster: DataFrame, polarities: DataFrame | None = None):
     """Posts, their kinds and their summed score for each member that one micro-batch of member_mentions adds."""
-    scored = mentions.withColumn("score", sentiment_score().cast("double"))
-    if polarities is not None:
-        words = mentions.select("line_no", "post_id", F.explode(post_words(F.col("text"))).alias("word"))
-        learned = words.join(polarities, "word").groupBy("line_no", "post_id").agg(F.sum("polarity").alias("learned"))
-        scored = (scored.join(learned, ["line_no", "post_id"], "left")
-                  .withColumn("score", F.col("score") + F.coalesce("learned", F.lit(0.0))))
-    score = F.col("score")
-    return scored.groupBy("line_no", "phrase").agg(
-        F.count("*").alias("posts"), F.count_if(score > 0).alias("positive"), F.count_if(score < 0).alias("negative"),
-        F.count_if(score == 0).alias("neutral"), F.sum("score").alias("total"))
+    def tones(mentions: DataFrame) -> DataFrame:
+        scored = mentions.withColumn("score", sentiment_score().cast("double"))
+        if polarities is not None:
+            words = mentions.select("phrase", "post_id", F.explode(post_words(F.col("text"))).alias("word"))
+            learned = words.join(polarities, "word").groupBy("phrase", "post_id").agg(F.sum("polarity").alias("learned"))
+            scored = (scored.join(learned, ["phrase", "post_id"], "left")
+                      .withColumn("score", F.col("score") + F.coalesce("learned", F.lit(0.0))))
+        score = F.col("score")
+        return of_members(scored.groupBy("phrase").agg(
+            F.count("*").alias("posts"), F.count_if(score > 0).alias("positive"), F.count_if(score < 0).alias("negative"),
+            F.count_if(score == 0).alias("neutral"), F.sum("score").alias("total")), roster)
+    return tones
 
 
 def mean_tones(tones: DataFrame) -> DataFrame:
@@ -295,6 +306,6 @@ def post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tone of the posts about each member. Word polarities are learned from all posts at hand when the stream starts."""
     roster = read_table(spark, base_dir, "house_members")
     polarities = stored(learned_polarities(read_table(spark, base_dir, "posts")), "polarities")
-    added = runner.run_batches(spark, member_mentions(_posts(spark, base_dir), roster), "post-sentiment", lambda batch: new_tones(batch, polarities),
+    added = runner.run_batches(spark, member_mentions(_posts(spark, base_dir), roster), "post-sentiment", new_tones(roster, polarities),
                                schema="line_no long, phrase string, posts long, positive long, negative long, neutral long, total double")
     return mean_tones(added)

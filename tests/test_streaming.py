@@ -232,3 +232,12 @@ def test_mentions_start_and_end_within_words(spark):
     hits = posts.mentioned(tweets, roster)
     assert sorted((r.line_no, r.post_id) for r in hits.collect()) == [(0, 0), (1, 2), (2, 0), (5, 4)]
     assert "gram" not in hits._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_namesakes_do_not_multiply_posts(spark):
+    """Made-up posts about a name that 40 members bear: the search finds each post once, and all 40 get it."""
+    roster = spark.createDataFrame([(i, "Lee, Kim" if i % 2 else "Lee, Kim B.") for i in range(40)] + [(40, "Oak, Ann")], "line_no long, full_name string")
+    tweets = spark.createDataFrame([(i, "so Kim Lee") for i in range(5)] + [(5, "ann oak, kim lee")], "post_id long, text string")
+    assert posts.phrase_mentions(tweets, roster).count() == 7
+    assert sorted((r.line_no, r.post_id) for r in posts.mentioned(tweets, roster).collect()) == sorted([(m, p) for m in range(40) for p in range(6)] + [(40, 5)])
+    assert {(r.line_no, r.posts) for r in posts.member_sentiment(tweets, roster).collect()} == {(m, 6) for m in range(40)} | {(40, 1)}
