@@ -13,27 +13,30 @@ from pyspark.sql import functions as F
 from civiclink.session import work_dir
 from civiclink.sources.tables import read_table
 from civiclink.streaming import runner
-from civiclink.streaming.posts import first_copy_updates, mentioned, new_first_copies
+from civiclink.streaming.posts import first_copy_updates, new_first_copies, of_members, phrase_mentions
 
 PAUSE_HOURS = 24
 
 
-def merge_bursts(bursts: DataFrame) -> DataFrame:
-    """(line_no, burst_start, burst_end, posts) with all bursts of a member joined that lie less than
-    PAUSE_HOURS apart."""
-    by_start = Window.partitionBy("line_no").orderBy("burst_start", "burst_end")
+def merge_bursts(bursts: DataFrame, of: str = "line_no") -> DataFrame:
+    """(``of``, burst_start, burst_end, posts) with all bursts of a member, or of a phrase, joined that lie
+    less than PAUSE_HOURS apart."""
+    by_start = Window.partitionBy(of).orderBy("burst_start", "burst_end")
     last = F.max("burst_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     new = last.isNull() | (F.col("burst_start") >= last + F.expr(f"INTERVAL {PAUSE_HOURS} HOURS"))
     numbered = bursts.withColumn("new", new.cast("int")).withColumn("burst", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("line_no", "burst").agg(
+    return numbered.groupBy(of, "burst").agg(
         F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("posts").alias("posts")).drop("burst")
 
 
 def batch_bursts(roster: DataFrame):
-    """The bursts among the posts that are new in one micro-batch of first_copy_updates."""
+    """The bursts among the posts that are new in one micro-batch of first_copy_updates. They are the same
+    for all members with the same phrase, so posts are never repeated for namesakes."""
     def bursts(updates: DataFrame) -> DataFrame:
-        hits = mentioned(new_first_copies(updates), roster)
-        return merge_bursts(hits.select("line_no", F.col("created_at").alias("burst_start"), F.col("created_at").alias("burst_end"), F.lit(1).cast("long").alias("posts")))
+        new = new_first_copies(updates).select("post_id", "created_at", "text")
+        hits = phrase_mentions(new, roster).select("phrase", "post_id", "created_at").distinct()
+        single = hits.select("phrase", F.col("created_at").alias("burst_start"), F.col("created_at").alias("burst_end"), F.lit(1).cast("long").alias("posts"))
+        return of_members(merge_bursts(single, "phrase"), roster).drop("phrase")
     return bursts
 
 

@@ -241,3 +241,14 @@ def test_namesakes_do_not_multiply_posts(spark):
     assert posts.phrase_mentions(tweets, roster).count() == 7
     assert sorted((r.line_no, r.post_id) for r in posts.mentioned(tweets, roster).collect()) == sorted([(m, p) for m in range(40) for p in range(6)] + [(40, 5)])
     assert {(r.line_no, r.posts) for r in posts.member_sentiment(tweets, roster).collect()} == {(m, 6) for m in range(40)} | {(40, 1)}
+
+
+def test_bursts_of_namesakes_are_worked_out_once(spark, monkeypatch):
+    """Made-up posts about a name that 40 members bear: three posts are sorted into bursts, not 120."""
+    t = dt.datetime(2025, 1, 1)
+    sent = spark.createDataFrame([(i, t + dt.timedelta(hours=h), t, "@a", "en", "kim lee") for i, h in enumerate((0, 5, 60))], SCHEMAS["posts"])
+    roster = spark.createDataFrame([(i, "Lee, Kim") for i in range(40)], "line_no long, full_name string")
+    merge, rows = bursts.merge_bursts, []
+    monkeypatch.setattr(bursts, "merge_bursts", lambda found, *of: rows.append(found.count()) or merge(found, *of))
+    got = {tuple(r) for r in bursts.batch_bursts(roster)(posts.first_copy_updates(sent)).select("line_no", "burst_start", "posts").collect()}
+    assert rows == [3] and got == {(m, t + dt.timedelta(hours=h), n) for m in range(40) for h, n in ((0, 2), (60, 1))}
