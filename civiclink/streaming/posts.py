@@ -137,8 +137,9 @@ def mentioned(posts: DataFrame, roster: DataFrame) -> DataFrame:
 
 def member_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """(phrase, post_id, text): each post once beside every phrase of a member that its lower-cased text
-    contains. As a stream it remembers only these pairs, not every post."""
-    return phrase_mentions(posts.select("post_id", "text"), roster).dropDuplicates(["phrase", "post_id"])
+    contains. As a stream it remembers only these pairs, not every post. Posts are dealt out first: searching
+    them takes far longer than reading, and one file may hold very many."""
+    return phrase_mentions(posts.select("post_id", "text").repartition("post_id"), roster).dropDuplicates(["phrase", "post_id"])
 
 
 def new_mention_counts(roster: DataFrame):

@@ -252,3 +252,12 @@ def test_bursts_of_namesakes_are_worked_out_once(spark, monkeypatch):
     monkeypatch.setattr(bursts, "merge_bursts", lambda found, *of: rows.append(found.count()) or merge(found, *of))
     got = {tuple(r) for r in bursts.batch_bursts(roster)(posts.first_copy_updates(sent)).select("line_no", "burst_start", "posts").collect()}
     assert rows == [3] and got == {(m, t + dt.timedelta(hours=h), n) for m in range(40) for h, n in ((0, 2), (60, 1))}
+
+
+def test_posts_of_one_file_are_searched_by_many_tasks(spark, scratch):
+    """Made-up posts in one file: they are dealt out before the search, not after it."""
+    t = dt.datetime(2025, 1, 1)
+    spark.createDataFrame([(i, t, t, "@a", "en", "kim lee") for i in range(9)], SCHEMAS["posts"]).coalesce(1).write.parquet(f"{scratch}/posts")
+    roster = spark.createDataFrame([(1, "Lee, Kim")], "line_no long, full_name string")
+    plan = posts.member_mentions(spark.read.parquet(f"{scratch}/posts"), roster)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("RepartitionByExpression") < plan.rindex("Relation")
