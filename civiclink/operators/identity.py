@@ -71,7 +71,14 @@ def _hint_weights(records: DataFrame, hint: str) -> tuple[DataFrame, float]:
     chance = values.agg(F.sum(F.col("share") * F.col("share"))).first()[0] or 0.0
     against = min(0.0, math.log(max(1 - agree, 1e-6) / max(1 - chance, 1e-6)))
     weight = F.greatest(F.lit(0.0), F.log(F.lit(max(agree, 1e-12)) / F.col("share")))
-    return values.select(hint, weight.alias("weight")), against
+    # Stored, its size is known, so that a short list of values is sent to the records and not they to it.
+    return stored(values.select(hint, weight.alias("weight")), "donor-weights"), against
+
+
+def shared_links(links: DataFrame) -> DataFrame:
+    """The ``links`` (node, hub) to hubs that several nodes have; the others, most of them, join nothing."""
+    hubs = links.groupBy("hub").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return links.join(stored(hubs.select("hub"), "donor-hubs"), "hub")
 
 
 def same_donor(records: DataFrame, hints: list[str]) -> DataFrame:
@@ -83,14 +90,14 @@ def same_donor(records: DataFrame, hints: list[str]) -> DataFrame:
     records = records.groupBy("donor", *hints).agg(F.count("*").alias("n"))
     for column in hints:
         records = records.withColumn(column, F.coalesce(column, F.lit("")))
-    records = stored(records.withColumn("words", name_words("donor")).withColumn("name", F.array_join("words", " ")), "donor-records")
-    names = stored(records.where("name != ''").select("name", "words").distinct(), "donor-names")
+    records = stored(records.withColumn("name", F.array_join(name_words("donor"), " ")), "donor-records")
+    names = stored(records.where("name != ''").select("name").distinct().withColumn("words", F.split("name", " ")), "donor-names")
     weights = {hint: _hint_weights(records, hint) for hint in hints}
     against = float(sum(w for _, w in weights.values()))
     # A name that hardly anyone else can have is one donor, whatever the hints say.
     known = stored(_bearers(names).withColumn("alone", -F.col("bearers") + F.lit(against) >= 0), "donor-bearers")
     node = F.when(F.col("alone"), F.col("name")).otherwise(F.concat_ws("|", "name", *hints))
-    nodes = stored(records.join(known, "name", "left").withColumn("node", node), "donor-nodes")
+    nodes = stored(records.join(known, "name", "left"), "donor-nodes").withColumn("node", node)
 
     # Only names that share a spelling with another one can be misspelt forms of each other.
     initials = F.array_join(F.filter("words", lambda w: F.length(w) == 1), " ")
@@ -110,5 +117,5 @@ def same_donor(records: DataFrame, hints: list[str]) -> DataFrame:
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
-    groups = connected_components(stored(found.distinct(), "donor-links"), "node", "hub")
+    groups = stored(connected_components(shared_links(stored(found, "donor-links")), "node", "hub"), "donor-groups")
     return nodes.join(groups, "node", "left").select("donor", *hints, "n", F.coalesce("component", "node").alias("identity"))

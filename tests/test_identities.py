@@ -2,6 +2,7 @@
 
 import random
 
+from civiclink.operators.identity import shared_links
 from civiclink.plans.identities import identified_donations
 
 SCHEMA = "transaction_id string, donor string, donor_zip string, employer string"
@@ -54,3 +55,8 @@ def test_hints_at_random_do_not_split_a_donor(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == {}
+
+
+def test_only_links_that_join_something_are_followed(spark):
+    links = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("c", "y"), ("c", "z")], "node string, hub string")
+    assert sorted(tuple(r) for r in shared_links(links).select("node", "hub").collect()) == [("b", "y"), ("c", "y")]
