@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclink.functions.text import donation_day, parse_int32, vote_day
@@ -12,32 +12,27 @@ from civiclink.sources.tables import read_table
 
 
 def money_before(gifts: DataFrame, days: DataFrame, window: int = 30) -> DataFrame:
-    """For each (line_no, day) of ``days``: donations, distinct donors and total amount of the member's
-    ``gifts`` (line_no, donor, day, amount) dated 1 to ``window`` days before.
+    """Each row of ``days`` (line_no, day and any others) with the donations, distinct donors and total amount of
+    the member's ``gifts`` (line_no, donor, day, amount) dated 1 to ``window`` days before.
 
-    No gift is paired with the days it precedes. It adds to running totals on the day after it and
-    leaves them once it is too old; a donor who gives again meanwhile is not counted a second time.
-    A member's totals have at most one row a day.
+    No gift is paired with the days it precedes: what came up to the day before, less what is too old by then, is
+    left. A donor whose gifts follow each other within the window comes with the first and goes with the last.
+    Gifts are summed by day first, so a member has one row a day besides those of ``days``.
     """
-    daily = gifts.groupBy("line_no", "donor", "day").agg(
-        F.count("*").alias("n"), F.coalesce(F.sum(F.col("amount").cast("long")), F.lit(0)).alias("amount"))
-    again = F.lead("day").over(Window.partitionBy("line_no", "donor").orderBy("day"))
-    donor = F.col("donor").isNotNull().cast("long")
-    last, none = F.date_add("day", window), F.lit(0).cast("long")
-
-    def change(day, n, donors, amount):
-        return F.struct(F.date_add(day, 1).alias("day"), n.alias("n"), donors.alias("donors"), amount.alias("amount"))
-
-    changes = daily.withColumn("until", F.least(last, again)).select("line_no", F.explode(F.array(
-        change(F.col("day"), F.col("n"), donor, F.col("amount")),
-        change(F.col("until"), none, -donor, none),
-        change(last, -F.col("n"), none, -F.col("amount")))).alias("c")).select("line_no", "c.*")
-    asked = days.select("line_no", "day", none.alias("n"), none.alias("donors"), none.alias("amount"), F.lit(True).alias("asked")).distinct()
-    totals = changes.withColumn("asked", F.lit(False)).unionByName(asked).groupBy("line_no", "day").agg(
-        *[F.sum(c).alias(c) for c in ("n", "donors", "amount")], F.max("asked").alias("asked"))
-    running = Window.partitionBy("line_no").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return totals.select("line_no", "day", "asked", F.sum("n").over(running).alias("donations"), F.sum("donors").over(running).alias("donors"),
-                         F.sum("amount").over(running).alias("total_amount")).where("asked").drop("asked")
+    daily = gifts.groupBy("line_no", "donor", "day").agg(F.count("*").alias("n"), F.sum(F.col("amount").cast("long")).alias("amount"))
+    by_donor = Window.partitionBy("line_no", "donor").orderBy("day")
+    since, until = F.datediff("day", F.lag("day").over(by_donor)), F.datediff(F.lead("day").over(by_donor), "day")
+    changes = daily.select("line_no", "day", "n", "amount", *[
+        (F.col("donor").isNotNull() & (gap.isNull() | (gap > window))).cast("long").alias(name) for name, gap in (("come", since), ("gone", until))])
+    totals = changes.groupBy("line_no", "day").agg(*[F.sum(c).alias(c) for c in ("n", "amount", "come", "gone")])
+
+    def before(name: str, least: int) -> Column:
+        """The sum over all days that are at least ``least`` days earlier."""
+        return F.expr(f"coalesce(sum({name}) OVER (PARTITION BY line_no ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND {least} PRECEDING), 0)")
+
+    return days.unionByName(totals, allowMissingColumns=True).select(*days.columns, "n", *[
+        (before(new, 1) - before(old, window + 1)).alias(name)
+        for name, new, old in (("donations", "n", "n"), ("donors", "come", "gone"), ("total_amount", "amount", "amount"))]).where("n is null").drop("n")
 
 
 def donations_before_votes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,6 +43,5 @@ def donations_before_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     cast = resolve_votes(votes, roster).select("line_no", "roll_call_id", "vote").distinct().join(days, "roll_call_id")
     gifts = linked_rows(donations, roster, one_per_transaction=True).select(
         "line_no", "donor", donation_day("date").alias("day"), parse_int32("amount").alias("amount")).where("day is not null")
-    money = money_before(gifts, cast.select("line_no", F.col("vote_day").alias("day"))).withColumnRenamed("day", "vote_day")
-    return cast.join(money, ["line_no", "vote_day"]).select(
+    return money_before(gifts, cast.withColumnRenamed("vote_day", "day")).withColumnRenamed("day", "vote_day").select(
         "line_no", "roll_call_id", "vote", "vote_day", "donations", "donors", "total_amount")
