@@ -84,13 +84,26 @@ def member_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_member_pages(spark, path)
 
 
+def votes_of_funded(links: DataFrame, totals: DataFrame) -> DataFrame:
+    """(donor, topic, members, yes, no): the ``totals`` (line_no, topic, yes, no) of the members to whom each donor has
+    one of the distinct ``links`` (line_no, donor), and how many members they are.
+
+    A donor has one row for all topics until its sums are complete, so its name is not shuffled once per topic.
+    """
+    topics = (*TOPICS, OTHER)
+    by_member = totals.groupBy("line_no").pivot("topic", list(topics)).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    sums = links.join(by_member, "line_no").groupBy("donor").agg(*[column for t in topics for column in (
+        F.count(f"{t}_yes").alias(f"{t}_members"), F.sum(f"{t}_yes").alias(f"{t}_yes"), F.sum(f"{t}_no").alias(f"{t}_no"))])
+    per_topic = [F.struct(F.lit(t).alias("topic"), *[F.col(f"{t}_{name}").alias(name) for name in ("members", "yes", "no")]) for t in topics]
+    return sums.select("donor", F.inline(F.array(*per_topic))).where("members > 0")
+
+
 def donor_topic_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each donor and topic: the yes and no votes of the members whom the donor funds, beside those of
     the whole House. Donors are joined to totals by member, never to votes."""
     donations, roster, votes, bills = (read_table(spark, base_dir, n) for n in ("donations", "house_members", "house_votes", "house_bills"))
     totals = stored(votes_on_bills(votes, roster, bills), "topic-votes")
     house = totals.groupBy("topic").agg((F.sum("yes") / F.sum(F.col("yes") + F.col("no"))).alias("house_yes_share"))
-    funded = member_donor_links(donations, roster).join(totals, "line_no").groupBy("donor", "topic").agg(
-        F.count("*").alias("members"), F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    funded = votes_of_funded(member_donor_links(donations, roster), totals)
     return funded.join(house, "topic").select(
         "donor", "topic", "members", "yes", "no", (F.col("yes") / (F.col("yes") + F.col("no"))).alias("yes_share"), "house_yes_share")

@@ -3,7 +3,7 @@
 import datetime as dt
 import glob
 
-from civiclink.plans.members import SHELF, member_pages, read_member_pages, votes_on_bills, write_member_pages
+from civiclink.plans.members import SHELF, member_pages, read_member_pages, votes_of_funded, votes_on_bills, write_member_pages
 from civiclink.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2025, 1, 1)
@@ -51,6 +51,19 @@ def test_votes_on_bills_of_any_sponsor(spark):
     assert got == {(3, "tax", 2, 1), (3, "gun", 2, 1), (7, "immigration", 1, 0), (7, "other", 1, 0)}
 
 
+def test_votes_of_members_that_a_donor_funds(spark):
+    totals = spark.createDataFrame([(1, "tax", 3, 1), (1, "other", 0, 2), (2, "tax", 0, 5), (3, "gun", 1, 0)], "line_no long, topic string, yes long, no long")
+    links = spark.createDataFrame([(1, "Amy"), (2, "Amy"), (9, "Amy"), (3, ""), (1, ""), (9, "Zed")], "line_no long, donor string")
+    got = votes_of_funded(links, totals)
+    # Member 9 never voted on a bill, and a topic without votes has no row.
+    assert sorted(map(tuple, got.collect())) == [
+        ("", "gun", 1, 1, 0), ("", "other", 1, 0, 2), ("", "tax", 1, 3, 1), ("Amy", "other", 1, 0, 2), ("Amy", "tax", 2, 3, 6)]
+    assert votes_of_funded(links.where("false"), totals).collect() == votes_of_funded(links, totals.where("false")).collect() == []
+    # Donors are shuffled by name alone, in one row for all topics.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(donor" in plan and "topic" not in plan.split("hashpartitioning(donor")[1].split(")")[0]
+
+
 def test_lookup_reads_only_the_members_own_folder(spark, scratch):
     pages = spark.range(3 * SHELF).selectExpr("id AS member_id", "concat('m', id) AS full_name")
     write_member_pages(pages, f"{scratch}/pages")
