Deal pairs of vector blocks evenly over the tasks of a search

Symptom: In op12_hard_negatives the longest task of the search for negatives took 3.1 s and the median task 1.1 s, on 51,282 vectors.
Evidence: All pairs of blocks cost about the same, but they were dealt by hash: one task had three pairs and most had one. With 211 partitions of small blocks, one task had five and 74 had none.
Fix: Pairs are dealt in ranges of their numbers, as many to each task, and there are as many tasks as blocks of vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 401 s, shuffle 0.21 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 118 -> 68 MB; at 6 GB of input CPU 4489 -> 2321 s, shuffle 2.46 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 255 -> 17 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 0.6 GB of input CPU 308 -> 391 s, shuffle 0.18 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 109 -> 68 MB.

@@ -101,17 +101,22 @@ def pack(rows: DataFrame, size: int) -> DataFrame:
 def search(anchors: DataFrame, blocks: DataFrame, find: Callable[[Block, Block], Iterator[tuple]], columns: tuple[str, ...]) -> DataFrame:
     """The rows that ``find`` yields for every block of anchors and block of vectors.
 
-    Every two blocks meet in a group of their own, so a task holds two of them, however many there are.
+    Every two blocks meet in a group of their own, so a task holds two of them, however many there are. Groups are
+    dealt in ranges, as many to each task: by hash, some tasks would get several and others none.
     """
-    def run(mine: pa.Table, other: pa.Table) -> pa.Table:
-        found = list(find(Block(mine), Block(other)))
+    def run(pair: pa.Table) -> pa.Table:
+        place = pair["asks"].to_pylist().index(True)
+        found = list(find(Block(pair.slice(place, 1)), Block(pair.slice(1 - place, 1))))
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * len(columns))], names=list(columns))
 
-    def numbers(table: DataFrame):
-        return F.explode(F.array(*[F.lit(r[0]) for r in table.select("block").collect()]).cast("array<bigint>"))
+    def each(numbers: list[int]) -> Column:
+        return F.explode(F.array(*map(F.lit, numbers)).cast("array<bigint>"))
 
-    left, right = anchors.withColumn("other", numbers(blocks)), blocks.withColumnRenamed("block", "other").withColumn("block", numbers(anchors))
-    return left.groupBy("block", "other").cogroup(right.groupBy("block", "other")).applyInArrow(run, ", ".join(f"{c} long" for c in columns))
+    asking, searched = ([r[0] for r in table.select("block").collect()] for table in (anchors, blocks))
+    left = anchors.withColumn("other", each(searched)).withColumn("asks", F.lit(True))
+    right = blocks.withColumnRenamed("block", "other").withColumn("block", each(asking)).withColumn("asks", F.lit(False))
+    pairs = left.unionByName(right).repartitionByRange(max(1, len(searched)), "block", "other")
+    return pairs.groupBy("block", "other").applyInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
 def best_rows(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from civiclink.llm import negatives
@@ -51,3 +53,11 @@ def test_without_rows_or_anchors(spark):
     table = spark.createDataFrame(made_up_rows(3, 20), SCHEMA)
     assert hard_negatives(table, F.lit(False)).collect() == []
     assert hard_negatives(table.where("false"), F.lit(True)).collect() == []
+
+
+def test_every_task_searches_as_many_blocks(spark):
+    rows = spark.range(0, 60, 1, 12).selectExpr("id", "'a' AS label", "array(1D, 2D) AS vector", "CAST(array() AS array<struct<id: bigint, score: bigint>>) AS known")
+    anchors, blocks = negatives.pack(rows.coalesce(2), 2), negatives.pack(rows, 2)
+    found = negatives.search(anchors, blocks, lambda mine, other: iter([(TaskContext.get().partitionId(), len(mine.ids), len(other.ids))]), ("task", "mine", "other")).collect()
+    assert {(r.mine, r.other) for r in found} == {(30, 5)} and len(found) == 24
+    assert list(Counter(r.task for r in found).values()) == [2] * 12
