Score a bucket of vectors without copying it first

Symptom: Comparing 1,026 anchors with 51,282 vectors in op12_hard_negatives took 14 task seconds, nearly all in Python.
Evidence: In a profile, half of that time went into copying the vectors still in question, often the whole bucket, and into comparing the text of all their labels for every anchor.
Fix: A bucket of which most is left after pruning is multiplied as it lies. Labels are compared only for vectors that score enough for some positive.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 401 s, shuffle 0.21 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 118 -> 68 MB; at 6 GB of input CPU 4489 -> 2321 s, shuffle 2.46 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 255 -> 17 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 0.6 GB of input CPU 308 -> 391 s, shuffle 0.18 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 109 -> 68 MB.

@@ -63,6 +63,11 @@ class Bucket:
                 found = found[(values >= low[i]) & (values <= high[i])]
         return found
 
+    def scores(self, anchor: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Products of ``anchor`` with the given rows of the bucket. Where most of them are asked for, all are
+        multiplied as they lie, which takes less than a copy of those asked for."""
+        return self.vectors[rows] @ anchor if 4 * len(rows) < len(self.rows) else (self.vectors @ anchor)[rows]
+
 
 def buckets(vectors: np.ndarray, rows: np.ndarray) -> list[Bucket]:
     """Length buckets of the given rows, longest first."""
@@ -137,7 +142,7 @@ def nearest_of_label(count: int):
                 for bucket in own:
                     rows = bucket.reaching(anchor, scores[-1] if len(scores) == count else -np.inf)
                     rows = rows[block.ids[bucket.rows[rows]] != anchors.ids[a]]
-                    scores, ids = np.append(scores, bucket.vectors[rows] @ anchor), np.append(ids, block.ids[bucket.rows[rows]])
+                    scores, ids = np.append(scores, bucket.scores(anchor, rows)), np.append(ids, block.ids[bucket.rows[rows]])
                     best = best_rows(scores, ids, count)
                     scores, ids = scores[best], ids[best]
                 yield from ((int(anchors.ids[a]), int(i), int(s)) for i, s in zip(ids, scores))
@@ -154,9 +159,13 @@ def below_positives(count: int, low: int, high: int):
             bands = [[p["id"], p["score"], -(-low * p["score"] // 100), high * p["score"] // 100, np.empty(0), np.empty(0, np.int64)] for p in known]
             bands = [band for band in bands if band[2] <= band[3]]
             for bucket in every if bands else ():
-                rows = bucket.reaching(anchor, min(band[2] for band in bands))
-                rows = rows[block.labels[bucket.rows[rows]] != anchors.labels[a]]
-                found, names = bucket.vectors[rows] @ anchor, block.ids[bucket.rows[rows]]
+                least = min(band[2] for band in bands)
+                rows = bucket.reaching(anchor, least)
+                found = bucket.scores(anchor, rows)
+                # Only the few that score enough for some positive are looked at by label and by positive.
+                rows, found = bucket.rows[rows[found >= least]], found[found >= least]
+                others = block.labels[rows] != anchors.labels[a]
+                found, names = found[others], block.ids[rows[others]]
                 for band in bands:
                     fits = (found >= band[2]) & (found <= band[3])
                     scores, ids = np.append(band[4], found[fits]), np.append(band[5], names[fits])

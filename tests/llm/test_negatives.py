@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -61,3 +62,11 @@ def test_every_task_searches_as_many_blocks(spark):
     found = negatives.search(anchors, blocks, lambda mine, other: iter([(TaskContext.get().partitionId(), len(mine.ids), len(other.ids))]), ("task", "mine", "other")).collect()
     assert {(r.mine, r.other) for r in found} == {(30, 5)} and len(found) == 24
     assert list(Counter(r.task for r in found).values()) == [2] * 12
+
+
+def test_scores_of_few_and_of_most_rows_of_a_bucket():
+    vectors = np.arange(60.0).reshape(20, 3)
+    (bucket,) = negatives.buckets(vectors, np.arange(20))
+    for rows in ([], [3], [3, 1, 3], list(range(19, 0, -1))):
+        rows = np.array(rows, np.int64)
+        assert bucket.scores(vectors[2], rows).tolist() == [float(vectors[r] @ vectors[2]) for r in bucket.rows[rows]]
